@@ -2,8 +2,8 @@
 
 Under log loss, a Newton step is a weighted regression: the target is gradient over curvature and
 the weight is the curvature. MLlib's random forest solves that for many trees in one set of passes,
-each on its own sample of rows and features, and so chooses the splits of the next rounds. One more
-pass then sets their leaves, in order, each against the log-odds left by the trees before it.
+each on its own sample of rows and features, and so chooses the splits of the next rounds. Two light
+passes then set their leaves, in order, each against the log-odds left by the trees before it.
 
 The functions here take training rows with ``target``, ``bins`` and ``log_odds``, an array that has
 one entry for each model being fitted.
@@ -107,7 +107,21 @@ def set_leaves(
     forests: Mapping[int, Sequence[Tree]],
     settings: Sequence[Settings],
 ) -> dict[int, list[Tree]]:
-    """Finish the forests of several models with one pass over all the training rows."""
+    """Prune the forests of several models and fit their leaves to all the training rows.
+
+    A tree's leaves depend on the final values of the trees before it. The first pass has only the
+    provisional ones to go by, and the second corrects nearly all of the difference.
+    """
+    pruned = _refit_leaves(rows, pos_weight, forests, settings)
+    return _refit_leaves(rows, pos_weight, pruned, settings)
+
+
+def _refit_leaves(
+    rows: DataFrame,
+    pos_weight: float,
+    forests: Mapping[int, Sequence[Tree]],
+    settings: Sequence[Settings],
+) -> dict[int, list[Tree]]:
     forest_size = max(map(len, forests.values()))
     tree_size = max(len(tree) for forest in forests.values() for tree in forest)
 

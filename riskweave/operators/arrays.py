@@ -94,4 +94,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A report whose size follows the number of features or trials, never of data rows."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    report = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(report, struct).coalesce(1)

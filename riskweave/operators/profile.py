@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 from riskweave.functions.aggregates import row_count
 from riskweave.functions.scalar import ratio
 from riskweave.functions.sql_text import quoted, text_literal
-from riskweave.operators.rollup import extend, stack_labelled, summarize
+from riskweave.operators.rollup import named, stack_labelled, summarize
 
 # Gives the SQL aggregate that measures one column.
 Measure = Callable[[StructField], str]
@@ -64,21 +64,21 @@ def null_counts(table: DataFrame) -> DataFrame:
 
 def profile_columns(table: DataFrame, exact_distinct: bool = False) -> DataFrame:
     """Nulls, distinct values and extremes of every column, ranked with the most nulls first."""
-    statistics = column_statistics(
-        table,
-        null_count=NULL_COUNT,
-        approx_unique=EXACT_DISTINCT if exact_distinct else APPROX_DISTINCT,
-        min_number=measure("min({0})", "DOUBLE", NumericType, BooleanType),
-        max_number=measure("max({0})", "DOUBLE", NumericType, BooleanType),
-        min_text=measure("min({0})", "STRING", StringType),
-        max_text=measure("max({0})", "STRING", StringType),
-    )
+    values = {
+        "approx_unique": EXACT_DISTINCT if exact_distinct else APPROX_DISTINCT,
+        "min_number": measure("min({0})", "DOUBLE", NumericType, BooleanType),
+        "max_number": measure("max({0})", "DOUBLE", NumericType, BooleanType),
+        "min_text": measure("min({0})", "STRING", StringType),
+        "max_text": measure("max({0})", "STRING", StringType),
+    }
     most_nulls_first = Window.partitionBy("row_count").orderBy(F.desc("null_count"), "position")
     nulls = {
         "null_percentage": ratio(F.col("null_count") * 100.0, "row_count"),
         "null_rank": F.row_number().over(most_nulls_first),
     }
-    return extend(statistics, nulls)
+    described = "column_name", "row_count", "column_count", "data_type", "null_count"
+    statistics = column_statistics(table, null_count=NULL_COUNT, **values)
+    return statistics.select(*described, *named(nulls), *values)
 
 
 def columns_by_type(table: DataFrame) -> DataFrame:

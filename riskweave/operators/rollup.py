@@ -60,14 +60,12 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def prefilter(
-    rows: DataFrame, keys: DataFrame, key_count: int, max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Drop the rows whose key is not in the one-column table ``keys``, where that is cheap.
 
     A few keys are broadcast and applied during the scan. Joining to many would shuffle raw rows by
     a skewed key, so then all rows are kept: callers must still pick their keys after aggregating.
     """
-    if key_count > max_keys:
+    if key_count > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -1,4 +1,4 @@
-"""Merging late history into a stored master table, recomputing only the applicants it concerns."""
+"""Merging late history into stored master tables, recomputing only the applicants it concerns."""
 
 from __future__ import annotations
 
@@ -9,28 +9,26 @@ from pyspark.sql import DataFrame
 from riskweave.features.history import HistoryFeatures, master_rows
 from riskweave.keys import APPLICANT
 from riskweave.operators.rollup import prefilter, stack
-from riskweave.plans.master import MASTER_TRAIN
+from riskweave.plans.master import MASTER_TEST, MASTER_TRAIN
 from riskweave.runtime import checkpoint, in_parallel
 from riskweave.sources.tables import COLUMN_TYPES, HISTORIES, LOAN_KEYS, RawTables, conform
 from riskweave.sources.warehouse import Warehouse
 
+APPLICATIONS_OF = {MASTER_TRAIN: "application_train", MASTER_TEST: "application_test"}
 
-def refresh_master(
-    tables: RawTables,
-    warehouse: Warehouse,
-    delivery_id: str,
-    late_rows: Mapping[str, DataFrame],
-    source: str = "application_train",
-    master: str = MASTER_TRAIN,
+
+def refresh_masters(
+    tables: RawTables, warehouse: Warehouse, delivery_id: str, late_rows: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Apply one delivery of monthly and payment rows, and return the ids of the loans' owners.
 
-    ``tables`` are those that ``master`` was built from, without any late rows. The delivery is kept
-    in the warehouse under its id, so later refreshes count it, and count it once however often it
-    is applied. The owners' rows are recomputed from their whole history and upserted.
+    ``tables`` are the raw tables without any late rows. The delivery is kept in the warehouse under
+    its id, so later refreshes count it, and count it once however often it is applied. The owners'
+    rows are recomputed from their whole history and upserted into each master table that exists.
     """
-    if not warehouse.exists(master):
-        raise FileNotFoundError(f"No table {master} to refresh in {warehouse.root}")
+    spark, masters = warehouse.spark, list(filter(warehouse.exists, APPLICATIONS_OF))
+    if not masters:
+        raise FileNotFoundError(f"No master table to refresh in {warehouse.root}")
     if not late_rows or not HISTORIES.keys() >= late_rows.keys():
         raise ValueError(f"A late delivery holds rows of one or more of {list(HISTORIES)}")
 
@@ -38,12 +36,13 @@ def refresh_master(
         rows = conform(late_rows[name], COLUMN_TYPES[name])
         return name, warehouse.append(f"late_{name}", delivery_id, rows)
 
-    delivery = dict(in_parallel(warehouse.spark, keep, late_rows))
-    owners = checkpoint(_owners(tables, delivery))
-    relevant = _narrowed_to(with_late_rows(tables, warehouse), owners)
-    applications = tables[source].join(owners, APPLICANT, "left_semi")
-    rows = master_rows(applications, *HistoryFeatures(relevant).per_applicant)
-    warehouse.upsert(master, rows, [APPLICANT])
+    owners = checkpoint(_owners(tables, dict(in_parallel(spark, keep, late_rows))))
+    history = HistoryFeatures(_narrowed_to(with_late_rows(tables, warehouse), owners)).per_applicant
+    if len(masters) > 1:
+        history = in_parallel(spark, checkpoint, history)
+    for master in masters:
+        applications = tables[APPLICATIONS_OF[master]].join(owners, APPLICANT, "left_semi")
+        warehouse.upsert(master, master_rows(applications, *history), [APPLICANT])
     return owners
 
 

@@ -4,26 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.keys import APPLICANT
-from riskweave.operators.arrays import small_table
-from riskweave.operators.integrity import audit_link
-from riskweave.operators.profile import describe_each, preview, profile_columns, table_shape
-from riskweave.operators.rollup import stack_labelled
-from riskweave.runtime import in_parallel
-from riskweave.sources.tables import HISTORIES, LOAN_KEYS, RawTables, read_tables
+from riskweave.operators.profile import describe_each, table_shape
+from riskweave.plans.audit import audit_keys, profile_tables
+from riskweave.sources.tables import read_tables
 from riskweave.sources.warehouse import Warehouse
 
 
-def _previews(spark: SparkSession, tables: RawTables) -> DataFrame:
-    previews = in_parallel(spark, lambda name: preview(tables[name]), tables)
-    rows = (
-        (name, number, text)
-        for name, texts in zip(tables, previews)
-        for number, text in enumerate(texts, start=1)
-    )
-    return small_table(spark, rows, "table_name string, row_no int, row_json string")
-
-
 def source_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns of each raw table."""
     return describe_each(read_tables(spark, data_dir), table_shape, "table_name")
@@ -32,35 +18,10 @@ def source_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_source_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Type, nulls, distinct values and extremes of every raw column.
-
-    Ten rows of each table are stored as ``source_previews``, to be read beside the profile.
-    """
-    tables = read_tables(spark, data_dir)
-    Warehouse(spark, output).write("source_previews", _previews(spark, tables).coalesce(1))
-    return describe_each(tables, profile_columns, "table_name").selectExpr(
-        "table_name",
-        "column_name",
-        "row_count",
-        "column_count",
-        "data_type",
-        "null_count",
-        "null_percentage",
-        "null_rank",
-        "approx_unique",
-        "min_number",
-        "max_number",
-        "min_text",
-        "max_text",
-    )
+    """Type, nulls, distinct values and extremes of every raw column, stored with a preview."""
+    return profile_tables(read_tables(spark, data_dir), Warehouse(spark, output))
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each child table, how far the links that the rollups rely on really hold."""
-    tables = read_tables(spark, data_dir)
-    applicants = tables.applicants()
-    audits = {name: audit_link(tables[name], applicants, APPLICANT) for name in LOAN_KEYS}
-    for name, parent in HISTORIES.items():
-        owner = APPLICANT if APPLICANT in tables[name].columns else None
-        audits[name] = audit_link(tables[name], tables[parent], LOAN_KEYS[parent], owner)
-    return stack_labelled(audits, "child_table")
+    """Each child table's orphans, childless parents, repeated rows, wrong owners and skew."""
+    return audit_keys(read_tables(spark, data_dir))
