@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.aggregates import row_count, statistics, sum_where
 from riskweave.keys import APPLICANT
-from riskweave.operators.rollup import Features, summarize
+from riskweave.operators.rollup import Features, attach, summarize
 
 # The monthly status shares that each loan carries, as bb_frac_mon_<name>.
 STATUS_SHARES = (
@@ -230,19 +230,15 @@ def flag_summary() -> Features:
     }
 
 
-FAMILIES = (
-    portfolio_mix,
-    timeline,
-    exposure,
-    overdue,
-    ratio_summary,
-    history_totals,
-    penalty_summary,
-    rate_summary,
-    flag_summary,
-)
-
-
 def applicant_features(loans: DataFrame) -> DataFrame:
-    """Roll :func:`riskweave.features.bureau_loans.loan_features` up to one row per owner."""
-    return summarize(loans, APPLICANT, *(family() for family in FAMILIES))
+    """Roll :func:`riskweave.features.bureau_loans.loan_features` up to one row per owner.
+
+    Three aggregations shuffle less than one. Only the last needs the join to the monthly summary,
+    and for few columns; and a distinct count would take all the others through a second shuffle.
+    """
+    reported = portfolio_mix() | timeline() | exposure() | overdue() | ratio_summary()
+    monthly = history_totals() | penalty_summary() | rate_summary() | flag_summary()
+    in_order = [APPLICANT, *reported, *monthly]
+    distinct = {"b_unique_currencies": reported.pop("b_unique_currencies")}
+    first, *others = (summarize(loans, APPLICANT, part) for part in (distinct, reported, monthly))
+    return attach(first, APPLICANT, *others).selectExpr(*in_order)

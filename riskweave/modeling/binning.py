@@ -34,6 +34,15 @@ class BinnedFeature:
             place[~np.isin(values, self.landmarks)] = len(self.landmarks)
         return np.where(np.isnan(values), 0, place + 1)
 
+    def describe_bin(self, number: int) -> str:
+        """The values that a bin covers, in words."""
+        if number == 0:
+            return "missing"
+        low, high = [-np.inf, *self.landmarks, np.inf][number - 1 : number + 1]
+        if self.categorical:
+            return f"code {high:.0f}" if np.isfinite(high) else "other codes"
+        return f"above {low:.7g} up to {high:.7g}"
+
 
 def to_bins(features: Sequence[BinnedFeature], values: np.ndarray) -> np.ndarray:
     """Bin a matrix with one column per feature and NaN for missing values."""

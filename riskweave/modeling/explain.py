@@ -7,6 +7,7 @@ Rows are explained where they lie; nothing is shuffled but one total per feature
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from functools import cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql_text import number_array, text_literal
 from riskweave.keys import APPLICANT
-from riskweave.modeling.binning import to_bins
+from riskweave.modeling.binning import BIN_COUNT, to_bins
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import Booster, Tree
 from riskweave.operators.arrays import (
@@ -47,7 +48,8 @@ def _paths(tree: Tree) -> Iterator[tuple[float, Path]]:
             continue
         feature = tree.feature[node]
         passing, share = path.get(feature, (True, 1.0))
-        for child, turns in (tree.left[node], goes_left[node]), (tree.right[node], ~goes_left[node]):
+        branches = {tree.left[node]: goes_left[node], tree.right[node]: ~goes_left[node]}
+        for child, turns in branches.items():
             condition = passing & turns, share * tree.rows[child] / tree.rows[node]
             pending.append((child, path | {feature: condition}))
 
@@ -94,10 +96,12 @@ def contributions(booster: Booster, bins: np.ndarray) -> np.ndarray:
 
 def base_value(booster: Booster) -> float:
     """The log-odds with every feature absent: their mean over the training rows."""
-    leaves = ((tree, n) for tree in booster.trees for n in range(len(tree)) if tree.is_leaf(n))
-    mean = sum(tree.value[node] * tree.rows[node] / tree.rows[0] for tree, node in leaves if node)
-    unsplit = sum(tree.value[0] for tree in booster.trees if tree.is_leaf(0))
-    return float(booster.intercept + mean + unsplit)
+    expected = (
+        value * math.prod(share for _, share in path.values())
+        for tree in booster.trees
+        for value, path in _paths(tree)
+    )
+    return booster.intercept + math.fsum(expected)
 
 
 def explain(booster: Booster, matrix: DataFrame) -> DataFrame:
@@ -110,9 +114,8 @@ def explain(booster: Booster, matrix: DataFrame) -> DataFrame:
             yield batch.append_column("log_odds", pa.array(booster.log_odds(bins)))
 
     rows = matrix.select(APPLICANT, number_array(booster.feature_names).alias("feature_value"))
-    schema = (
-        f"{APPLICANT} long, feature_value array<double>, contribution array<double>, log_odds double"
-    )
+    schema = f"""{APPLICANT} long, feature_value array<double>, contribution array<double>,
+        log_odds double"""
     names = F.expr(f"array({', '.join(map(text_literal, booster.feature_names))})")
     return (
         map_batches(rows, attribute, schema)
@@ -136,6 +139,31 @@ def importances(booster: Booster, data: TrainingSet) -> dict[str, float]:
     return dict(zip(booster.feature_names, (totals / max(data.counts.rows(VALID), 1)).tolist()))
 
 
+def effect_summary(booster: Booster, data: TrainingSet) -> DataFrame:
+    """Which values of each feature raise or lower the risk, over the whole validation part.
+
+    One row per feature and occupied bin, with its applicants and their mean contribution.
+    """
+    width = len(booster.features)
+
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        bins = to_matrix(batch["bins"])
+        cell = (np.arange(width) * BIN_COUNT + bins).ravel()
+        for total, weights in zip(totals, (None, contributions(booster, bins).ravel())):
+            total += np.bincount(cell, weights, total.size).reshape(total.shape)
+
+    valid = data.part(VALID).select("bins")
+    counts, sums = sum_over_batches(valid, (2, width, BIN_COUNT), add)
+    rows = (
+        (feature.name, number, feature.describe_bin(number), int(count), total / count)
+        for feature, feature_counts, feature_sums in zip(booster.features, counts, sums)
+        for number, (count, total) in enumerate(zip(feature_counts, feature_sums))
+        if count
+    )
+    schema = "feature string, bin int, covers string, applicants long, mean_contribution double"
+    return small_table(valid.sparkSession, rows, schema)
+
+
 def importance_table(
     spark: SparkSession, importance: Mapping[str, float], top: int = TOP_FEATURES
 ) -> DataFrame:

@@ -19,9 +19,9 @@ class Settings:
     """Defaults are those of the standard default model.
 
     Each tree is grown on a fresh ``row_fraction`` of the rows, and each split is chosen among a
-    ``feature_fraction`` of the features. A fit stops at ``max_rounds``, or after ``patience`` rounds
-    without a better validation average precision. ``max_forest_size=1`` grows every tree on fully
-    up-to-date gradients, at many times the number of Spark jobs.
+    ``feature_fraction`` of the features. A fit stops at ``max_rounds``, or after ``patience``
+    rounds without a better validation average precision. ``max_forest_size=1`` grows every tree on
+    fully up-to-date gradients, at many times the number of Spark jobs.
     """
 
     learning_rate: float = 0.01

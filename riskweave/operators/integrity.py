@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.aggregates import row_count, sum_or_zero, sum_where
 from riskweave.functions.scalar import or_zero
-from riskweave.functions.sql_text import quoted
 from riskweave.operators.rollup import summarize
 
 
@@ -20,7 +19,7 @@ def audit_link(
     stacked and counted instead of joined, so a key with very many rows shrinks before each shuffle.
     """
     carried = [link, owner] if owner else [link]
-    distinct_rows = summarize(child, [*map(quoted, child.columns)], {"_rows": row_count()})
+    distinct_rows = summarize(child, child.columns, {"_rows": row_count()})
     tallies = distinct_rows.selectExpr(*carried, "_rows", "1L AS _distinct", "false AS _is_parent")
     tallies = tallies.union(parent.selectExpr(*carried, "0L", "0L", "true"))
 

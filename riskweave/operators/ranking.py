@@ -99,8 +99,8 @@ def approx_ranking_metrics(
     """Average precision and ROC AUC within ``tolerance``, usually from one scan and no sort.
 
     Scores from 0 to 1 are counted on a fixed grid, so each task hands on a few thousand rows. Only
-    the order inside a grid step is lost, and its best and worst case bound the error. A group whose
-    bound exceeds the tolerance, as when its scores crowd together, is computed exactly instead.
+    the order inside a grid step is lost, and its best and worst case bound the error. If a group's
+    bound exceeds the tolerance, as when its scores crowd together, the exact metrics are returned.
     """
     scored = scored.where(F.isnotnull("score"))
     step = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * GRID_STEPS)
@@ -120,9 +120,6 @@ def approx_ranking_metrics(
     )
     areas = _areas()
     estimates = checkpoint(summarize(steps, by, areas, {"certain": error_bound <= tolerance}))
-    certain, doubtful = estimates.where("certain").drop("certain"), estimates.where("NOT certain")
-    if doubtful.isEmpty():
-        return certain
-    if by:
-        scored = scored.join(doubtful, list(by), "left_semi")
-    return certain.unionByName(ranking_metrics(scored, by).select(*by, *areas))
+    if estimates.where("NOT certain").isEmpty():
+        return estimates.drop("certain")
+    return ranking_metrics(scored, by).select(*by, *areas)

@@ -13,26 +13,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Features = Mapping[str, Column]
+from riskweave.functions.sql_text import quoted
+
+Features = dict[str, Column]
 
 # Four million 64-bit keys make a lookup table of about 100 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def _merged(families: Iterable[Features]) -> Features:
+    return {name: column for family in families for name, column in family.items()}
+
+
 def named(*families: Features) -> list[Column]:
     """The expressions of several feature families, each under its name."""
-    return [column.alias(name) for family in families for name, column in family.items()]
+    return [column.alias(name) for name, column in _merged(families).items()]
 
 
 def extend(rows: DataFrame, *families: Features) -> DataFrame:
     """Keep every column and append derived ones."""
-    return rows.select("*", *named(*families))
+    return rows.withColumns(_merged(families))
 
 
 def summarize(rows: DataFrame, key: str | Sequence[str], *families: Features) -> DataFrame:
     """One row per key, with all the families computed in a single aggregation."""
-    keys = [key] if isinstance(key, str) else key
-    return rows.groupBy(*keys).agg(*named(*families))
+    keys, features = [key] if isinstance(key, str) else key, _merged(families)
+    summary = rows.groupBy(*map(quoted, keys)).agg(*features.values())
+    return summary.toDF(*keys, *features)
 
 
 def attach(parents: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
@@ -40,13 +47,16 @@ def attach(parents: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
 
     A parent without a summary gets nulls, and a summary without a parent is lost. Where both have
     a column, the parent's value stands.
+
+    Summaries grow with the data and their size is hard to estimate, so they are never broadcast.
+    They leave their aggregation partitioned by the key, and a merge join moves only the parents.
     """
     for summary in summaries:
         repeated = set(parents.columns) & set(summary.columns) - {key}
-        joined = parents.join(summary.drop(*repeated), key, "left")
+        joined = parents.join(summary.drop(*repeated).hint("merge"), key, "left")
         if parents.columns[0] != key:
-            added = [name for name in summary.columns if name not in parents.columns]
-            joined = joined.select(*parents.columns, *added)
+            in_order = dict.fromkeys(parents.columns + summary.columns)
+            joined = joined.selectExpr(*map(quoted, in_order))
         parents = joined
     return parents
 

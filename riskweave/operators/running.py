@@ -13,17 +13,20 @@ from riskweave.operators.rollup import extend, named, summarize
 
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 8192
+SAMPLES_PER_RANGE = 200
 
 
 def range_bounds(rows: DataFrame, column: str, largest_group: int | None = None) -> list[float]:
     """Values that cut a numeric column into ranges of similar size; none if one range will do."""
     if largest_group is not None and largest_group <= ROWS_PER_RANGE:
         return []
-    ranges = min(math.ceil(rows.count() / ROWS_PER_RANGE), MAX_RANGES)
+    row_count = rows.count()
+    ranges = min(math.ceil(row_count / ROWS_PER_RANGE), MAX_RANGES)
     if ranges <= 1:
         return []
     shares = [step / ranges for step in range(1, ranges)]
-    return sorted(filter(math.isfinite, set(rows.approxQuantile(column, shares, 0.25 / ranges))))
+    sample = rows.sample(min(1.0, SAMPLES_PER_RANGE * ranges / row_count), seed=0)
+    return sorted(filter(math.isfinite, set(sample.approxQuantile(column, shares, 0.25 / ranges))))
 
 
 def running_totals(

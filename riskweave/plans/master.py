@@ -35,7 +35,8 @@ def build_master(
     applications = tables[source]
     if TARGET not in applications.columns:
         applications = like_train(applications, tables["application_train"])
-    return warehouse.write(output, master_rows(applications, *HistoryFeatures(tables).per_applicant))
+    rows = master_rows(applications, *HistoryFeatures(tables).per_applicant)
+    return warehouse.write(output, rows)
 
 
 def build_both_masters(
@@ -52,7 +53,7 @@ def build_both_masters(
     return train, test
 
 
-def store_history_features(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> list[DataFrame]:
+def store_history_features(tables: RawTables, warehouse: Warehouse) -> list[DataFrame]:
     """Store the two per-applicant relations, which arriving applications are then joined to."""
     return warehouse.write_all(dict(zip(HISTORY_TABLES, HistoryFeatures(tables).per_applicant)))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskweave.features.history import HistoryFeatures, master_rows
 from riskweave.keys import APPLICANT
-from riskweave.operators.rollup import prefilter, stack
+from riskweave.operators.rollup import attach, prefilter, stack
 from riskweave.plans.master import MASTER_TEST, MASTER_TRAIN
 from riskweave.runtime import checkpoint, in_parallel
 from riskweave.sources.tables import COLUMN_TYPES, HISTORIES, LOAN_KEYS, RawTables, conform
@@ -46,6 +47,12 @@ def refresh_masters(
     return owners
 
 
+def mark_refreshed(master: DataFrame, owners: DataFrame) -> DataFrame:
+    """Master rows with ``refreshed``, true for the owners that :func:`refresh_masters` returned."""
+    marked = attach(master, APPLICANT, owners.withColumn("refreshed", F.lit(True)))
+    return marked.fillna(False, "refreshed")
+
+
 def with_late_rows(tables: RawTables, warehouse: Warehouse) -> RawTables:
     """The tables together with every late delivery that the warehouse has taken in."""
     extended = (name for name in HISTORIES if warehouse.exists(f"late_{name}"))

@@ -23,6 +23,10 @@ FIRST_SEEN = f"first_{APPLICANT}"
 MAX_INLINE_VALUES = 512
 MAX_INLINE_BYTES = 4096
 
+# A feature's whole dictionary is broadcast up to this size, and joined by a shuffle beyond it.
+MAX_BROADCAST_BYTES = 32 * 2**20
+LOOKUP_ENTRY_OVERHEAD = 64
+
 
 def category_columns(table: DataFrame) -> list[str]:
     """The columns that are still text after narrowing."""
@@ -51,21 +55,19 @@ class CategoryEncoder:
 
     features: tuple[str, ...]
     dictionary: DataFrame
-    max_inline_values: int = MAX_INLINE_VALUES
 
     @classmethod
     def fit(cls, train: DataFrame) -> CategoryEncoder:
         features = category_columns(train)
         return cls(tuple(features), checkpoint(learn_dictionary(train, features)))
 
-    @cached_property
+    @property
     def sizes(self) -> dict[str, int]:
         """The number of known values of each feature."""
-        counted = dict(self.dictionary.groupBy("feature").count().collect())
-        return {name: counted.get(name, 0) for name in self.features}
+        return {name: values for name, (values, _) in self._extents.items()}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Encode the features that ``rows``, a table or a stream, has. Unseen values become null.
+        """Encode the features that ``rows`` has. Unseen values become null.
 
         Common values are looked up in place. A feature with more values than that allows is joined
         to its dictionary for the rest, which are too rare to skew the join.
@@ -77,10 +79,18 @@ class CategoryEncoder:
             rows = self._encode_by_join(rows, name, codes.pop(name))
         return rows.withColumns(codes) if codes else rows
 
+    @cached_property
+    def _extents(self) -> dict[str, tuple[int, int]]:
+        """Each feature's number of values, and the bytes of a lookup table that holds them."""
+        entry_bytes = F.octet_length("value") + LOOKUP_ENTRY_OVERHEAD
+        extent = {"values": row_count(), "bytes": F.sum(entry_bytes)}
+        found = {row[0]: row[1:] for row in summarize(self.dictionary, "feature", extent).collect()}
+        return {name: found.get(name, (0, 0)) for name in self.features}
+
     @cached_property
     def _inline_codes(self) -> dict[str, dict[str, int]]:
         short = self.dictionary.where(F.octet_length("value") <= MAX_INLINE_BYTES)
-        common = short.orderBy(F.desc("row_count"), "feature", "code").limit(self.max_inline_values)
+        common = short.orderBy(F.desc("row_count"), "feature", "code").limit(MAX_INLINE_VALUES)
         codes: dict[str, dict[str, int]] = {name: {} for name in self.features}
         for entry in common.collect():
             codes[entry.feature][entry.value] = entry.code
@@ -98,6 +108,9 @@ class CategoryEncoder:
         entries = self.dictionary.where(F.col("feature") == name).selectExpr(
             "concat('=', value) AS _lookup", "code AS _code"
         )
+        _, lookup_bytes = self._extents[name]
+        if lookup_bytes <= MAX_BROADCAST_BYTES:
+            entries = F.broadcast(entries)
         asking = rows.withColumn("_lookup", F.coalesce(wanted, F.col(APPLICANT).cast("string")))
         answered = asking.join(entries, "_lookup", "left")
         encoded = answered.withColumn(name, F.coalesce("_code", inline_code))

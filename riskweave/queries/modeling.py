@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from riskweave.keys import APPLICANT
 from riskweave.modeling.evaluation import Evaluation, choose, fit_model, sweep_tree_sizes
-from riskweave.modeling.explain import explain, importance_table
+from riskweave.modeling.explain import effect_summary, explain, importance_table
 from riskweave.modeling.scorer import Scorer
 from riskweave.modeling.tuning import search
 from riskweave.operators.arrays import small_table
-from riskweave.operators.rollup import attach, extend
+from riskweave.operators.rollup import Features, attach, extend
 from riskweave.operators.sampling import TRAIN, VALID, split_part
 from riskweave.plans import training
 from riskweave.plans.scoring import score_applications
@@ -23,7 +23,7 @@ def _validation_rows(table: DataFrame) -> DataFrame:
     return table.where(split_part(APPLICANT) == VALID)
 
 
-def _constants(data_type: str, **values: float | None) -> dict:
+def _constants(data_type: str, **values: float | None) -> Features:
     return {name: F.lit(value).cast(data_type) for name, value in values.items()}
 
 
@@ -49,6 +49,12 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
     return importance_table(spark, fitted.importance)
 
 
+def feature_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which values of each feature push the standard model towards default, and how far."""
+    data = model_inputs(spark, data_dir, output).training_set()
+    return effect_summary(fit_model(data).fit.booster, data)
+
+
 def tree_size_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The standard model at three tree sizes, with the best on validation marked."""
     candidates = sweep_tree_sizes(model_inputs(spark, data_dir, output).training_set())
@@ -94,7 +100,8 @@ def tune_and_save_model(spark: SparkSession, data_dir: str, output: str | None =
     inputs = model_inputs(spark, data_dir, output)
     tuned = training.tune_and_save(inputs, inputs.fair_training_set())
     study, refit, winner = tuned.study, tuned.refit, tuned.study.best_settings
-    reloaded = Scorer.load(spark, inputs.warehouse.root).score(_validation_rows(inputs.master_train))
+    saved = Scorer.load(spark, inputs.warehouse.root)
+    reloaded = saved.score(_validation_rows(inputs.master_train))
     both = attach(
         _validation_rows(refit.scores).drop("part"),
         APPLICANT,

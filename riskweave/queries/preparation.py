@@ -46,8 +46,8 @@ def encode_with_train_dictionary(spark: SparkSession, data_dir: str) -> DataFram
     """New applications' categories as train's codes, and how many of them train never saw."""
     tables = read_tables(spark, data_dir)
     encoder = CategoryEncoder.fit(tables["application_train"])
-    missing = row_null_count(encoder.features)
-    texts = tables["application_test"].select(APPLICANT, *encoder.features, missing.alias("_before"))
+    test, missing = tables["application_test"], row_null_count(encoder.features)
+    texts = test.select(APPLICANT, *encoder.features, missing.alias("_before"))
     unseen = missing - F.col("_before")
     return encoder.encode(texts).withColumn("unseen_values", unseen).drop("_before")
 

@@ -1,6 +1,6 @@
 -- Each applicant's repayment features, taken straight from the instalments.
 SELECT sk_id_curr,
-       sum((number IS NOT NULL)::INTEGER * sign(payments))::BIGINT AS inst_global_total_installments,
+       sum(if(number IS NULL, 0, 1) * sign(payments))::BIGINT AS inst_global_total_installments,
        sum(paid) / nullif(sum(required), 0) AS inst_global_payment_ratio,
        (sum(required) - sum(paid) FILTER (loan_has_dues))::DOUBLE AS inst_global_total_outstanding,
        sum(if(delay > 0, 1, 0) * sign(payments))::BIGINT AS inst_global_total_late_payments,

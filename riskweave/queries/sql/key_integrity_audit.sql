@@ -2,7 +2,8 @@
 WITH children AS (
     SELECT 'bureau' AS child_table, sk_id_curr AS link, NULL AS owner, to_json(t) AS whole_row
     FROM bureau AS t
-    UNION ALL SELECT 'previous_application', sk_id_curr, NULL, to_json(t) FROM previous_application t
+    UNION ALL SELECT 'previous_application', sk_id_curr, NULL, to_json(t)
+    FROM previous_application t
     UNION ALL SELECT 'bureau_balance', sk_id_bureau, NULL, to_json(t) FROM bureau_balance t
     UNION ALL SELECT 'pos_cash_balance', sk_id_prev, sk_id_curr, to_json(t) FROM pos_cash_balance t
     UNION ALL SELECT 'installments_payments', sk_id_prev, sk_id_curr, to_json(t)

@@ -45,6 +45,7 @@ def application(row: dict) -> dict:
     income, credit, annuity = row["amt_income_total"], row["amt_credit"], row["amt_annuity"]
     lived, worked = (days and abs(days) for days in (row["days_birth"], row["days_employed"]))
     undated = row["days_employed"] == 365243
+    owned = [row["flag_own_car"], row["flag_own_realty"]].count("Y")
     graduate = row["name_education_type"] in ("Higher education", "Academic degree")
     return {
         "ratio_debt_to_income": over(credit, income),
@@ -55,7 +56,7 @@ def application(row: dict) -> dict:
         "flag_employed_anomaly": int(undated),
         "years_employed": None if undated else over(worked, 365.25),
         "ratio_life_employed": 0 if undated else over(worked, lived),
-        "index_wealth_stability": [row["flag_own_car"], row["flag_own_realty"]].count("Y") + graduate,
+        "index_wealth_stability": owned + graduate,
     }
 
 

@@ -113,13 +113,15 @@ def test_tuned_model_scores_the_same_after_loading(spark, odd_dir, tmp_path):
     rows = modeling.tune_and_save_model(spark, odd_dir, str(tmp_path)).toPandas()
     winner = Warehouse(spark, tmp_path).read("tuning_trials").where("is_best").first()
     assert (rows.probability == rows.reloaded_probability).all()
-    assert brute_force.average_precision(rows.probability, rows.target) == pytest.approx(winner.best_ap)
+    refit_ap = brute_force.average_precision(rows.probability, rows.target)
+    assert refit_ap == pytest.approx(winner.best_ap)
     assert_values(rows.iloc[0], {"best_trial": winner.trial, "best_round": winner.best_round})
 
 
 def test_scores_ignore_protected_columns_and_other_rows(spark, odd_dir, tmp_path):
     scores = modeling.score_new_applications(spark, odd_dir, str(tmp_path))
-    scorer, master = Scorer.load(spark, tmp_path), Warehouse(spark, tmp_path).read("master_test_all")
+    scorer = Scorer.load(spark, tmp_path)
+    master = Warehouse(spark, tmp_path).read("master_test_all")
     assert scores.where("probability BETWEEN 0 AND 1").count() == master.count()
     altered = master.withColumns({"code_gender": F.lit("F"), "days_birth": F.lit(-9000)})
     some = F.col("sk_id_curr") % 2 == 0
@@ -141,11 +143,13 @@ def test_stages_narrow_down_to_the_saved_model(spark, medium_dir, tmp_path):
     assert len({(stage.valid_rows, stage.valid_defaults) for stage in stages}) == 1
     assert min(stage.roc_auc for stage in stages) > USEFUL_AUC
     saved = Scorer.load(spark, tmp_path)
-    assert (sorted(saved.booster.feature_names), saved.threshold) == (tuned.features, tuned.threshold)
+    assert sorted(saved.booster.feature_names) == tuned.features
+    assert saved.threshold == tuned.threshold
 
 
 def test_protected_first_with_a_holdout(odd_inputs, warehouse):
-    inputs, brief = replace(odd_inputs, warehouse=warehouse, holdout_share=0.2), Settings(max_rounds=5)
+    inputs = replace(odd_inputs, warehouse=warehouse, holdout_share=0.2)
+    brief = Settings(max_rounds=5)
     stages = build_default_model(inputs, brief, trials=2, search_base=brief, protected_first=True)
     assert all(stage.features == permitted(stage.features) for stage in stages.collect())
     assert warehouse.read("feature_selection").where("dropped_at = 'protected'").count() == 63

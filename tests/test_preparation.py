@@ -1,13 +1,13 @@
 """Narrowing, category codes and feature kinds."""
 
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
 from riskweave.operators import running
+from riskweave.preparation import categories
 from riskweave.preparation.categories import CategoryEncoder
 from riskweave.preparation.matrices import feature_kinds
 from riskweave.preparation.narrowing import narrow
@@ -60,14 +60,15 @@ def test_codes_follow_first_sight_and_unseen_values_are_null(spark):
     assert dict(encoder.encode(test).collect()) == {5: 1, 6: None, 7: None}
 
 
-@pytest.mark.parametrize("inline_values", [0, 5, 512])
-def test_large_dictionaries_and_awkward_text(spark, monkeypatch, inline_values):
+@pytest.mark.parametrize(("inline_values", "broadcast_bytes"), [(0, 2**20), (5, 0), (512, 0)])
+def test_large_dictionaries_and_awkward_text(spark, monkeypatch, inline_values, broadcast_bytes):
+    monkeypatch.setattr(categories, "MAX_INLINE_VALUES", inline_values)
+    monkeypatch.setattr(categories, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(running, "ROWS_PER_RANGE", 50)
     awkward = ["", " ", "A", "a", "é", "é", "it's \\ ${x}", "7", "x" * 9000]
     values = awkward + [f"employer {number}" for number in range(300)]
     rows = list(enumerate(values + ["A"] * 200 + [None] * 50))
-    fitted = CategoryEncoder.fit(spark.createDataFrame(rows, CATEGORIES))
-    encoder = replace(fitted, max_inline_values=inline_values)
+    encoder = CategoryEncoder.fit(spark.createDataFrame(rows, CATEGORIES))
     rows.append((9999, "unseen"))
     encoded = encoder.encode(spark.createDataFrame(rows, CATEGORIES))
     assert encoded.dtypes == [("sk_id_curr", "bigint"), ("colour", "int")]
@@ -88,9 +89,9 @@ def test_stored_matrices_decode_to_the_master_rows(spark, odd_dir, odd_inputs, t
     codes = {row[:2]: row.code for row in stored.read("category_dictionary").collect()}
     for source, master in ("train", odd_inputs.master_train), ("test", odd_inputs.master_test):
         matrix = stored.read(f"matrix_{source}_all")
-        pairs = zip(*(records(rows.orderBy("sk_id_curr")) for rows in (matrix, master)), strict=True)
+        both = [records(rows.orderBy("sk_id_curr")) for rows in (matrix, master)]
         types = dict(matrix.dtypes)
-        for new, old in pairs:
+        for new, old in zip(*both, strict=True):
             for name, value in old.items():
                 if value is None or name in odd_inputs.encoder.features:
                     assert new[name] == codes.get((name, value))

@@ -25,7 +25,8 @@ def test_source_profile(spark, odd_dir, tmp_path):
         by_nulls = sorted(table.column_names, key=lambda column: -table[column].null_count)
         for rank, column in enumerate(by_nulls, start=1):
             row, values = found.pop((name, column)), table[column].drop_null().to_pylist()
-            used, unused = ("text", "number") if row["data_type"] == "string" else ("number", "text")
+            is_text = row["data_type"] == "string"
+            used, unused = ("text", "number") if is_text else ("number", "text")
             expected = {
                 "null_rank": rank,
                 "null_percentage": 100 * table[column].null_count / len(table),

@@ -66,7 +66,8 @@ def test_master_null_counts(spark, odd_dir):
     rows = relations(odd_dir)["master_train"].values()
     counted = records(master.master_null_counts(spark, odd_dir))
     assert [column["position"] for column in counted] == list(range(1, 277))
-    assert {column["data_type"] for column in counted} == set("bigint int double string boolean".split())
+    types = {column["data_type"] for column in counted}
+    assert types == {"bigint", "int", "double", "string", "boolean"}
     for column in counted:
         assert column["row_count"] == len(rows)
         assert column["null_count"] == sum(row[column["column_name"]] is None for row in rows)

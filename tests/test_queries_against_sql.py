@@ -2,7 +2,15 @@
 
 import pytest
 
-from riskweave.queries import applications, audits, bureau, metrics, preparation, previous, repayment
+from riskweave.queries import (
+    applications,
+    audits,
+    bureau,
+    metrics,
+    preparation,
+    previous,
+    repayment,
+)
 from riskweave.queries.sql import statement
 from tests.helpers import assert_matches_sql
 
