@@ -22,7 +22,7 @@ from riskweave.modeling.training_set import SplitCounts, TrainingSet
 from riskweave.modeling.trees import Booster, Tree, add_trees
 from riskweave.operators.arrays import Batches, map_batches, to_lists, to_matrix
 from riskweave.operators.sampling import TRAIN, VALID
-from riskweave.runtime import checkpoint, in_parallel
+from riskweave.runtime import cached, checkpoint, in_parallel
 
 # Gives each model's last round, or None for one that needs more, from the validation curves so far.
 StoppingRule = Callable[[Sequence[Sequence[float]], Sequence[Settings]], Sequence[int | None]]
@@ -128,12 +128,9 @@ def _next_trees(
     def grow(model: int) -> tuple[int, list[Tree]]:
         return model, grow_forest(rows, data, model, settings[model], rounds_done[model])
 
-    rows.persist()
-    try:
+    with cached(rows):
         forests = dict(in_parallel(rows.sparkSession, grow, rounds_done))
         return set_leaves(rows, data.counts.pos_weight, forests, settings)
-    finally:
-        rows.unpersist()
 
 
 def _intercept(counts: SplitCounts) -> float:

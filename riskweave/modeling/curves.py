@@ -12,7 +12,7 @@ from riskweave.keys import TARGET
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.trees import Tree, add_trees, sigmoid
 from riskweave.operators.arrays import Batches, map_batches, to_matrix
-from riskweave.operators.ranking import ranking_metrics
+from riskweave.operators.ranking import average_precision
 
 # The order of a distributed sum moves its last bits. That must not count as a gain.
 CURVE_DIGITS = 12
@@ -38,8 +38,7 @@ def precision_curves(
                 yield pa.record_batch(columns, names=["point", "score", "label"])
 
     scored = map_batches(rows, staged_scores, "point long, score double, label boolean")
-    metrics = ranking_metrics(scored, ["point"], largest_group=row_count)
-    found = dict(metrics.select("point", "average_precision").collect())
+    found = dict(average_precision(scored, ["point"], largest_group=row_count).collect())
     curves: dict[int, list[float]] = {model: [] for model in trees}
     for point, (model, _) in enumerate(points):
         curves[model].append(round(found.get(point) or 0.0, CURVE_DIGITS))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.aggregates import row_count, sum_or_zero
+from riskweave.functions.aggregates import pooled_ratio, row_count, sum_or_zero
 from riskweave.functions.scalar import ratio
 from riskweave.operators.rollup import Features, extend, summarize
 from riskweave.operators.running import range_bounds, running_totals
@@ -53,6 +53,11 @@ def _pair_share(pairs: Column) -> Column:
     return ratio(F.sum(pairs), positives * (F.sum("rows") - positives))
 
 
+def _average_precision() -> Features:
+    hits_at_precision = F.col("positives") * F.col("precision")
+    return {"average_precision": pooled_ratio(hits_at_precision, "positives")}
+
+
 def _areas() -> Features:
     positives = F.col("positives")
     negatives = F.col("rows") - positives
@@ -60,7 +65,7 @@ def _areas() -> Features:
         "scored_rows": sum_or_zero("rows"),
         "defaults": sum_or_zero(positives),
         "non_defaults": sum_or_zero(negatives),
-        "average_precision": ratio(F.sum(positives * F.col("precision")), F.sum(positives)),
+        **_average_precision(),
         "roc_auc": _pair_share(negatives * (F.col("true_positives") - positives / 2)),
     }
 
@@ -74,13 +79,20 @@ def pr_curve(
     )
 
 
+def average_precision(
+    scored: DataFrame, by: Sequence[str] = (), largest_group: int | None = None
+) -> DataFrame:
+    """The sum of precision times the rise in recall, without interpolation or binning."""
+    return summarize(_cutoffs(scored, by, largest_group), by, _average_precision())
+
+
 def ranking_metrics(
     scored: DataFrame, by: Sequence[str] = (), largest_group: int | None = None
 ) -> DataFrame:
     """Exact average precision, ROC AUC and best-F1 cut-off, one row per group.
 
-    Average precision sums precision times the rise in recall, without interpolation. ROC AUC counts
-    a tied pair as half. Of cut-offs with equal F1 the lowest wins. An undefined metric is null.
+    ROC AUC counts a tied pair as half. Of cut-offs with equal F1 the lowest wins. An undefined
+    metric is null.
     """
     precision, recall = F.col("precision"), F.col("recall")
     f1 = 2 * precision * recall / (precision + recall + F1_GUARD)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.features.history import HistoryFeatures, master_rows
-from riskweave.keys import SOURCE, TARGET
+from riskweave.keys import APPLICANT, SOURCE, TARGET
 from riskweave.runtime import checkpoint
 from riskweave.sources.csv import load_csv_folder
 from riskweave.sources.tables import RawTables, like_train
@@ -22,21 +21,27 @@ BUREAU_FEATURES, PREVIOUS_FEATURES = "bureau_applicant_features", "previous_appl
 HISTORY_TABLES = (BUREAU_FEATURES, PREVIOUS_FEATURES)
 
 
-def build_master(
-    tables: Mapping[str, DataFrame],
-    warehouse: Warehouse,
-    source: str = "application_train",
-    output: str = MASTER_TRAIN,
-) -> DataFrame:
-    """Create or replace ``output`` from the applications in ``source``, and return it as stored.
+def master_table(tables: RawTables, source: str = "application_train") -> DataFrame:
+    """The master rows of the applications in ``source``, not yet computed.
 
-    Unlabelled applications must have the columns of the labelled ones, but for the label.
+    Unlabelled applications must have the columns of the labelled ones, but for the label. They own
+    a small share of the history, so the rest is left out before it is rolled up.
     """
     applications = tables[source]
     if TARGET not in applications.columns:
         applications = like_train(applications, tables["application_train"])
-    rows = master_rows(applications, *HistoryFeatures(tables).per_applicant)
-    return warehouse.write(output, rows)
+        tables = tables.narrowed_to(applications.select(APPLICANT))
+    return master_rows(applications, *HistoryFeatures(tables).per_applicant)
+
+
+def build_master(
+    tables: RawTables,
+    warehouse: Warehouse,
+    source: str = "application_train",
+    output: str = MASTER_TRAIN,
+) -> DataFrame:
+    """Create or replace ``output`` from the applications in ``source``, and return it as stored."""
+    return warehouse.write(output, master_table(tables, source))
 
 
 def build_both_masters(
@@ -59,12 +64,13 @@ def store_history_features(tables: RawTables, warehouse: Warehouse) -> list[Data
 
 
 def csv_to_masters(delivery: object, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """From a folder of CSV files to typed tables, the feature views and both master tables."""
-    load_csv_folder(delivery, warehouse)
+    """From a folder of CSV files to both master tables, with every level queryable in SQL."""
+    loaded = load_csv_folder(delivery, warehouse)
     tables = RawTables(warehouse.read)
     history = HistoryFeatures(tables)
     history.publish()
     train, test = build_both_masters(tables, warehouse, history)
     for name, master in (MASTER_TRAIN, train), (MASTER_TEST, like_train(test, train)):
         logger.info("%s: %d rows, %d columns", name, master.count(), len(master.columns))
+    warehouse.publish(*loaded, MASTER_TRAIN, MASTER_TEST)
     return train, test

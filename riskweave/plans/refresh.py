@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.features.history import HistoryFeatures, master_rows
 from riskweave.keys import APPLICANT
-from riskweave.operators.rollup import attach, prefilter, stack
+from riskweave.operators.rollup import attach, stack
 from riskweave.plans.master import MASTER_TEST, MASTER_TRAIN
 from riskweave.runtime import checkpoint, in_parallel
 from riskweave.sources.tables import COLUMN_TYPES, HISTORIES, LOAN_KEYS, RawTables, conform
@@ -38,7 +38,7 @@ def refresh_masters(
         return name, warehouse.append(f"late_{name}", delivery_id, rows)
 
     owners = checkpoint(_owners(tables, dict(in_parallel(spark, keep, late_rows))))
-    history = HistoryFeatures(_narrowed_to(with_late_rows(tables, warehouse), owners)).per_applicant
+    history = HistoryFeatures(with_late_rows(tables, warehouse).narrowed_to(owners)).per_applicant
     if len(masters) > 1:
         history = in_parallel(spark, checkpoint, history)
     for master in masters:
@@ -70,18 +70,3 @@ def _owners(tables: RawTables, delivery: Mapping[str, DataFrame]) -> DataFrame:
             loans = tables[parent].join(stack(touched).distinct(), key, "left_semi")
             owners.append(loans.select(APPLICANT))
     return stack(owners).distinct()
-
-
-def _narrowed_to(tables: RawTables, owners: DataFrame) -> RawTables:
-    """Tables that hold all of the owners' history, and little else if the owners are few."""
-    owner_count = owners.count()
-
-    def narrow_branch(parent: str) -> dict[str, DataFrame]:
-        loans = prefilter(tables[parent], owners, owner_count)
-        ids = loans.select(LOAN_KEYS[parent])
-        loan_count = ids.count()
-        children = (name for name in HISTORIES if HISTORIES[name] == parent)
-        return {parent: loans} | {n: prefilter(tables[n], ids, loan_count) for n in children}
-
-    bureau, previous = in_parallel(owners.sparkSession, narrow_branch, LOAN_KEYS)
-    return tables.replacing(**bureau, **previous)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.features.history import HistoryFeatures
 from riskweave.operators.profile import describe_each, null_counts
-from riskweave.plans.master import MASTER_TEST, build_master
+from riskweave.plans.master import MASTER_TEST, build_master, master_table
 from riskweave.queries import overviews
+from riskweave.runtime import cached, checkpoint
 from riskweave.sources.tables import read_tables
 from riskweave.sources.warehouse import Warehouse
 
@@ -25,16 +26,19 @@ def build_master_test(spark: SparkSession, data_dir: str, output: str | None = N
     return master.selectExpr(*overviews.MASTER_TEST)
 
 
-def master_null_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def master_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the number of nulls of every column of the training table."""
-    master = build_master(read_tables(spark, data_dir), Warehouse(spark, output))
-    counted = null_counts(master)
+    counted = null_counts(master_table(read_tables(spark, data_dir)))
     return counted.select("column_name", "position", "data_type", "row_count", "null_count")
 
 
 def publish_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eight feature relations as SQL views, and describe each through its name."""
-    names = HistoryFeatures(read_tables(spark, data_dir)).publish()
-    views = {name: spark.table(name) for name in names}
-    counted = describe_each(views, null_counts, "view_name")
+    """Publish the eight feature relations as SQL views, and describe each through its name.
+
+    Three views rest on each history summary, so the summaries are cached while they are described.
+    """
+    history = HistoryFeatures(read_tables(spark, data_dir))
+    views = {name: spark.table(name) for name in history.publish()}
+    with cached(history.bureau_months, history.pos_loans, history.instalment_loans, history.cards):
+        counted = checkpoint(describe_each(views, null_counts, "view_name"))
     return counted.select("view_name", "column_name", "row_count", "column_count", "null_count")

@@ -99,20 +99,20 @@ def tune_and_save_model(spark: SparkSession, data_dir: str, output: str | None =
     """Tune and save a model, and score the validation part both before and after loading it."""
     inputs = model_inputs(spark, data_dir, output)
     tuned = training.tune_and_save(inputs, inputs.fair_training_set())
-    study, refit, winner = tuned.study, tuned.refit, tuned.study.best_settings
+    study, winner, settings = tuned.study, tuned.winner, tuned.study.best_settings
     saved = Scorer.load(spark, inputs.warehouse.root)
     reloaded = saved.score(_validation_rows(inputs.master_train))
     both = attach(
-        _validation_rows(refit.scores).drop("part"),
+        _validation_rows(winner.scores).drop("part"),
         APPLICANT,
         reloaded.selectExpr(APPLICANT, "probability AS reloaded_probability"),
     )
     return extend(
         both,
         _constants("int", trials=len(study.trials), best_trial=study.best_trial),
-        _constants("double", learning_rate=winner.learning_rate),
-        _constants("int", num_leaves=winner.num_leaves, best_round=refit.fit.best_round),
-        _constants("double", average_precision=refit.metrics.average_precision),
+        _constants("double", learning_rate=settings.learning_rate),
+        _constants("int", num_leaves=settings.num_leaves, best_round=winner.fit.best_round),
+        _constants("double", average_precision=winner.metrics.average_precision),
     )
 
 

@@ -13,6 +13,7 @@ from riskweave.operators.profile import columns_by_type, describe_each
 from riskweave.operators.rollup import stack_labelled
 from riskweave.operators.sampling import sample_exact
 from riskweave.plans.inputs import ModelInputs
+from riskweave.plans.master import master_table
 from riskweave.preparation.categories import CategoryEncoder, category_columns, learn_dictionary
 from riskweave.preparation.narrowing import narrow
 from riskweave.queries import overviews
@@ -71,9 +72,12 @@ def recast_type_audit(spark: SparkSession, data_dir: str, output: str | None = N
     return stack_labelled(audits, SOURCE)
 
 
-def feature_kinds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each model feature's type and kind, and the number of values of the categorical ones."""
-    inputs = model_inputs(spark, data_dir, output)
+def feature_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model feature's type and kind, and the number of values of the categorical ones.
+
+    Kinds follow from the schema, so only the master table's text columns are ever computed.
+    """
+    inputs = ModelInputs(Warehouse(spark), master_table(read_tables(spark, data_dir)))
     types, sizes = dict(inputs.train.dtypes), inputs.encoder.sizes
     rows = ((name, types[name], kind, sizes.get(name)) for name, kind in inputs.kinds.items())
     schema = "feature string, data_type string, kind string, category_count long"

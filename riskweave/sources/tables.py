@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql_text import quoted
 from riskweave.keys import APPLICANT, BUREAU_LOAN, PREVIOUS_LOAN, SOURCE, TARGET
-from riskweave.operators.rollup import stack_labelled
+from riskweave.operators.rollup import prefilter, stack_labelled
+from riskweave.runtime import in_parallel
 
 
 def _typed(bigint: str, double: str = "", string: str = "") -> dict[str, str]:
@@ -89,7 +90,10 @@ def conform(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 class RawTables(Mapping[str, DataFrame]):
-    """The raw tables by name. Each is opened on first use, so a job touches only what it reads."""
+    """The raw tables by name. Each is opened on first use, so a job touches only what it reads.
+
+    A name beyond the usual eight is taken for a further table of applications.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
         self._open_table = open_table
@@ -97,7 +101,7 @@ class RawTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            types = COLUMN_TYPES[name]
+            types = COLUMN_TYPES.get(name, _APPLICATION)
             self._opened[name] = conform(self._open_table(name), types)
         return self._opened[name]
 
@@ -111,6 +115,20 @@ class RawTables(Mapping[str, DataFrame]):
         """The same tables, with some swapped for others."""
         return RawTables(lambda name: tables[name] if name in tables else self[name])
 
+    def narrowed_to(self, applicants: DataFrame) -> RawTables:
+        """Tables with all the history of the given ids, and little else if they are few."""
+        applicant_count = applicants.count()
+
+        def narrow_branch(parent: str) -> dict[str, DataFrame]:
+            loans = prefilter(self[parent], applicants, applicant_count)
+            ids = loans.select(LOAN_KEYS[parent])
+            loan_count = ids.count()
+            children = (name for name in HISTORIES if HISTORIES[name] == parent)
+            return {parent: loans} | {n: prefilter(self[n], ids, loan_count) for n in children}
+
+        bureau, previous = in_parallel(applicants.sparkSession, narrow_branch, LOAN_KEYS)
+        return self.replacing(**bureau, **previous)
+
     def applications(self) -> DataFrame:
         """Train and test applications in one table, told apart by ``source``."""
         return stack_sources(self["application_train"], self["application_test"])

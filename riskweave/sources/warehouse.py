@@ -11,19 +11,25 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import dropwhile, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskweave.functions.sql_text import quoted
+from riskweave.operators.rollup import stack
 from riskweave.runtime import in_parallel, new_shared_folder
 from riskweave.sources.location import Location
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 MANIFEST = "_manifest.json"
 
-# Readers merge a table's pending updates, so they are folded into a full copy this often.
+# Readers apply a table's pending updates, so this many are merged into one. The whole table is
+# rewritten only once the updates have grown to a share of its size.
 MAX_PENDING_UPDATES = 16
+REWRITE_FROM_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,11 @@ def _version_folders(home: Location) -> list[Location]:
 
 def finished_versions(home: Location) -> Iterator[Version]:
     """The finished writes under ``home``, newest first."""
-    for folder in _version_folders(home):
-        manifest = folder / MANIFEST
-        if manifest.exists():
-            yield Version(folder, json.loads(manifest.read_bytes()))
+    return (_finished(folder) for folder in _version_folders(home) if (folder / MANIFEST).exists())
+
+
+def _finished(folder: Location) -> Version:
+    return Version(folder, json.loads((folder / MANIFEST).read_bytes()))
 
 
 def add_version(home: Location, write: Callable[[Location], object], manifest: dict) -> Version:
@@ -74,7 +81,7 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as read back."""
-        return self._scan(self._add(name, rows, key=None))
+        return self._scan(self._add(name, rows))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables side by side, and return them as read back."""
@@ -93,50 +100,61 @@ class Warehouse:
         read back.
         """
         versions = self._current_versions(name)
-        added = self._add(name, rows, key if versions else None)
+        if not versions:
+            return self.write(name, rows)
+        added = self._add(name, rows, key=list(key), updates=versions[0].folder.name)
         if len(versions) >= MAX_PENDING_UPDATES:
-            self.write(name, self.read(name))
+            self._merge_updates(name, key)
         return self._scan(added)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, key_filter: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The table's current rows. A filter on key columns is applied ahead of the updates."""
         versions = self._current_versions(name)
         if not versions:
             parts = self._parts(name)
             if not parts:
                 raise FileNotFoundError(f"No table {name} in {self.root}")
-            return self._scan(*parts)
-        *updates, full_copy = versions
-        stored = self._scan(full_copy)
+            return key_filter(self._scan(*parts))
+        *updates, stored = (key_filter(self._scan(version)) for version in versions)
         if not updates:
             return stored
-        key = updates[0].manifest["key"]
-        changed = self._newest_rows(updates, key)
+        key = versions[0].manifest["key"]
+        changed = _newest_rows(updates, key)
         same_key = [stored[column].eqNullSafe(changed[column]) for column in key]
         return stored.join(changed, same_key, "left_anti").unionByName(changed)
 
     def superseded(self, name: str) -> list[Location]:
         """The table's folders that new readers no longer open: replaced or abandoned writes."""
-        current = self._current_versions(name)
-        if not current:
-            return []
+        in_use = {version.folder.name for version in self._current_versions(name)}
         folders = _version_folders(self.root / name)
-        oldest_in_use = [folder.name for folder in folders].index(current[-1].folder.name)
-        return folders[oldest_in_use + 1 :]
+        not_being_written = dropwhile(lambda folder: folder.name not in in_use, folders)
+        return [folder for folder in not_being_written if folder.name not in in_use]
 
-    def _add(self, name: str, rows: DataFrame, key: Sequence[str] | None) -> Version:
-        manifest = {"schema": rows.schema.jsonValue(), "key": key and list(key)}
+    def publish(self, *names: str) -> None:
+        """Make the tables' present rows queryable in SQL under their own names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(quoted(name))
+
+    def _add(self, name: str, rows: DataFrame, **update: object) -> Version:
+        manifest = {"schema": rows.schema.jsonValue(), **update}
         return add_version(self.root / name, lambda to: rows.write.parquet(str(to)), manifest)
 
     def _current_versions(self, name: str) -> list[Version]:
         """The pending updates, newest first, followed by the full copy that they apply to."""
-        versions = []
-        for version in finished_versions(self.root / name):
-            versions.append(version)
-            if not version.manifest["key"]:
-                break
+        versions = list(islice(finished_versions(self.root / name), 1))
+        while versions and "updates" in versions[-1].manifest:
+            versions.append(_finished(self.root / name / versions[-1].manifest["updates"]))
         return versions
 
+    def _merge_updates(self, name: str, key: Sequence[str]) -> None:
+        *updates, full_copy = self._current_versions(name)
+        pending_bytes = sum(update.folder.size() for update in updates)
+        if pending_bytes >= REWRITE_FROM_SHARE * full_copy.folder.size():
+            self.write(name, self.read(name))
+        else:
+            merged = _newest_rows([self._scan(update) for update in updates], key)
+            self._add(name, merged, key=list(key), updates=full_copy.folder.name)
+
     def _parts(self, name: str) -> list[Version]:
         homes = (self.root / name / "parts").children()
         return [part for home in homes if (part := next(finished_versions(home), None))]
@@ -145,10 +163,11 @@ class Warehouse:
         schema = StructType.fromJson(versions[0].manifest["schema"])
         return self.spark.read.schema(schema).parquet(*(str(one.folder) for one in versions))
 
-    def _newest_rows(self, updates: Sequence[Version], key: Sequence[str]) -> DataFrame:
-        if len(updates) == 1:
-            return self._scan(updates[0])
-        aged = (self._scan(one).withColumn("_age", F.lit(age)) for age, one in enumerate(updates))
-        recency = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
-        ranked = reduce(DataFrame.unionByName, aged).withColumn("_recency", recency)
-        return ranked.where("_recency = 1").drop("_age", "_recency")
+
+def _newest_rows(updates: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Each key's row from the first update that has one."""
+    if len(updates) == 1:
+        return updates[0]
+    aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
+    recency = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
+    return aged.withColumn("_recency", recency).where("_recency = 1").drop("_age", "_recency")

@@ -51,7 +51,8 @@ def track_card_limits(
 
     def revise_cards(changed_months: DataFrame) -> None:
         touched = changed_months.select(PREVIOUS_LOAN).distinct()
-        history = prefilter(warehouse.read(CARD_MONTHS), touched, touched.count())
+        card_count = touched.count()
+        history = warehouse.read(CARD_MONTHS, lambda rows: prefilter(rows, touched, card_count))
         standing = {
             "cc_credit_length_months": F.sum("statements"),
             "cc_current_status": latest(cards.STATUS, cards.MONTH),

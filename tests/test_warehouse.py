@@ -37,7 +37,11 @@ def test_a_stopped_write_does_not_count(spark, warehouse):
     assert ids(warehouse.read("loans")) == [0, 1]
 
 
-def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize(("rewrite_from", "superseded"), [(0, 4), (1000, 6)])
+def test_upserts_match_null_keys_and_are_merged(
+    spark, warehouse, monkeypatch, rewrite_from, superseded
+):
+    monkeypatch.setattr(warehouse_module, "REWRITE_FROM_SHARE", rewrite_from)
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPDATES", 3)
     expected = {}
     for step in range(6):
@@ -46,7 +50,7 @@ def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse, monkeypatch
         expected |= {row[:2]: row for row in rows}
         stored = map(tuple, warehouse.read("paid").collect())
         assert sorted(stored, key=repr) == sorted(expected.values(), key=repr)
-    assert len(warehouse.superseded("paid")) == 4
+    assert len(warehouse.superseded("paid")) == superseded
 
 
 def test_a_part_is_appended_once(spark, warehouse):
