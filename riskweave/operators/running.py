@@ -6,10 +6,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskweave.operators.rollup import extend, named, summarize
+from riskweave.functions.scalar import or_zero
+from riskweave.operators.rollup import Features, extend, named, summarize
 
 ROWS_PER_RANGE = 100_000
 MAX_RANGES = 8192
@@ -45,27 +46,27 @@ def running_totals(
     """
     direction = F.desc if descending else F.asc
 
-    def sums_over(group: Sequence[str], column: str, prefix: str = "running") -> dict:
-        so_far = Window.partitionBy(*group).orderBy(direction(column))
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {f"{prefix}_{name}": F.sum(name).over(so_far) for name in amounts}
+    def so_far(group: Sequence[str], column: str) -> WindowSpec:
+        in_order = Window.partitionBy(*group).orderBy(direction(column))
+        return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    totals = {f"total_{name}": F.sum(name).over(Window.partitionBy(*by)) for name in amounts}
+    def sums(prefix: str, window: WindowSpec) -> Features:
+        return {f"{prefix}_{name}": F.sum(name).over(window) for name in amounts}
+
+    totals = sums("total", Window.partitionBy(*by))
     if not bounds:
-        return extend(rows, sums_over(by, order), totals)
+        return extend(rows, sums("running", so_far(by, order)), totals)
 
     cell = [*by, "_range"]
     splits = [-math.inf, *bounds, math.inf]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
     ranged = ranged.withColumn("_range", F.col("_range").cast("int"))
+    within = extend(ranged, sums("running", so_far(cell, order)))
+
     per_range = summarize(ranged, cell, {name: F.sum(name) for name in amounts})
-    before = {
-        label: running - F.col(name)
-        for name, (label, running) in zip(amounts, sums_over(by, "_range", "_before").items())
-    }
+    before = sums("_before", so_far(by, "_range").rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_range.select(*cell, *named(before, totals))
     shifted = {
-        f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in amounts
+        f"running_{name}": F.col(f"running_{name}") + or_zero(f"_before_{name}") for name in amounts
     }
-    within = extend(ranged, sums_over(cell, order))
     return within.join(offsets, cell).withColumns(shifted).drop("_range", *before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.features.history import HistoryFeatures, master_rows
 from riskweave.keys import APPLICANT
 from riskweave.operators.rollup import attach, stack
-from riskweave.plans.master import MASTER_TEST, MASTER_TRAIN
+from riskweave.plans.master import HISTORY_TABLES, MASTER_TEST, MASTER_TRAIN
 from riskweave.runtime import checkpoint, in_parallel
 from riskweave.sources.tables import COLUMN_TYPES, HISTORIES, LOAN_KEYS, RawTables, conform
 from riskweave.sources.warehouse import Warehouse
@@ -25,10 +25,12 @@ def refresh_masters(
 
     ``tables`` are the raw tables without any late rows. The delivery is kept in the warehouse under
     its id, so later refreshes count it, and count it once however often it is applied. The owners'
-    rows are recomputed from their whole history and upserted into each master table that exists.
+    rows are recomputed from their whole history and upserted into each master table that exists,
+    and into the stored history features that the streams look up.
     """
-    spark, masters = warehouse.spark, list(filter(warehouse.exists, APPLICATIONS_OF))
-    if not masters:
+    spark = warehouse.spark
+    stale = list(filter(warehouse.exists, (*APPLICATIONS_OF, *HISTORY_TABLES)))
+    if not stale:
         raise FileNotFoundError(f"No master table to refresh in {warehouse.root}")
     if not late_rows or not HISTORIES.keys() >= late_rows.keys():
         raise ValueError(f"A late delivery holds rows of one or more of {list(HISTORIES)}")
@@ -39,11 +41,14 @@ def refresh_masters(
 
     owners = checkpoint(_owners(tables, dict(in_parallel(spark, keep, late_rows))))
     history = HistoryFeatures(with_late_rows(tables, warehouse).narrowed_to(owners)).per_applicant
-    if len(masters) > 1:
+    if len(stale) > 1:
         history = in_parallel(spark, checkpoint, history)
-    for master in masters:
-        applications = tables[APPLICATIONS_OF[master]].join(owners, APPLICANT, "left_semi")
-        warehouse.upsert(master, master_rows(applications, *history), [APPLICANT])
+    for name in stale:
+        if name in APPLICATIONS_OF:
+            rows = master_rows(tables[APPLICATIONS_OF[name]], *history)
+        else:
+            rows = history[HISTORY_TABLES.index(name)]
+        warehouse.upsert(name, rows.join(owners, APPLICANT, "left_semi"), [APPLICANT])
     return owners
 
 

@@ -4,18 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import rollup
-from riskweave.plans.master import build_both_masters
+from riskweave.plans.master import build_both_masters, store_history_features
 from riskweave.plans.refresh import refresh_masters
 from riskweave.sources.tables import HISTORIES, read_tables
 from tests.brute_force import relations
 from tests.helpers import assert_same_rows
 
+STORED = {
+    "master_train_all": "master_train",
+    "master_test_all": "master_test",
+    "bureau_applicant_features": "bureau_applicants",
+    "previous_applicant_features": "previous_applicants",
+}
+
 
 def test_successive_and_repeated_deliveries(spark, odd_dir, warehouse, monkeypatch):
     whole, lot = read_tables(spark, odd_dir), F.pmod(F.hash("*"), F.lit(150))
     on_time = whole.replacing(**{name: whole[name].where(lot > 1) for name in HISTORIES})
     first, second = ({name: whole[name].where(lot == n) for name in HISTORIES} for n in (0, 1))
     build_both_masters(on_time, warehouse)
+    store_history_features(on_time, warehouse)
 
     owners = refresh_masters(on_time, warehouse, "first", first)
     rewritten = spark.read.parquet(f"{warehouse.root}/master_train_all/v000002")
@@ -24,9 +32,9 @@ def test_successive_and_repeated_deliveries(spark, odd_dir, warehouse, monkeypat
     refresh_masters(on_time, warehouse, "second", second)
     monkeypatch.setattr(rollup, "MAX_BROADCAST_KEYS", 0)
     refresh_masters(on_time, warehouse, "first", first)
-    for source in "train", "test":
-        expected = relations(odd_dir)[f"master_{source}"].values()
-        assert_same_rows(warehouse.read(f"master_{source}_all"), expected, ["sk_id_curr"])
+    for table, relation in STORED.items():
+        expected = relations(odd_dir)[relation].values()
+        assert_same_rows(warehouse.read(table), expected, ["sk_id_curr"])
 
 
 def test_a_refresh_needs_a_master_table_and_history_rows(spark, odd_dir, warehouse):
