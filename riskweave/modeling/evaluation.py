@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.keys import APPLICANT, TARGET
@@ -26,6 +26,23 @@ TREE_SIZES = (31, 63, 127)
 FALLBACK_THRESHOLD = 0.5
 
 
+@dataclass(frozen=True)
+class Metrics:
+    """Unweighted ranking metrics of one part. Those that its rows leave undefined are None."""
+
+    scored_rows: int = 0
+    defaults: int = 0
+    non_defaults: int = 0
+    average_precision: float | None = None
+    roc_auc: float | None = None
+    threshold: float | None = None
+    best_f1: float | None = None
+    precision: float | None = None
+    recall: float | None = None
+    flagged_rows: int | None = None
+    true_positives: int | None = None
+
+
 @dataclass(frozen=True)
 class Evaluation:
     """A fit together with its data. Each result is computed when first asked for."""
@@ -41,14 +58,14 @@ class Evaluation:
             self.data.rows.select(APPLICANT, F.col(TARGET).cast("bigint"), "part", probability)
         )
 
-    def metrics_of(self, part: str) -> Row:
-        """The unweighted :func:`riskweave.operators.ranking.ranking_metrics` of one part."""
+    def metrics_of(self, part: str) -> Metrics:
         rows = self.scores.where(F.col("part") == part)
-        scored = rows.selectExpr("probability AS score", f"{TARGET} = 1 AS label")
-        return ranking_metrics(scored, largest_group=self.data.counts.rows(part)).first()
+        scored = rows.selectExpr("part", "probability AS score", f"{TARGET} = 1 AS label")
+        found = ranking_metrics(scored, ["part"], self.data.counts.rows(part)).drop("part").first()
+        return Metrics(**found.asDict()) if found else Metrics()
 
     @cached_property
-    def metrics(self) -> Row:
+    def metrics(self) -> Metrics:
         return self.metrics_of(VALID)
 
     @property

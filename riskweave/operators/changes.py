@@ -24,8 +24,9 @@ CHANGES = "changes"
 EVER_CHANGED = "ever_changed"
 EVER_ROSE = "ever_rose"
 
-# Merging 2^20 neighbours at a time, twice, leaves at most 2^24 stretches of any 64-bit sequence.
-SEQUENCE_LEVEL_BITS = (20, 20)
+# Neighbours merge 2^16 and then 2^20 at a time. For numbers up to 2^56, no window at any level
+# holds more than about a million rows.
+SEQUENCE_LEVEL_BITS = (16, 20)
 
 
 def changes_by_period(history: DataFrame, key: str, period: str, value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskweave.functions.draws import uniform
 from riskweave.operators.arrays import Batches, map_batches, to_lists, to_matrix
 
-SAMPLE_ROWS = 200_000
+SAMPLE_ROWS = 50_000
 
 
 def find_landmarks(

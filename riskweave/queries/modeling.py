@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.keys import APPLICANT
-from riskweave.modeling.evaluation import Evaluation, choose, fit_model, sweep_tree_sizes
+from riskweave.modeling.evaluation import Evaluation, Metrics, choose, fit_model, sweep_tree_sizes
 from riskweave.modeling.explain import effect_summary, explain, importance_table
 from riskweave.modeling.scorer import Scorer
 from riskweave.modeling.tuning import search
@@ -76,15 +78,15 @@ def tree_size_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
 def train_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store the all-features baseline. Returns its validation scores and metrics."""
     kept = training.train_baseline(model_inputs(spark, data_dir, output))
-    found = kept.metrics
-    has_both_classes = found.defaults and found.non_defaults
+    has_both_classes = kept.metrics.defaults and kept.metrics.non_defaults
+    found = asdict(kept.metrics if has_both_classes else Metrics())
     reported = "average_precision", "roc_auc", "threshold", "best_f1", "precision", "recall"
     return extend(
         _validation_rows(kept.scores).drop("part"),
         {"flagged": F.col("probability") >= kept.threshold},
         _constants("int", leaves=kept.fit.settings.num_leaves, best_round=kept.fit.best_round),
         _constants("double", pos_weight=kept.data.counts.pos_weight),
-        _constants("double", **{n: found[n] if has_both_classes else None for n in reported}),
+        _constants("double", **{name: found[name] for name in reported}),
     )
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.operators.changes import changes_by_period, changes_in_sequence
+from riskweave.operators.changes import SEQUENCE_LEVEL_BITS, changes_by_period, changes_in_sequence
 from tests.helpers import assert_same_rows
 
 SCHEMA = "key long, position long, value double"
@@ -35,7 +35,7 @@ def test_periods_with_repeats_and_nulls(spark):
     assert_same_rows(found, walk(rows), ["key"])
 
 
-@pytest.mark.parametrize("level_bits", [(), (1,), (2, 3), (20, 20)])
+@pytest.mark.parametrize("level_bits", [(), (1,), (2, 3), (20, 20), SEQUENCE_LEVEL_BITS])
 def test_sequences_give_the_same_answer_however_they_are_cut(spark, level_bits):
     draw = random.Random(2).choice
     keys = [0] * 50 + list(range(100))
