@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from riskweave.plans import audit, master, refresh, scoring, training
 from riskweave.plans.inputs import ModelInputs
-from riskweave.runtime import build_session
+from riskweave.runtime import build_session, size_shuffles
 from riskweave.sources.csv import describe_loaded, load_csv_folder
 from riskweave.sources.location import Location
 from riskweave.sources.tables import HISTORIES, RawTables, read_table, read_tables
@@ -31,7 +31,9 @@ SHOWN_ROWS = 1000
 
 
 def _delivered_tables(warehouse: Warehouse, options: argparse.Namespace) -> RawTables:
-    return read_tables(warehouse.spark, options.data) if options.data else RawTables(warehouse.read)
+    if options.data:
+        return read_tables(warehouse.spark, options.data)
+    return RawTables(warehouse.spark, warehouse.read)
 
 
 def _current_tables(warehouse: Warehouse, options: argparse.Namespace) -> RawTables:
@@ -40,12 +42,12 @@ def _current_tables(warehouse: Warehouse, options: argparse.Namespace) -> RawTab
 
 def run_load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a folder of CSV files into typed tables."""
-    describe_loaded(warehouse, load_csv_folder(options.delivery, warehouse)).show(SHOWN_ROWS)
+    describe_loaded(warehouse, load_csv_folder(options.data, warehouse)).show(SHOWN_ROWS)
 
 
 def run_ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load a folder of CSV files and build both master tables from it."""
-    master.csv_to_masters(options.delivery, warehouse)
+    master.csv_to_masters(options.data, warehouse)
 
 
 def run_audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -102,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, job: Job, reads_tables: bool = True) -> Callable:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        options.set_defaults(job=job)
+        options.set_defaults(job=job, data=None)
         options.add_argument("--warehouse", required=True, help="folder for tables and models")
         if reads_tables:
             options.add_argument("--data", help="folder of raw Parquet tables, if not yet loaded")
@@ -110,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in ("load", run_load), ("ingest", run_ingest):
         option = command(name, job, reads_tables=False)
-        option("delivery", help="folder of CSV files")
+        option("data", metavar="delivery", help="folder of CSV files")
     command("audit", run_audit)
     command("master", run_master)
     command("history", run_history)
@@ -139,4 +141,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskweave").setLevel(logging.INFO)
-    options.job(Warehouse(build_session(), options.warehouse), options)
+    spark = build_session()
+    size_shuffles(spark, Location(spark, options.data or options.warehouse))
+    options.job(Warehouse(spark, options.warehouse), options)

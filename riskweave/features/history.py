@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,12 +18,17 @@ from riskweave.features import (
 from riskweave.features.application import with_own_features
 from riskweave.keys import APPLICANT
 from riskweave.operators.rollup import attach
+from riskweave.runtime import together
+from riskweave.sources.tables import RawTables
 
 
 class HistoryFeatures:
-    """The eight feature relations over a set of raw tables. All are lazy: nothing runs here."""
+    """The eight feature relations over a set of raw tables. All are lazy: no row is read here.
 
-    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+    Opening a table waits for its schema, so independent branches are declared side by side.
+    """
+
+    def __init__(self, tables: RawTables) -> None:
         self._tables = tables
 
     @cached_property
@@ -53,18 +57,24 @@ class HistoryFeatures:
 
     @cached_property
     def previous_loans(self) -> DataFrame:
-        return previous_loans.loan_features(
-            self._tables["previous_application"], self.pos_loans, self.instalment_loans, self.cards
+        histories = together(
+            self._tables.spark,
+            lambda: self.pos_loans,
+            lambda: self.instalment_loans,
+            lambda: self.cards,
         )
+        return previous_loans.loan_features(self._tables["previous_application"], *histories)
 
     @cached_property
     def previous_applicants(self) -> DataFrame:
         return previous_applicants.applicant_features(self.previous_loans)
 
     @property
-    def per_applicant(self) -> tuple[DataFrame, DataFrame]:
+    def per_applicant(self) -> list[DataFrame]:
         """The two relations that a master row is joined to."""
-        return self.bureau_applicants, self.previous_applicants
+        return together(
+            self._tables.spark, lambda: self.bureau_applicants, lambda: self.previous_applicants
+        )
 
     def publish(self) -> list[str]:
         """Make the relations queryable in SQL, replacing older views. Returns the view names."""
@@ -84,5 +94,5 @@ class HistoryFeatures:
 
 
 def master_rows(applications: DataFrame, *per_applicant: DataFrame) -> DataFrame:
-    """Each application, from a table or a stream, with its own and its history features."""
+    """Each application with its own and its history features."""
     return attach(with_own_features(applications), APPLICANT, *per_applicant)

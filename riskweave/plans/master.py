@@ -66,7 +66,7 @@ def store_history_features(tables: RawTables, warehouse: Warehouse) -> list[Data
 def csv_to_masters(delivery: object, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """From a folder of CSV files to both master tables, with every level queryable in SQL."""
     loaded = load_csv_folder(delivery, warehouse)
-    tables = RawTables(warehouse.read)
+    tables = RawTables(warehouse.spark, warehouse.read)
     history = HistoryFeatures(tables)
     history.publish()
     train, test = build_both_masters(tables, warehouse, history)

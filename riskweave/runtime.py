@@ -23,8 +23,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+# Parquet grows several times over as rows, so this much input fills a comfortable partition.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 64 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -33,6 +38,11 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column expression doubles the time to declare a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The history streams keep state for every loan, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
@@ -51,6 +61,13 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data: Location) -> None:
+    """Fit the number of shuffle partitions to a folder of input, unless the user has set it."""
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and data.exists():
+        needed = min(data.size() // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -95,7 +95,8 @@ class RawTables(Mapping[str, DataFrame]):
     A name beyond the usual eight is taken for a further table of applications.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
+        self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -113,7 +114,7 @@ class RawTables(Mapping[str, DataFrame]):
 
     def replacing(self, **tables: DataFrame) -> RawTables:
         """The same tables, with some swapped for others."""
-        return RawTables(lambda name: tables[name] if name in tables else self[name])
+        return RawTables(self.spark, lambda name: tables[name] if name in tables else self[name])
 
     def narrowed_to(self, applicants: DataFrame) -> RawTables:
         """Tables with all the history of the given ids, and little else if they are few."""
@@ -126,7 +127,7 @@ class RawTables(Mapping[str, DataFrame]):
             children = (name for name in HISTORIES if HISTORIES[name] == parent)
             return {parent: loans} | {n: prefilter(self[n], ids, loan_count) for n in children}
 
-        bureau, previous = in_parallel(applicants.sparkSession, narrow_branch, LOAN_KEYS)
+        bureau, previous = in_parallel(self.spark, narrow_branch, LOAN_KEYS)
         return self.replacing(**bureau, **previous)
 
     def applications(self) -> DataFrame:
@@ -141,7 +142,7 @@ class RawTables(Mapping[str, DataFrame]):
 
 def read_tables(spark: SparkSession, folder: object) -> RawTables:
     """Raw tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-    return RawTables(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+    return RawTables(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def read_table(spark: SparkSession, folder: object, name: str) -> DataFrame:

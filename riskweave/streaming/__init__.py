@@ -1,5 +1,5 @@
 """Keeping features and scores current as files arrive.
 
 The streams apply the same feature definitions as the batch jobs. They use no watermark, because a
-row counts however late it is; give large deployments the RocksDB state store.
+row counts however late it is.
 """

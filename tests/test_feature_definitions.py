@@ -4,7 +4,7 @@ import pytest
 
 from riskweave.features import application, bureau_loans, cards, instalments, pos, previous_loans
 from riskweave.features.history import HistoryFeatures, master_rows
-from riskweave.sources.tables import COLUMN_TYPES, TABLE_NAMES
+from riskweave.sources.tables import COLUMN_TYPES, TABLE_NAMES, RawTables
 from tests.helpers import assert_values, only, records
 
 
@@ -173,7 +173,7 @@ def test_missing_history_is_null_and_ownership_follows_the_loan(spark):
         ),
     }
     applications = table(spark, "application_train", "sk_id_curr", [(1,), (2,)])
-    bureau, previous = HistoryFeatures(tables).per_applicant
+    bureau, previous = HistoryFeatures(RawTables(spark, tables.get)).per_applicant
     newcomer, known = records(master_rows(applications, bureau, previous).orderBy("sk_id_curr"))
     assert [newcomer[name] for name in bureau.columns[1:] + previous.columns[1:]] == [None] * 140
     expected = {

@@ -60,7 +60,7 @@ def test_report_follows_from_its_rows(spark, medium_dir, tmp_path):
     assert stored.read("baseline_importance").where("is_top").count() == 19
 
 
-def test_importances_summarise_the_explanations(spark, medium_dir):
+def test_importances_and_effects_summarise_the_explanations(spark, medium_dir):
     cells = modeling.explain_predictions(spark, medium_dir).toPandas()
     rows = cells.groupby("sk_id_curr")
     assert (rows.feature.nunique() == 274).all()
@@ -73,6 +73,10 @@ def test_importances_summarise_the_explanations(spark, medium_dir):
     assert ranked.importance.is_monotonic_decreasing and ranked.importance["flag_mobil"] == 0
     assert ranked.index[ranked.is_top].str.startswith("ext_source").any()
 
+    effects = modeling.feature_effects(spark, medium_dir).where("covers = 'missing'").toPandas()
+    when_missing = cells[cells.feature_value.isna()].groupby("feature").contribution.mean()
+    np.testing.assert_allclose(effects.mean_contribution, when_missing[effects.feature], atol=1e-12)
+
 
 def test_probes_spare_the_external_scores(spark, medium_dir, tmp_path):
     verdicts = selection.prune_by_probes(spark, medium_dir, str(tmp_path)).toPandas()

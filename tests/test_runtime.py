@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import riskweave
+from riskweave import runtime
 from riskweave.cli import main
 from riskweave.runtime import in_parallel, shared_folder
+from riskweave.sources.location import Location
 from riskweave.sources.warehouse import Warehouse
 
 
@@ -33,6 +35,18 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
         shared_folder(stand_in_session(master, {})[0])
 
 
+def test_shuffles_follow_the_input_unless_they_were_set(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_SHUFFLE_PARTITION", 10)
+    (tmp_path / "table").write_bytes(bytes(5000))
+    session = spark.newSession()
+    session.conf.unset(runtime.SHUFFLE_SETTING)
+    runtime.size_shuffles(session, Location(session, tmp_path))
+    assert session.conf.get(runtime.SHUFFLE_SETTING) == "500"
+    session.conf.set(runtime.SHUFFLE_SETTING, "3")
+    runtime.size_shuffles(session, Location(session, tmp_path))
+    assert session.conf.get(runtime.SHUFFLE_SETTING) == "3"
+
+
 def test_jobs_run_side_by_side_keep_order_and_raise(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
