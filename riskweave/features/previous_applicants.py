@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.aggregates import latest, pooled_ratio, row_count, statistics
 from riskweave.functions.scalar import MONEY_UNITS, flag, from_money_units
 from riskweave.keys import APPLICANT, PREVIOUS_LOAN
-from riskweave.operators.rollup import Features, summarize
+from riskweave.operators.rollup import Features, attach, summarize
 
 DECIDED = "days_decision"
 
@@ -100,9 +100,11 @@ def card_rollup() -> Features:
     }
 
 
-FAMILIES = (outcomes, timeline, financials, pos_rollup, instalment_rollup, card_rollup)
-
-
 def applicant_features(loans: DataFrame) -> DataFrame:
-    """Roll :func:`riskweave.features.previous_loans.loan_features` up to one row per owner."""
-    return summarize(loans, APPLICANT, *(family() for family in FAMILIES))
+    """Roll :func:`riskweave.features.previous_loans.loan_features` up to one row per owner.
+
+    The applications' own columns are aggregated apart, so only their ids go through the joins.
+    """
+    own = summarize(loans, APPLICANT, outcomes(), timeline(), financials())
+    histories = summarize(loans, APPLICANT, pos_rollup(), instalment_rollup(), card_rollup())
+    return attach(own, APPLICANT, histories)

@@ -71,6 +71,7 @@ def profile_columns(table: DataFrame, exact_distinct: bool = False) -> DataFrame
         "min_text": measure("min({0})", "STRING", StringType),
         "max_text": measure("max({0})", "STRING", StringType),
     }
+    # All the rows of one profile have the same row count, and there is only one for each column.
     most_nulls_first = Window.partitionBy("row_count").orderBy(F.desc("null_count"), "position")
     nulls = {
         "null_percentage": ratio(F.col("null_count") * 100.0, "row_count"),
