@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from riskweave.plans import audit, master, refresh, scoring, training
 from riskweave.plans.inputs import ModelInputs
+from riskweave.plans.selection import SelectionOptions
 from riskweave.runtime import build_session, size_shuffles
 from riskweave.sources.csv import describe_loaded, load_csv_folder
 from riskweave.sources.location import Location
@@ -79,9 +80,8 @@ def run_train(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Build the master tables, select features, tune the model and save it."""
     tables = _current_tables(warehouse, options)
     inputs = ModelInputs.build(tables, warehouse, holdout_share=options.holdout_share)
-    stages = training.build_default_model(
-        inputs, trials=options.trials, protected_first=options.protected_first
-    )
+    selecting = SelectionOptions(options.protected_first, options.correlation_rows)
+    stages = training.build_default_model(inputs, trials=options.trials, options=selecting)
     stages.drop("features").orderBy("stage_no").show()
 
 
@@ -125,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--trials", type=int, default=training.TRIALS, help="number of settings to try")
     option("--holdout-share", type=float, default=0.0, help="share of rows kept for a final test")
     option("--protected-first", action="store_true", help="drop protected attributes up front")
+    option("--correlation-rows", type=int, help="look for near-copies on a sample of this size")
 
     option = command("score", run_score, reads_tables=False)
     option("--model", help="folder that holds models/, if not the warehouse")

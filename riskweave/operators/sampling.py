@@ -19,7 +19,7 @@ def split_part(
     """The part that a row falls in, drawn for each row on its own.
 
     The validation part drives early stopping, selection and tuning, so its metrics are optimistic.
-    A holdout share sets aside rows that none of those see.
+    A holdout share sets aside rows whose labels none of those see.
     """
     draw = uniform(key, "split", seed)
     held_out = draw < valid_share + holdout_share

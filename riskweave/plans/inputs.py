@@ -24,7 +24,7 @@ DICTIONARY = "category_dictionary"
 class ModelInputs:
     """Stored master tables, and the matrices that follow from what is learned on train alone.
 
-    ``holdout_share`` sets aside labelled rows that no fit, selection or search gets to see.
+    ``holdout_share`` sets aside rows whose labels no fit, selection or search gets to see.
     """
 
     warehouse: Warehouse

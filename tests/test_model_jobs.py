@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskweave.modeling.scorer import SaveFailed, Scorer
 from riskweave.modeling.settings import Settings
+from riskweave.plans.selection import SelectionOptions
 from riskweave.plans.training import BASELINE_MODEL, build_default_model
 from riskweave.queries import modeling, selection
 from riskweave.selection.protected import permitted
@@ -151,10 +152,11 @@ def test_stages_narrow_down_to_the_saved_model(spark, medium_dir, tmp_path):
     assert saved.threshold == tuned.threshold
 
 
-def test_protected_first_with_a_holdout(odd_inputs, warehouse):
+def test_protected_first_with_a_holdout_and_sampled_correlations(odd_inputs, warehouse):
     inputs = replace(odd_inputs, warehouse=warehouse, holdout_share=0.2)
     brief = Settings(max_rounds=5)
-    stages = build_default_model(inputs, brief, trials=2, search_base=brief, protected_first=True)
+    options = SelectionOptions(protected_first=True, correlation_rows=100)
+    stages = build_default_model(inputs, brief, trials=2, search_base=brief, options=options)
     assert all(stage.features == permitted(stage.features) for stage in stages.collect())
     assert warehouse.read("feature_selection").where("dropped_at = 'protected'").count() == 63
     assert warehouse.read("stage_holdout_metrics").where("holdout_rows > 0").count() == 5
