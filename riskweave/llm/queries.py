@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.llm.cross_entropy import cross_entropy_difference
 from riskweave.llm.documents import read_documents
 from riskweave.llm.exact_dedup import exact_duplicates
 from riskweave.llm.licenses import scan_licenses
 from riskweave.llm.line_dedup import drop_repeated_lines
+from riskweave.llm.near_dedup import near_duplicate_groups
 from riskweave.llm.packing import cut_pieces, place_pieces
 from riskweave.llm.quality import assess_quality
 from riskweave.llm.sentence_pieces import encode_pieces
+from riskweave.llm.suffix_dedup import remove_repeated_passages
 from riskweave.llm.token_files import read_token_files, write_token_files
 from riskweave.llm.tokenizing import vocabulary_file
 from riskweave.runtime import new_shared_folder
@@ -40,12 +43,35 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those that ``labels.parquet`` rates as good and not toxic."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    target = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return cross_entropy_difference(read_documents(spark, data_dir), target)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely shared lines each document loses, and the digest of what remains."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest id."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one has too, and the digest of what remains."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept."""
     return assess_quality(read_documents(spark, data_dir)).drop("text", "other")
