@@ -37,7 +37,7 @@ class DigestIndex:
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Rows that were added, with ``keep_id``, their ``group_size`` among them, and ``kept``."""
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = sizes.join(self.runs.read().hint("merge"), "digest")
+        groups = self.runs.matched(sizes)
         rows = digests.groupBy(*ROW_KEY, "digest").agg(F.count("*").alias("copies"))
         first_spelling = F.min("text_hash").over(Window.partitionBy("doc_id", "digest"))
         rows = rows.withColumn("is_first", F.col("text_hash") == first_spelling)

@@ -8,7 +8,7 @@ buckets, and Spark merges a batch against them without shuffling any of them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,11 @@ class SortedRuns:
             rows = rows.join(self._open(name).select(self.key).hint("merge"), self.key, "left_anti")
         return rows
 
+    def matched(self, rows: DataFrame) -> DataFrame:
+        """The rows joined to every entry with their key, by one sort-merge join per run."""
+        rows = rows.repartition(self.buckets, self.key)
+        return stack(rows.join(self._open(name).hint("merge"), self.key) for name in self.levels)
+
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as a run, unless a batch with this or a higher number is stored already."""
         if batch > self.last_batch:
@@ -65,7 +70,12 @@ class SortedRuns:
         """All runs, merged."""
         if not self.levels:
             raise FileNotFoundError(f"No batch has been added to {self.root}")
-        return self.merge(stack(map(self._open, self.levels)))
+        return self._merged(self.levels)
+
+    def _merged(self, names: Iterable[str]) -> DataFrame:
+        """Read as plain files: Spark 4.1 aggregates a union of bucketed scans run by run."""
+        folders = (str(self.root / name) for name in names)
+        return self.merge(self.spark.read.schema(self._columns).parquet(*folders))
 
     def _compact(self) -> None:
         level = 0
@@ -73,8 +83,7 @@ class SortedRuns:
             others = {name: found for name, found in self.levels.items() if found != level}
             full = [name for name in self.levels if name not in others]
             if len(full) >= self.fan_in:
-                merged = self.merge(stack(map(self._open, full)))
-                self._write(merged, level + 1, others, self.last_batch)
+                self._write(self._merged(full), level + 1, others, self.last_batch)
             level += 1
 
     def _write(self, rows: DataFrame, level: int, beside: dict[str, int], batch: int) -> None:
