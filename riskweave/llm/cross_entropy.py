@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, block_number
 from riskweave.llm.documents import texts
 from riskweave.llm.hashing import chain, hashed_words
-from riskweave.llm.ragged import owners_of
+from riskweave.llm.ragged import owners_of, run_starts
 
 # Stand-ins for word hashes: the edge of a text, and any word outside the vocabulary.
 BOUNDARY, UNKNOWN = 1, 2
@@ -32,15 +32,16 @@ SCORE_SCHEMA = """doc_id long, n_tokens long, in_target boolean, target_loss dou
 class NgramSettings:
     """What the two models have in common.
 
-    The vocabulary is the words that the corpus has at least ``min_count`` times. One taken from the
-    target alone would make a foreign text all unknown words, which both models find likely. Each
-    order is smoothed towards the one below by a Dirichlet prior worth ``prior`` tokens, and single
-    words towards their share of the corpus.
+    The vocabulary is the words that at least ``min_documents`` rows of the corpus hold. One taken
+    from the target alone would make a foreign text all unknown words, which both models find likely.
+    Each order is smoothed towards the one below by a Dirichlet prior worth ``prior`` tokens, and
+    single words towards their share of the corpus. A weak prior would let one copy of a text teach
+    the background model all its n-grams.
     """
 
     order: int = 2
-    min_count: int = 2
-    prior: float = 1000.0
+    min_documents: int = 5
+    prior: float = 5000.0
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.prior <= 0:
@@ -85,8 +86,10 @@ class _Steps:
     tally: Tally
 
     def count_words(self, block: pa.Table) -> pa.Table:
-        keys, places = self.tally.keys(hashed_words(block["text"])[0])
-        return self.tally.counts(block, keys, np.bincount(places))
+        words, offsets = hashed_words(block["text"])
+        keys, places = self.tally.keys(words)
+        held = np.sort(places * len(block) + owners_of(offsets))
+        return self.tally.counts(block, keys, np.bincount(held[run_starts(held)] // len(block)))
 
     def count_ngrams(self, block: pa.Table, notes: pa.Table) -> pa.Table:
         keys, places, offsets = self._ngrams(block, notes)
@@ -100,7 +103,8 @@ class _Steps:
         totals = self.tally.totals(_of_kind(notes, "ngrams")).reshape(-1, 2)
         rows, lengths, in_target = owners_of(offsets), np.diff(offsets), _in_target(block, notes)
         own = [lengths[rows], *(_occurrences(rows * len(keys) + found) for found in places[1:])]
-        corpus_share = totals[places[1], 1] / totals[places[0], 1]
+        tokens, same_word = totals[places[:2], 1]
+        corpus_share = (same_word - own[1] + same_word / tokens) / (tokens - own[0] + 1)
 
         def loss(counts: np.ndarray, counted: np.ndarray | bool) -> np.ndarray:
             others = [counts[found] - counted * its_own for found, its_own in zip(places, own)]
@@ -131,7 +135,7 @@ class _Steps:
         """
         words, offsets = hashed_words(block["text"])
         counts = self.tally.totals(_of_kind(notes, "words"))[self.tally.keys(words)[1]]
-        words[counts < self.settings.min_count] = UNKNOWN
+        words[counts < self.settings.min_documents] = UNKNOWN
         tokens, offsets = np.insert(words, offsets[1:], BOUNDARY), offsets + np.arange(len(offsets))
         ngrams = [np.zeros_like(tokens), tokens]
         for order in range(2, self.settings.order + 1):
