@@ -104,8 +104,14 @@ WITH split AS (
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 ), repeats AS (
     SELECT doc_id, place
-    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 3)) AS place FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 4]) > 1
+    FROM (
+        SELECT doc_id, place, lead(word, 4) OVER in_text AS last_word,
+               string_agg(word, ' ') OVER (in_text ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+        WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+    )
+    WHERE last_word IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n_words
     FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word FROM repeats)
