@@ -1,4 +1,4 @@
-"""Reducing every feature to one byte, once, for all the fits that follow."""
+"""Reducing every feature to a small bin number, once, for all the fits that follow."""
 
 from __future__ import annotations
 
@@ -7,22 +7,30 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Bin 0 holds missing values and the other 63 the known ones, so a set of bins fits 64 bits.
-BIN_COUNT = 64
-MAX_LANDMARKS = BIN_COUNT - 2
+MISSING = 0
+# An ordered feature has 63 bins for its known values.
+ORDERED_LANDMARKS = 62
+
+BIN, BINS_TYPE = np.int16, "array<smallint>"
 
 
 @dataclass(frozen=True)
 class BinnedFeature:
-    """A model input and the values that define its bins.
+    """A model input and the values that define its bins. Bin 0 holds missing values.
 
-    An ordered feature has a bin up to each landmark and one above the last. A categorical one has
-    a bin for each landmark and one for all its rarer codes.
+    An ordered feature has a bin up to each landmark and one above the last. A categorical one has a
+    bin for every code of the train part, and one for codes that it lacks. ``has_missing`` says
+    whether any train row misses the feature.
     """
 
     name: str
     categorical: bool
     landmarks: np.ndarray
+    has_missing: bool = True
+
+    def __post_init__(self) -> None:
+        if self.bin_count > np.iinfo(BIN).max:
+            raise ValueError(f"{self.name} has {len(self.landmarks)} codes, too many for a category")
 
     @property
     def bin_count(self) -> int:
@@ -32,11 +40,11 @@ class BinnedFeature:
         place = np.searchsorted(self.landmarks, values)
         if self.categorical:
             place[~np.isin(values, self.landmarks)] = len(self.landmarks)
-        return np.where(np.isnan(values), 0, place + 1)
+        return np.where(np.isnan(values), MISSING, place + 1)
 
     def describe_bin(self, number: int) -> str:
         """The values that a bin covers, in words."""
-        if number == 0:
+        if number == MISSING:
             return "missing"
         low, high = [-np.inf, *self.landmarks, np.inf][number - 1 : number + 1]
         if self.categorical:
@@ -44,9 +52,13 @@ class BinnedFeature:
         return f"above {low:.7g} up to {high:.7g}"
 
 
+def most_bins(features: Sequence[BinnedFeature]) -> int:
+    return max((feature.bin_count for feature in features), default=2)
+
+
 def to_bins(features: Sequence[BinnedFeature], values: np.ndarray) -> np.ndarray:
     """Bin a matrix with one column per feature and NaN for missing values."""
-    bins = np.empty(values.shape, dtype=np.int8)
+    bins = np.empty(values.shape, dtype=BIN)
     for place, feature in enumerate(features):
         bins[:, place] = feature.bins_of(values[:, place])
     return bins

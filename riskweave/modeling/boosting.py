@@ -2,33 +2,36 @@
 
 MLlib's ``GBTClassifier`` cannot resume a fit, stops only on its own loss and has no leaf penalties,
 so the boosting loop is here and MLlib grows the trees (see :mod:`riskweave.modeling.growth`).
-Several models advance in step and share every pass but the growing itself.
+Several models advance side by side, and share the passes that judge and save their progress.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.keys import TARGET
+from riskweave.keys import APPLICANT, TARGET
 from riskweave.modeling.curves import best_rounds, precision_curves, stopping_round
-from riskweave.modeling.growth import grow_forest, set_leaves
+from riskweave.modeling.growth import grow_trees
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import SplitCounts, TrainingSet
 from riskweave.modeling.trees import Booster, Tree, add_trees
-from riskweave.operators.arrays import Batches, map_batches, to_lists, to_matrix
+from riskweave.operators.arrays import Batches, map_batches, sum_over_batches, to_lists, to_matrix
 from riskweave.operators.sampling import TRAIN, VALID
-from riskweave.runtime import cached, checkpoint, in_parallel
+from riskweave.runtime import checkpoint, in_parallel
 
 # Gives each model's last round, or None for one that needs more, from the validation curves so far.
 StoppingRule = Callable[[Sequence[Sequence[float]], Sequence[Settings]], Sequence[int | None]]
 
-# Log-odds are saved to shared storage once a model is this many trees ahead of the saved ones.
-CHECKPOINT_EVERY_TREES = 100
+# After this many rounds the new trees are judged, and the log-odds are saved to shared storage.
+# Stopping rules look at every round, and trees beyond the stop are discarded.
+CHECKPOINT_EVERY_TREES = 7
 
 
 @dataclass(frozen=True)
@@ -53,45 +56,6 @@ class Fit:
         return self.all_rounds.first_rounds(self.best_round)
 
 
-class _RunningLogOdds:
-    """Every row's log-odds under each of several growing models.
-
-    They are always one step from a checkpoint, so a lost executor costs one partition's recent
-    trees and the plan does not grow with the number of rounds.
-    """
-
-    def __init__(self, data: TrainingSet, intercept: float, models: int) -> None:
-        start = F.array_repeat(F.lit(intercept), models).alias("log_odds")
-        self._saved = data.rows.select(TARGET, "part", "bins", start)
-        self._unsaved: list[list[Tree]] = [[] for _ in range(models)]
-
-    def rows(self, part: str, models: Iterable[int]) -> DataFrame:
-        """One part's rows, with the given models' entries of ``log_odds`` up to date."""
-        return self._updated(self._saved.where(F.col("part") == part), models)
-
-    def add(self, trees: dict[int, list[Tree]]) -> None:
-        for model, added in trees.items():
-            self._unsaved[model] += added
-        if max(map(len, self._unsaved)) >= CHECKPOINT_EVERY_TREES:
-            self._saved = checkpoint(self._updated(self._saved, range(len(self._unsaved))))
-            self._unsaved = [[] for _ in self._unsaved]
-
-    def _updated(self, rows: DataFrame, models: Iterable[int]) -> DataFrame:
-        unsaved = {model: list(self._unsaved[model]) for model in models if self._unsaved[model]}
-        if not unsaved:
-            return rows
-
-        def apply(batches: Batches) -> Batches:
-            for batch in batches:
-                bins, log_odds = to_matrix(batch["bins"]), to_matrix(batch["log_odds"]).copy()
-                for model, trees in unsaved.items():
-                    log_odds[:, model] = add_trees(log_odds[:, model], trees, bins)
-                yield batch.drop_columns("log_odds").append_column("log_odds", to_lists(log_odds))
-
-        schema = f"{TARGET} boolean, part string, bins array<tinyint>, log_odds array<double>"
-        return map_batches(rows, apply, schema)
-
-
 def stop_each_on_its_own(
     curves: Sequence[Sequence[float]], settings: Sequence[Settings]
 ) -> list[int | None]:
@@ -103,15 +67,20 @@ def fit_many(
 ) -> list[Fit]:
     """Fit one model for each of the settings. Each comes out as if it had been fitted alone."""
     intercept = _intercept(data.counts)
-    log_odds = _RunningLogOdds(data, intercept, len(settings))
+    rows = data.rows.withColumn("log_odds", F.array_repeat(F.lit(intercept), len(settings)))
     trees: list[list[Tree]] = [[] for _ in settings]
     curves: list[list[float]] = [[] for _ in settings]
 
+    def grow(model: int) -> tuple[int, list[Tree]]:
+        return model, _next_trees(rows, data, model, settings[model], len(trees[model]))
+
+    grown: dict[int, list[Tree]] = {}
     while None in (last_rounds := rule(curves, settings)):
-        running = {model: len(trees[model]) for model, end in enumerate(last_rounds) if end is None}
-        grown = _next_trees(log_odds.rows(TRAIN, running), data, settings, running)
-        judged = precision_curves(log_odds.rows(VALID, running), data.counts.rows(VALID), grown)
-        log_odds.add(grown)
+        if grown:
+            rows = checkpoint(_with_trees(rows, grown))
+        running = [model for model, end in enumerate(last_rounds) if end is None]
+        grown = dict(in_parallel(rows.sparkSession, grow, running))
+        judged = precision_curves(rows.where(F.col("part") == VALID), data.counts.rows(VALID), grown)
         for model in running:
             trees[model] += grown[model]
             curves[model] += judged[model]
@@ -122,15 +91,45 @@ def fit_many(
     ]
 
 
-def _next_trees(
-    rows: DataFrame, data: TrainingSet, settings: Sequence[Settings], rounds_done: dict[int, int]
-) -> dict[int, list[Tree]]:
-    def grow(model: int) -> tuple[int, list[Tree]]:
-        return model, grow_forest(rows, data, model, settings[model], rounds_done[model])
+def with_train_counts(booster: Booster, data: TrainingSet) -> Booster:
+    """The same model, with nodes that count all train rows instead of each tree's sample."""
+    size = max(map(len, booster.trees))
 
-    with cached(rows):
-        forests = dict(in_parallel(rows.sparkSession, grow, rounds_done))
-        return set_leaves(rows, data.counts.pos_weight, forests, settings)
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        bins = to_matrix(batch["bins"])
+        for counts, tree in zip(totals, booster.trees):
+            counts += np.bincount(tree.leaves_of(bins), minlength=size)
+
+    totals = sum_over_batches(data.part(TRAIN).select("bins"), (len(booster.trees), size), add)
+    counted = zip(booster.trees, totals.astype(np.int64))
+    trees = tuple(replace(tree, rows=tree.summed_upwards(counts)) for tree, counts in counted)
+    return replace(booster, trees=trees)
+
+
+def _next_trees(
+    rows: DataFrame, data: TrainingSet, model: int, settings: Settings, rounds_done: int
+) -> list[Tree]:
+    """One model's trees up to the next checkpoint. Each is added to the log-odds inside the JVM."""
+    train, grown = rows.where(F.col("part") == TRAIN), []
+    while len(grown) < min(CHECKPOINT_EVERY_TREES, settings.max_rounds - rounds_done):
+        log_odds = " + ".join([f"log_odds[{model}]", *(tree.sql() for tree in grown)])
+        current = train.selectExpr(APPLICANT, TARGET, "bins", f"{log_odds} AS log_odds")
+        grown += grow_trees(current, data, settings, rounds_done + len(grown))
+    return grown
+
+
+def _with_trees(rows: DataFrame, trees: Mapping[int, Sequence[Tree]]) -> DataFrame:
+    """``rows`` with further trees added to the given models' entries of ``log_odds``."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            bins, log_odds = to_matrix(batch["bins"]), to_matrix(batch["log_odds"]).copy()
+            for model, added in trees.items():
+                log_odds[:, model] = add_trees(log_odds[:, model], added, bins)
+            yield batch.drop_columns("log_odds").append_column("log_odds", to_lists(log_odds))
+
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+    return map_batches(rows, apply, schema)
 
 
 def _intercept(counts: SplitCounts) -> float:

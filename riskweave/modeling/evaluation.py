@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.keys import APPLICANT, TARGET
-from riskweave.modeling.boosting import Fit, fit_many
+from riskweave.modeling.boosting import Fit, fit_many, with_train_counts
 from riskweave.modeling.curves import best_rounds, precision_curves
 from riskweave.modeling.explain import importances
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
+from riskweave.modeling.trees import Booster
 from riskweave.operators.arrays import small_table
 from riskweave.operators.ranking import ranking_metrics
 from riskweave.operators.sampling import TRAIN, VALID
@@ -73,9 +74,14 @@ class Evaluation:
         """The validation probability with the best F1."""
         return FALLBACK_THRESHOLD if self.metrics.threshold is None else self.metrics.threshold
 
+    @cached_property
+    def explainable(self) -> Booster:
+        """The model at its best round, with the row counts that Shapley values weigh branches by."""
+        return with_train_counts(self.fit.booster, self.data)
+
     @cached_property
     def importance(self) -> dict[str, float]:
-        return importances(self.fit.booster, self.data)
+        return importances(self.explainable, self.data)
 
     def learning_curve(self) -> DataFrame:
         """Train and validation average precision after each round that was run."""

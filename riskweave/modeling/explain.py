@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql_text import number_array, text_literal
 from riskweave.keys import APPLICANT
-from riskweave.modeling.binning import BIN_COUNT, to_bins
+from riskweave.modeling.binning import most_bins, to_bins
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import Booster, Tree
 from riskweave.operators.arrays import (
@@ -37,9 +37,9 @@ TOP_FEATURES = 19
 Path = dict[int, tuple[np.ndarray, float]]
 
 
-def _paths(tree: Tree) -> Iterator[tuple[float, Path]]:
+def _paths(tree: Tree, bin_count: int) -> Iterator[tuple[float, Path]]:
     """The value of each leaf, with the conditions for reaching it."""
-    goes_left = tree.goes_left()
+    goes_left = tree.goes_left(bin_count)
     pending: list[tuple[int, Path]] = [(0, {})]
     while pending:
         node, path = pending.pop()
@@ -79,9 +79,9 @@ def _credit(shares: np.ndarray) -> np.ndarray:
 def contributions(booster: Booster, bins: np.ndarray) -> np.ndarray:
     """The Shapley value of every feature, for each row of a binned matrix."""
     columns = np.ascontiguousarray(bins.T, dtype=np.intp)
-    result = np.zeros(columns.shape)
+    result, bin_count = np.zeros(columns.shape), most_bins(booster.features)
     for tree in booster.trees:
-        for value, path in _paths(tree):
+        for value, path in _paths(tree, bin_count):
             if not path:
                 continue
             pattern = sum(
@@ -96,10 +96,11 @@ def contributions(booster: Booster, bins: np.ndarray) -> np.ndarray:
 
 def base_value(booster: Booster) -> float:
     """The log-odds with every feature absent: their mean over the training rows."""
+    bin_count = most_bins(booster.features)
     expected = (
         value * math.prod(share for _, share in path.values())
         for tree in booster.trees
-        for value, path in _paths(tree)
+        for value, path in _paths(tree, bin_count)
     )
     return booster.intercept + math.fsum(expected)
 
@@ -144,16 +145,16 @@ def effect_summary(booster: Booster, data: TrainingSet) -> DataFrame:
 
     One row per feature and occupied bin, with its applicants and their mean contribution.
     """
-    width = len(booster.features)
+    width, bin_count = len(booster.features), most_bins(booster.features)
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         bins = to_matrix(batch["bins"])
-        cell = (np.arange(width) * BIN_COUNT + bins).ravel()
+        cell = (np.arange(width) * bin_count + bins).ravel()
         for total, weights in zip(totals, (None, contributions(booster, bins).ravel())):
             total += np.bincount(cell, weights, total.size).reshape(total.shape)
 
     valid = data.part(VALID).select("bins")
-    counts, sums = sum_over_batches(valid, (2, width, BIN_COUNT), add)
+    counts, sums = sum_over_batches(valid, (2, width, bin_count), add)
     rows = (
         (feature.name, number, feature.describe_bin(number), int(count), total / count)
         for feature, feature_counts, feature_sums in zip(booster.features, counts, sums)

@@ -1,169 +1,166 @@
-"""Growing the next trees of a boosted model with MLlib.
+"""Growing the next tree of a boosted model with MLlib.
 
 Under log loss, a Newton step is a weighted regression: the target is gradient over curvature and
-the weight is the curvature. MLlib's random forest solves that for many trees in one set of passes,
-each on its own sample of rows and features, and so chooses the splits of the next rounds. Two light
-passes then set their leaves, in order, each against the log-odds left by the trees before it.
-
-The functions here take training rows with ``target``, ``bins`` and ``log_odds``, an array that has
-one entry for each model being fitted.
+the weight is the curvature. MLlib finds the splits of that regression. The sums that it keeps in
+each node are the gradient and the curvature, so penalised leaf values need no further pass.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskweave.keys import TARGET
-from riskweave.modeling.binning import BIN_COUNT
+from riskweave.modeling.binning import BINS_TYPE, MISSING, BinnedFeature, most_bins
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
-from riskweave.modeling.trees import Tree, sigmoid
-from riskweave.operators.arrays import sum_over_batches, to_matrix
+from riskweave.modeling.trees import Tree
 from riskweave.operators.sampling import TRAIN
 
 # Log-odds are held within this range when forming Newton targets, which grow exponentially.
 MAX_LOG_ODDS = 10.0
 
-_NODE = re.compile(
-    r"If \(feature (?P<feature>\d+) (?:<= (?P<up_to>\S+)|in \{(?P<among>.*)\})\)"
-    r"|Predict: (?P<prediction>\S+)"
-)
-
-
-def grow_forest(
-    rows: DataFrame, data: TrainingSet, model: int, settings: Settings, rounds_done: int
-) -> list[Tree]:
-    """The splits of one model's next trees, with provisional leaf values."""
-    size = min(settings.forest_size, settings.max_rounds - rounds_done)
-    if not data.features or not 0 < data.counts.defaults(TRAIN) < data.counts.rows(TRAIN):
-        return [_read_tree(_NODE.finditer("Predict: 0"), 0.0)] * size
-
-    log_odds = f"greatest(least(log_odds[{model}], {MAX_LOG_ODDS}D), -{MAX_LOG_ODDS}D)"
-    class_weight = f"IF({TARGET}, {data.counts.pos_weight!r}D, 1D)"
-    newton_step = rows.select(
-        array_to_vector("bins").alias("features", metadata=_feature_metadata(data)),
-        F.expr(f"IF({TARGET}, 1 + exp(-{log_odds}), -1 - exp({log_odds})) AS label"),
-        F.expr(f"{class_weight} / (2 + 2 * cosh({log_odds})) AS weight"),
+
+@dataclass(frozen=True)
+class _Input:
+    """One way of showing a feature to MLlib, which knows no missing values.
+
+    An ordered feature with gaps is shown twice, with them below and above all its values. Each
+    split thus learns which side takes them.
+    """
+
+    place: int
+    feature: BinnedFeature
+    missing_last: bool = False
+
+    @property
+    def sql(self) -> str:
+        own, count = f"bins[{self.place}]", self.feature.bin_count
+        return f"({own} + {count - 1}) % {count}" if self.missing_last else own
+
+    def left_bins(self, split: JavaObject) -> np.ndarray:
+        if self.feature.categorical:
+            return np.array(split.leftCategories(), dtype=int)
+        shown = np.arange(int(split.threshold()) + 1)
+        return (shown + self.missing_last) % self.feature.bin_count
+
+
+def grow_trees(rows: DataFrame, data: TrainingSet, settings: Settings, rounds_done: int) -> list[Tree]:
+    """The next tree or trees, from train rows with the applicant, label, bins and ``log_odds``."""
+    count = min(settings.trees_per_gradient, settings.max_rounds - rounds_done)
+    random = np.random.default_rng([settings.seed, rounds_done])
+    # Trees that share a gradient must differ in their features, so they leave the draw to MLlib.
+    shares = (settings.feature_fraction, 1.0) if count == 1 else (1.0, settings.feature_fraction)
+    inputs = _draw_inputs(data, shares[0], random)
+    if not inputs or not 0 < data.counts.defaults(TRAIN) < data.counts.rows(TRAIN):
+        return [Tree.of([(0, [], 0, 0, 0.0, 0)])] * count
+
+    log_odds = f"greatest(least(log_odds, {MAX_LOG_ODDS}D), -{MAX_LOG_ODDS}D) AS log_odds"
+    steps = (
+        rows.where(settings.is_sampled(rounds_done))
+        .selectExpr(TARGET, "bins", log_odds)
+        .selectExpr(
+            "bins",
+            f"IF({TARGET}, 1 + exp(-log_odds), -1 - exp(log_odds)) AS label",
+            f"IF({TARGET}, {data.counts.pos_weight!r}D, 1D) / (2 + 2 * cosh(log_odds)) AS weight",
+        )
     )
+    # MLlib wants at least as many rows as bins. A sample that may fall short gets weightless rows.
+    bin_count = most_bins([shown.feature for shown in inputs])
+    padding = bin_count * (settings.row_fraction * data.counts.rows(TRAIN) < 2 * bin_count + 64)
+    if padding:
+        all_missing = f"CAST(array_repeat({MISSING}, {len(data.features)}) AS {BINS_TYPE})"
+        filler = rows.sparkSession.range(0, padding, 1, 1).selectExpr(all_missing, "0D", "0D")
+        steps = steps.union(filler)
+
+    vector = array_to_vector("inputs").alias("features", metadata=_input_metadata(inputs))
+    shown = f"array({', '.join(shown.sql for shown in inputs)}) AS inputs"
     forest = RandomForestRegressor(
         weightCol="weight",
-        numTrees=size,
+        numTrees=count,
         bootstrap=False,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
+        featureSubsetStrategy=str(float(shares[1])),
         maxDepth=settings.max_depth,
-        maxBins=BIN_COUNT,
+        maxBins=bin_count,
         minInstancesPerNode=settings.leaf_minimum(data.counts.total),
-        seed=int(np.random.SeedSequence([settings.seed, rounds_done]).generate_state(1)[0] >> 1),
-    ).fit(newton_step)
-    nodes = _NODE.finditer(forest.toDebugString)
-    return [_read_tree(nodes, settings.learning_rate) for _ in range(size)]
+        minWeightFractionPerNode=1e-12,
+        seed=int(random.integers(2**31)),
+    ).fit(steps.selectExpr(shown, "label", "weight").select(vector, "label", "weight"))
+    leaf_minimum = settings.leaf_minimum(data.counts.total)
+    roots = (tree.rootNode() for tree in forest._java_obj.trees())
+    return [_prune(root, inputs, settings, leaf_minimum, padding) for root in roots]
+
+
+def _draw_inputs(data: TrainingSet, share: float, random: np.random.Generator) -> list[_Input]:
+    """A share of the features that vary, each in every form in which it is shown."""
+    varying = [
+        place
+        for place, feature in enumerate(data.features)
+        if len(feature.landmarks) + feature.has_missing > 1
+    ]
+    inputs = []
+    for place in sorted(random.permutation(varying)[: math.ceil(share * len(varying))].tolist()):
+        feature = data.features[place]
+        inputs.append(_Input(place, feature))
+        if feature.has_missing and not feature.categorical and len(feature.landmarks) > 1:
+            inputs.append(_Input(place, feature, missing_last=True))
+    return inputs
 
 
-def _feature_metadata(data: TrainingSet) -> dict:
-    """Tell MLlib which features are unordered. It accepts no more categories than rows."""
+def _input_metadata(inputs: list[_Input]) -> dict:
+    """Tell MLlib which inputs are unordered."""
     nominal = [
-        {"idx": place, "num_vals": feature.bin_count}
-        for place, feature in enumerate(data.features)
-        if feature.categorical and feature.bin_count <= data.counts.rows(TRAIN)
+        {"idx": index, "num_vals": shown.feature.bin_count}
+        for index, shown in enumerate(inputs)
+        if shown.feature.categorical
     ]
-    attributes = {"nominal": nominal} if nominal else {}
-    return {"ml_attr": {"num_attrs": len(data.features), "attrs": attributes}}
+    return {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": nominal} if nominal else {}}}
 
 
-def _read_tree(described_nodes: Iterator[re.Match], learning_rate: float) -> Tree:
-    """Read the next tree of a forest's description, which lists nodes depth first."""
-    nodes: list[tuple] = []
+class _Node:
+    """A node of MLlib's tree, with its penalised Newton step and the fall in loss that it brings."""
 
-    def read_node() -> int:
-        described, node = next(described_nodes), len(nodes)
-        nodes.append((0, 0, node, node, float(described["prediction"] or 0) * learning_rate))
-        if described["feature"]:
-            if described["up_to"]:
-                left_bins = range(int(float(described["up_to"])) + 1)
-            else:
-                left_bins = [int(float(code)) for code in described["among"].split(",")]
-            mask = np.uint64(sum(1 << code for code in left_bins)).astype(np.int64)
-            nodes[node] = (int(described["feature"]), mask, read_node(), read_node(), 0.0)
-        return node
-
-    read_node()
-    return Tree(*map(np.array, zip(*nodes)), rows=np.zeros(len(nodes)))
-
-
-def set_leaves(
-    rows: DataFrame,
-    pos_weight: float,
-    forests: Mapping[int, Sequence[Tree]],
-    settings: Sequence[Settings],
-) -> dict[int, list[Tree]]:
-    """Prune the forests of several models and fit their leaves to all the training rows.
-
-    A tree's leaves depend on the final values of the trees before it. The first pass has only the
-    provisional ones to go by, and the second corrects nearly all of the difference.
-    """
-    pruned = _refit_leaves(rows, pos_weight, forests, settings)
-    return _refit_leaves(rows, pos_weight, pruned, settings)
-
-
-def _refit_leaves(
-    rows: DataFrame,
-    pos_weight: float,
-    forests: Mapping[int, Sequence[Tree]],
-    settings: Sequence[Settings],
-) -> dict[int, list[Tree]]:
-    forest_size = max(map(len, forests.values()))
-    tree_size = max(len(tree) for forest in forests.values() for tree in forest)
-
-    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        bins, all_log_odds = to_matrix(batch["bins"]), to_matrix(batch["log_odds"])
-        target = batch[TARGET].to_numpy(zero_copy_only=False)
-        weight = np.where(target, pos_weight, 1.0)
-        for forest_totals, (model, forest) in zip(totals, forests.items()):
-            log_odds = all_log_odds[:, model]
-            for (counts, pulls, curvatures), tree in zip(forest_totals, forest):
-                leaf, risk = tree.leaves_of(bins), sigmoid(log_odds)
-                counts += np.bincount(leaf, minlength=tree_size)
-                pulls += np.bincount(leaf, weight * (target - risk), tree_size)
-                curvatures += np.bincount(leaf, weight * risk * (1 - risk), tree_size)
-                log_odds = log_odds + tree.value[leaf]
-
-    totals = sum_over_batches(rows, (len(forests), forest_size, 3, tree_size), add)
-    return {
-        model: [
-            _finish_tree(tree, tree_totals[:, : len(tree)], settings[model])
-            for tree_totals, tree in zip(forest_totals, forest)
-        ]
-        for forest_totals, (model, forest) in zip(totals, forests.items())
-    }
-
-
-def _finish_tree(tree: Tree, totals: np.ndarray, settings: Settings) -> Tree:
-    """Give each node its penalised Newton value, and keep the best splits that the size allows."""
-    for node in reversed(range(len(tree))):
-        if not tree.is_leaf(node):
-            totals[:, node] = totals[:, tree.left[node]] + totals[:, tree.right[node]]
-    counts, pull, curvature = totals
-    pull = np.sign(pull) * np.maximum(np.abs(pull) - settings.l1_penalty, 0.0)
-    step = pull / np.maximum(curvature + settings.l2_penalty, np.finfo(float).eps)
-    benefit = pull * step
-    gain = benefit[tree.left] + benefit[tree.right] - benefit
-
-    splits, frontier = [], [(-gain[0], 0)]
-    while frontier and len(splits) + 1 < settings.num_leaves:
-        loss, node = heapq.heappop(frontier)
-        if loss < 0 and not tree.is_leaf(node):
-            splits.append(node)
-            for child in (tree.left[node], tree.right[node]):
-                heapq.heappush(frontier, (-gain[child], child))
-    return replace(tree, value=settings.learning_rate * step, rows=counts).keeping_splits(splits)
+    def __init__(self, grown: JavaObject, settings: Settings, padding: int) -> None:
+        sums = grown.impurityStats()
+        curvature = sums.count()
+        pull = grown.prediction() * curvature
+        pull = math.copysign(max(abs(pull) - settings.l1_penalty, 0.0), pull)
+        self.grown, self.padding, self.rows = grown, padding, sums.rawCount() - padding
+        self.step = pull / max(curvature + settings.l2_penalty, np.finfo(float).eps)
+        self.benefit = pull * self.step
+
+
+def _prune(
+    root: JavaObject, inputs: list[_Input], settings: Settings, leaf_minimum: int, padding: int
+) -> Tree:
+    """Take over MLlib's splits from the root down, the most gainful first, up to the leaf limit."""
+    nodes: list[tuple] = []
+    frontier: list[tuple] = []
+
+    def add(node: _Node) -> int:
+        number = len(nodes)
+        nodes.append((0, [], number, number, settings.learning_rate * node.step, node.rows))
+        if node.grown.numDescendants():
+            split = node.grown.split()
+            shown = inputs[split.featureIndex()]
+            left_bins = shown.left_bins(split)
+            padding_left = node.padding * (MISSING in left_bins)
+            left = _Node(node.grown.leftChild(), settings, padding_left)
+            right = _Node(node.grown.rightChild(), settings, node.padding - padding_left)
+            gain = left.benefit + right.benefit - node.benefit
+            if gain > 0 and min(left.rows, right.rows) >= leaf_minimum:
+                heapq.heappush(frontier, (-gain, number, shown.place, left_bins, left, right))
+        return number
+
+    add(_Node(root, settings, padding))
+    while frontier and len(nodes) < 2 * settings.num_leaves - 1:
+        _, number, place, left_bins, left, right = heapq.heappop(frontier)
+        nodes[number] = (place, left_bins, add(left), add(right), *nodes[number][4:])
+    return Tree.of(nodes)

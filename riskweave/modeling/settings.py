@@ -5,23 +5,27 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from riskweave.functions.draws import DEFAULT_SEED
+from pyspark.sql import Column
 
-# The leaf minimum shrinks in proportion on tables with fewer rows than this.
-FULL_LEAF_MINIMUM_FROM = 25_000
+from riskweave.functions.draws import DEFAULT_SEED, uniform
+from riskweave.keys import APPLICANT
 
-# Trees whose splits are chosen together may move the model by at most this total learning rate.
-MAX_FOREST_STEP = 0.25
+DEEPEST_MLLIB_TREE = 30
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Defaults are those of the standard default model.
+    """Defaults are those of the standard default model. All are saved with it.
 
-    Each tree is grown on a fresh ``row_fraction`` of the rows, and each split is chosen among a
-    ``feature_fraction`` of the features. A fit stops at ``max_rounds``, or after ``patience``
-    rounds without a better validation average precision. ``max_forest_size=1`` grows every tree on
-    fully up-to-date gradients, at many times the number of Spark jobs.
+    Each tree is grown on a ``feature_fraction`` of the features and a ``row_fraction`` of the train
+    rows, which is drawn anew after ``resample_every`` rounds. It may grow ``spare_depth`` levels
+    deeper than a balanced tree, and is then pruned to its best ``num_leaves`` leaves. On a table of
+    fewer than ``full_leaf_minimum_from`` rows, ``min_leaf_rows`` shrinks in proportion. A fit stops
+    at ``max_rounds``, or after ``patience`` rounds without a better validation average precision.
+
+    Every tree is grown on the gradients left by all trees before it. For a quick first look, raise
+    ``trees_per_gradient``: that many trees then share one gradient, one sample of rows and one set of
+    Spark jobs, at some cost in quality.
     """
 
     learning_rate: float = 0.01
@@ -29,21 +33,26 @@ class Settings:
     min_leaf_rows: int = 250
     feature_fraction: float = 0.5
     row_fraction: float = 0.5
+    resample_every: int = 5
     l1_penalty: float = 0.1
     l2_penalty: float = 1.0
     max_rounds: int = 500
     patience: int = 15
-    max_forest_size: int = 25
+    spare_depth: int = 3
+    full_leaf_minimum_from: int = 25_000
+    trees_per_gradient: int = 1
     seed: int = DEFAULT_SEED
 
     @property
     def max_depth(self) -> int:
-        return math.ceil(math.log2(self.num_leaves))
-
-    @property
-    def forest_size(self) -> int:
-        return max(1, min(self.max_forest_size, int(MAX_FOREST_STEP / self.learning_rate)))
+        balanced = math.ceil(math.log2(self.num_leaves))
+        return min(balanced + self.spare_depth, self.num_leaves - 1, DEEPEST_MLLIB_TREE)
 
     def leaf_minimum(self, table_rows: int) -> int:
-        share = min(1.0, table_rows / FULL_LEAF_MINIMUM_FROM)
+        share = min(1.0, table_rows / max(self.full_leaf_minimum_from, 1))
         return max(1, math.ceil(self.min_leaf_rows * share))
+
+    def is_sampled(self, rounds_done: int) -> Column:
+        """Whether an applicant of the train part is among those that the next tree is grown on."""
+        draw = uniform(APPLICANT, f"rows/{rounds_done // self.resample_every}", self.seed)
+        return draw < self.row_fraction

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.sql_text import number_array
 from riskweave.keys import APPLICANT, TARGET
-from riskweave.modeling.binning import MAX_LANDMARKS, BinnedFeature, to_bins
+from riskweave.modeling.binning import BINS_TYPE, ORDERED_LANDMARKS, BinnedFeature, to_bins
 from riskweave.operators.arrays import Batches, map_batches, to_lists, to_matrix
 from riskweave.operators.landmarks import find_landmarks
 from riskweave.operators.sampling import TRAIN, split_part
@@ -83,11 +83,9 @@ class TrainingSet:
         counts = SplitCounts.of(values)
         unordered = {place for place, kind in enumerate(kinds.values()) if kind == CATEGORICAL}
         train = values.where(F.col("part") == TRAIN)
-        landmarks = find_landmarks(
-            train, APPLICANT, counts.rows(TRAIN), len(kinds), MAX_LANDMARKS, unordered
-        )
+        landmarks, known = find_landmarks(train, len(kinds), ORDERED_LANDMARKS, unordered)
         features = tuple(
-            BinnedFeature(name, place in unordered, landmarks[place])
+            BinnedFeature(name, place in unordered, landmarks[place], known[place] < counts.rows(TRAIN))
             for place, name in enumerate(kinds)
         )
 
@@ -96,7 +94,7 @@ class TrainingSet:
                 bins = to_lists(to_bins(features, to_matrix(batch["values"])))
                 yield batch.drop_columns("values").append_column("bins", bins)
 
-        schema = f"{APPLICANT} long, {TARGET} boolean, part string, bins array<tinyint>"
+        schema = f"{APPLICANT} long, {TARGET} boolean, part string, bins {BINS_TYPE}"
         rows = map_batches(values, binned, schema).repartition(_partitions(counts.total), APPLICANT)
         return cls(checkpoint(rows.sortWithinPartitions(APPLICANT)), features, counts)
 
@@ -113,7 +111,7 @@ class TrainingSet:
         if len(places) == len(self.features):
             return self
         kept = ", ".join(f"bins[{place}]" for place in places)
-        rows = self.rows.withColumn("bins", F.expr(f"CAST(array({kept}) AS ARRAY<TINYINT>)"))
+        rows = self.rows.withColumn("bins", F.expr(f"CAST(array({kept}) AS {BINS_TYPE})"))
         features = tuple(self.features[place] for place in places)
         return replace(self, rows=checkpoint(rows), features=features)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskweave.functions.sql_text import number_array
-from riskweave.modeling.binning import BIN_COUNT, BinnedFeature, to_bins
+from riskweave.modeling.binning import BIN, BinnedFeature, to_bins
 from riskweave.operators.arrays import to_matrix
 
 
@@ -24,26 +24,56 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 class Tree:
     """Arrays with one entry per node. The root comes first and parents come before children.
 
-    A row goes to the ``left`` child if the bit for its bin of ``feature`` is set in ``left_bins``.
-    A leaf is its own child. It adds ``value`` to the log-odds, and ``rows`` training rows reach it.
+    A row goes to the ``left`` child if its bin of ``feature`` is among ``left_bins``. A leaf is its
+    own child and adds ``value`` to the log-odds. ``rows`` of those the tree was grown on reach it.
     """
 
     feature: np.ndarray
-    left_bins: np.ndarray
+    left_bins: tuple[np.ndarray, ...]
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
     rows: np.ndarray
 
+    @classmethod
+    def of(cls, nodes: Iterable[Sequence]) -> Tree:
+        """A tree from one record per node, with the fields in their order here."""
+        feature, left_bins, *others = zip(*nodes)
+        left_bins = tuple(np.array(bins, dtype=BIN) for bins in left_bins)
+        return cls(np.array(feature), left_bins, *map(np.array, others))
+
     def __len__(self) -> int:
         return len(self.feature)
 
     def is_leaf(self, node: int) -> bool:
         return self.left[node] == node
 
-    def goes_left(self) -> np.ndarray:
-        """Whether a row turns left, by node and bin."""
-        return (self.left_bins[:, np.newaxis] >> np.arange(BIN_COUNT)) & 1 == 1
+    def goes_left(self, bin_count: int) -> np.ndarray:
+        """Whether a row turns left, by node and each of the first ``bin_count`` bins."""
+        nodes = np.repeat(np.arange(len(self)), list(map(len, self.left_bins)))
+        bins = np.concatenate(self.left_bins)
+        turns = np.zeros((len(self), bin_count), dtype=bool)
+        turns[nodes[bins < bin_count], bins[bins < bin_count]] = True
+        return turns
+
+    def summed_upwards(self, per_leaf: np.ndarray) -> np.ndarray:
+        """Each node's total, from an array whose last axis holds the amounts of the leaves."""
+        totals = per_leaf[..., : len(self)].copy()
+        for node in reversed(range(len(self))):
+            if not self.is_leaf(node):
+                totals[..., node] = totals[..., self.left[node]] + totals[..., self.right[node]]
+        return totals
+
+    def sql(self, node: int = 0) -> str:
+        """What the tree adds to a row with an array of ``bins``, as an expression."""
+        if self.is_leaf(node):
+            return f"{float(self.value[node])!r}D"
+        own, bins = f"bins[{self.feature[node]}]", sorted(self.left_bins[node].tolist())
+        if bins[-1] - bins[0] >= len(bins):
+            test = f"{own} IN ({', '.join(map(str, bins))})"
+        else:
+            test = f"{own} <= {bins[-1]}S" + (f" AND {own} >= {bins[0]}S" if bins[0] else "")
+        return f"IF({test}, {self.sql(self.left[node])}, {self.sql(self.right[node])})"
 
     @cached_property
     def depth(self) -> int:
@@ -56,24 +86,13 @@ class Tree:
         """The leaf that each row of a binned matrix reaches."""
         row_count, width = bins.shape
         cells, row_start = bins.ravel(), np.arange(row_count) * width
-        child = np.where(self.goes_left(), self.left[:, None], self.right[:, None]).ravel()
+        bin_count = int(bins.max(initial=0)) + 1
+        child = np.where(self.goes_left(bin_count), self.left[:, None], self.right[:, None]).ravel()
         node = np.zeros(row_count, dtype=np.intp)
         for _ in range(self.depth):
-            node = child[node * BIN_COUNT + cells[row_start + self.feature[node]]]
+            node = child[node * bin_count + cells[row_start + self.feature[node]]]
         return node
 
-    def keeping_splits(self, splits: Iterable[int]) -> Tree:
-        """The tree with only the given nodes split, which must include their own ancestors."""
-        is_split = np.isin(np.arange(len(self)), list(splits))
-        kept = np.unique([0, *self.left[is_split], *self.right[is_split]])
-        left, right = (
-            np.searchsorted(kept, np.where(is_split[kept], child[kept], kept))
-            for child in (self.left, self.right)
-        )
-        return Tree(
-            self.feature[kept], self.left_bins[kept], left, right, self.value[kept], self.rows[kept]
-        )
-
 
 def add_trees(log_odds: np.ndarray, trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     """Log-odds after further trees. They are always added in order, so results repeat exactly."""

@@ -1,60 +1,86 @@
-"""Picking a few values per column that cut it into ranges of similar size."""
+"""Picking a few values per column that cut it into ranges of similar size, from all its rows.
+
+Values are counted on a fixed grid over the bits of a double, 128 cells to each power of two. Counts
+add up in any order, so the result is the same under any partitioning, and a column is seen however
+few of its rows are known. A cell that proves too coarse is counted again on a finer grid.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskweave.operators.arrays import Batches, map_batches, to_matrix
 
-from riskweave.functions.draws import uniform
-from riskweave.operators.arrays import Batches, map_batches, to_lists, to_matrix
+# The bits of a double that each pass ignores. The last tells all values apart.
+GRID_SHIFTS = (45, 36, 27, 18, 9, 0)
 
-SAMPLE_ROWS = 50_000
+CELL = np.dtype([("lowest", "f8"), ("highest", "f8"), ("rows", "i8")])
 
 
 def find_landmarks(
-    rows: DataFrame,
-    key: str,
-    row_count: int,
-    width: int,
-    limit: int,
-    unordered: Collection[int] = (),
-) -> list[np.ndarray]:
-    """At most ``limit`` ascending values for each of the ``width`` places of the array ``values``.
-
-    A place with no more distinct values keeps them all. Otherwise an ordered place gets quantiles,
-    among them every very common value, and an ``unordered`` one gets its most common values.
-    They come from a keyed sample of bounded size, so they are the same under any partitioning.
-    """
+    rows: DataFrame, width: int, limit: int, unordered: Collection[int] = ()
+) -> tuple[list[np.ndarray], list[int]]:
+    """Ascending values for each of the ``width`` places of the array ``values``, and its known rows.
 
-    def by_place(batches: Batches) -> Batches:
-        for batch in batches:
-            columns = to_lists(to_matrix(batch["values"]).T)
-            yield pa.record_batch({"place": np.arange(width), "values": columns})
+    An ``unordered`` place keeps all its distinct values, and so does one with at most ``limit``. Any
+    other gets at most ``limit`` quantiles, among them every very common value.
+    """
+    cells = [np.empty(0, CELL) for _ in range(width)]
+    coarse = dict.fromkeys(range(width), np.array([(-np.inf, np.inf, 0)], CELL))
+    for shift in GRID_SHIFTS:
+        counted, coarse = _count_cells(rows, coarse, shift) if coarse else {}, {}
+        for place, finer in counted.items():
+            found = np.sort(np.concatenate([cells[place], finer]), order="lowest")
+            is_coarse = found["lowest"] < found["highest"]
+            if place not in unordered and len(found) > limit:
+                is_coarse &= 2 * limit * found["rows"] > found["rows"].sum()
+            cells[place] = found[~is_coarse]
+            if is_coarse.any():
+                coarse[place] = found[is_coarse]
+    landmarks = [
+        found["highest"].copy() if place in unordered or len(found) <= limit else _quantiles(found, limit)
+        for place, found in enumerate(cells)
+    ]
+    return landmarks, [int(found["rows"].sum()) for found in cells]
 
-    def choose(group: pa.Table) -> pa.Table:
-        place = group["place"][0].as_py()
-        values = group["values"].combine_chunks().flatten().to_numpy()
-        distinct, counts = np.unique(values[~np.isnan(values)], return_counts=True)
-        if len(distinct) > limit:
-            pick = _most_common if place in unordered else _quantiles
-            distinct = distinct[np.unique(pick(counts, limit))]
-        return pa.table({"place": [place], "values": to_lists(distinct[np.newaxis])})
 
-    schema = "place long, values array<double>"
-    sample = rows.where(uniform(key, "landmarks") * row_count < SAMPLE_ROWS).select("values")
-    chosen = map_batches(sample, by_place, schema).groupBy("place").applyInArrow(choose, schema)
-    found = dict(chosen.collect())
-    return [np.array(found.get(place, []), dtype=np.float64) for place in range(width)]
+def _count_cells(rows: DataFrame, within: Mapping[int, np.ndarray], shift: int) -> dict[int, np.ndarray]:
+    """The occupied grid cells inside the given ranges of each place."""
 
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            matrix = to_matrix(batch["values"])
+            for place, ranges in within.items():
+                values = np.sort(matrix[:, place]) + 0.0
+                opened = np.searchsorted(ranges["lowest"], values, "right")
+                values = values[opened > np.searchsorted(ranges["highest"], values, "left")]
+                cells, firsts, sizes = np.unique(
+                    values.view(np.int64) >> shift, return_index=True, return_counts=True
+                )
+                columns = [np.full(len(cells), place), cells, values[firsts], values[firsts + sizes - 1]]
+                if len(cells):
+                    yield pa.record_batch([*columns, sizes], names=["place", "cell", *CELL.names])
 
-def _most_common(counts: np.ndarray, limit: int) -> np.ndarray:
-    return np.argsort(-counts, kind="stable")[:limit]
+    schema = "place long, cell long, lowest double, highest double, rows long"
+    merged = (
+        map_batches(rows.select("values"), count, schema)
+        .groupBy("place", "cell")
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.sum("rows").alias("rows"))
+        .toArrow()
+    )
+    places, cells = merged["place"].to_numpy(), np.empty(len(merged), CELL)
+    for name in CELL.names:
+        cells[name] = merged[name].to_numpy()
+    return {place: cells[places == place] for place in within}
 
 
-def _quantiles(counts: np.ndarray, limit: int) -> np.ndarray:
+def _quantiles(cells: np.ndarray, limit: int) -> np.ndarray:
     """Capping the counts stops one dominant value from using up most of the quantiles."""
-    reached = np.cumsum(np.minimum(counts, counts.sum() // limit + 1))
-    return np.searchsorted(reached, np.arange(1, limit + 1) * reached[-1] / (limit + 1))
+    reached = np.cumsum(np.minimum(cells["rows"], cells["rows"].sum() // limit + 1))
+    chosen = np.searchsorted(reached, np.arange(1, limit + 1) * reached[-1] / (limit + 1))
+    return cells["highest"][np.unique(chosen)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.aggregates import pooled_ratio, row_count, sum_or_zero
 from riskweave.functions.scalar import ratio
 from riskweave.operators.rollup import Features, extend, summarize
-from riskweave.operators.running import range_bounds, running_totals
+from riskweave.operators.running import fits_one_range, range_bounds, running_totals
 from riskweave.runtime import checkpoint
 
 # Keeps F1 defined where precision and recall are both 0.
@@ -43,8 +43,12 @@ def _level_counts() -> Features:
 
 def _cutoffs(scored: DataFrame, by: Sequence[str], largest_group: int | None) -> DataFrame:
     scored = scored.where(F.isnotnull("score")).withColumnRenamed("score", "threshold")
-    bounds = range_bounds(scored, "threshold", largest_group)
-    return _accumulate(summarize(scored, [*by, "threshold"], _level_counts()), by, bounds)
+    levels = summarize(scored, [*by, "threshold"], _level_counts())
+    if fits_one_range(largest_group):
+        return _accumulate(levels, by, ())
+    # Ranges need several looks at the counts. Scores may be costly, so they are computed once.
+    levels = checkpoint(levels)
+    return _accumulate(levels, by, range_bounds(levels, "threshold"))
 
 
 def _pair_share(pairs: Column) -> Column:

@@ -17,10 +17,13 @@ MAX_RANGES = 8192
 SAMPLES_PER_RANGE = 200
 
 
-def range_bounds(rows: DataFrame, column: str, largest_group: int | None = None) -> list[float]:
+def fits_one_range(largest_group: int | None) -> bool:
+    """Whether groups are known to be so small that they need no bounds."""
+    return largest_group is not None and largest_group <= ROWS_PER_RANGE
+
+
+def range_bounds(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges of similar size; none if one range will do."""
-    if largest_group is not None and largest_group <= ROWS_PER_RANGE:
-        return []
     row_count = rows.count()
     ranges = min(math.ceil(row_count / ROWS_PER_RANGE), MAX_RANGES)
     if ranges <= 1:

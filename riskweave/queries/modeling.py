@@ -42,7 +42,7 @@ def learning_curve(spark: SparkSession, data_dir: str, output: str | None = None
 def explain_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each feature adds to the standard model's log-odds, for every validation applicant."""
     inputs = model_inputs(spark, data_dir, output)
-    return explain(fit_model(inputs.training_set()).fit.booster, _validation_rows(inputs.train))
+    return explain(fit_model(inputs.training_set()).explainable, _validation_rows(inputs.train))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def feature_importance(spark: SparkSession, data_dir: str, output: str | None =
 def feature_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which values of each feature push the standard model towards default, and how far."""
     data = model_inputs(spark, data_dir, output).training_set()
-    return effect_summary(fit_model(data).fit.booster, data)
+    return effect_summary(fit_model(data).explainable, data)
 
 
 def tree_size_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
