@@ -5,15 +5,18 @@ import csv
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riskweave.plans.master import csv_to_masters
-from riskweave.sources import csv as csv_source
 from riskweave.sources.csv import describe_loaded, load_csv_folder, read_csv
 from riskweave.sources.location import Location
 from riskweave.sources.tables import TABLE_NAMES
 from tests.brute_force import relations
 from tests.helpers import assert_same_rows, configured
 
+# The last is longer than a task's byte range, and its lines look like records.
+LINE_BREAKS = ["two\nlines", "ends\n", "\n\n", "a\r\nb", "a\rb", '"\n"', "note,number\n" * 100]
+
 
 def write_csv(path, rows, line_end="\n"):
     with path.open("w", newline="", encoding="utf-8") as file:
@@ -40,18 +43,36 @@ def test_all_values_of_a_column_decide_its_type(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("breaks", [[], ["two\nlines", "ends\n", "\n\n", "a\r\nb", "a\rb"]])
-def test_text_survives_whether_or_not_the_file_can_be_split(
-    spark, tmp_path, monkeypatch, line_end, breaks
-):
-    monkeypatch.setattr(csv_source, "SPLIT_FROM_BYTES", 0)
+@pytest.mark.parametrize("breaks", [[], LINE_BREAKS])
+def test_text_survives_in_a_file_that_several_tasks_read(spark, tmp_path, line_end, breaks):
     notes = ['"quoted"', "a,b", "back\\", '\\"', '""', " padded ", " ", "#1", "家具 🛠", *breaks]
     rows = [(note, number) for number, note in enumerate(notes * 40)]
     path = write_csv(tmp_path / "t.csv", [("note", "number"), *rows], line_end)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, small_tasks):
         table = read_csv(Location(spark, path))
         assert sorted(table.collect(), key=lambda row: row.number) == rows
-        assert (table.rdd.getNumPartitions() > 1) == (not breaks)
+        assert table.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("copies", [1, 9000])
+def test_mixed_line_endings_give_the_same_types_at_any_size(spark, tmp_path, copies):
+    (tmp_path / "t.csv").write_bytes(b"note,number\n" + (b"x" * 1000 + b",1\n") * copies + b"y,2\r\n")
+    table = read_csv(Location(spark, tmp_path / "t.csv"))
+    assert table.dtypes == [("note", "string"), ("number", "bigint")]
+    assert table.groupBy().sum().first()[0] == copies + 2
+
+
+def test_each_part_loses_one_header_and_parts_must_agree(spark, tmp_path):
+    write_csv(tmp_path / "1.csv", [("a", "b"), ("a", "b"), ("c", "d")])
+    write_csv(tmp_path / "2.csv", [("a", "b")], "\r\n")
+    assert sorted(read_csv(Location(spark, tmp_path)).collect()) == [("a", "b"), ("c", "d")]
+    write_csv(tmp_path / "3.csv", [("b", "a")])
+    with pytest.raises(ValueError, match="headers"):
+        read_csv(Location(spark, tmp_path))
 
 
 def test_a_row_with_too_many_fields_fails_the_load(tmp_path, warehouse):
