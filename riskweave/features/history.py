@@ -49,6 +49,10 @@ class HistoryFeatures:
 
     @cached_property
     def instalment_loans(self) -> DataFrame:
+        return self._exact_instalment_loans.drop(instalments.OUTSTANDING_UNITS)
+
+    @cached_property
+    def _exact_instalment_loans(self) -> DataFrame:
         return instalments.loan_summary(self._tables["installments_payments"])
 
     @cached_property
@@ -57,17 +61,26 @@ class HistoryFeatures:
 
     @cached_property
     def previous_loans(self) -> DataFrame:
+        return self._exact_previous_loans.drop(instalments.OUTSTANDING_UNITS)
+
+    @cached_property
+    def _exact_previous_loans(self) -> DataFrame:
         histories = together(
             self._tables.spark,
             lambda: self.pos_loans,
-            lambda: self.instalment_loans,
+            lambda: self._exact_instalment_loans,
             lambda: self.cards,
         )
         return previous_loans.loan_features(self._tables["previous_application"], *histories)
 
     @cached_property
     def previous_applicants(self) -> DataFrame:
-        return previous_applicants.applicant_features(self.previous_loans)
+        return previous_applicants.applicant_features(self._exact_previous_loans)
+
+    @property
+    def per_loan(self) -> list[DataFrame]:
+        """The summaries of the four lowest tables, on which all other relations rest."""
+        return [self.bureau_months, self.pos_loans, self._exact_instalment_loans, self.cards]
 
     @property
     def per_applicant(self) -> list[DataFrame]:

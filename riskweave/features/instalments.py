@@ -20,6 +20,9 @@ from riskweave.operators.rollup import extend, summarize
 NUMBER = "num_instalment_number"
 INSTALMENT_KEY = (PREVIOUS_LOAN, NUMBER)
 
+# What a loan still owes, in exact money units. It is no feature, but lets applicants' totals be exact.
+OUTSTANDING_UNITS = "outstanding_units"
+
 SCHEDULE_CHANGES = (
     "inst_is_credit_card",
     "inst_has_version_changed",
@@ -71,7 +74,7 @@ def _instalments(payments: DataFrame) -> DataFrame:
         "days_past_due": settled_on - due_on,
         "days_before_due": due_on - settled_on,
         "payment_difference": from_money_units(paid - required),
-        "payment_ratio": ratio(paid, required),
+        "payment_ratio": ratio(paid.cast("double"), required.cast("double")),
     }
     return extend(summarize(extend(payments, in_units), INSTALMENT_KEY, merged), outcome)
 
@@ -115,7 +118,7 @@ def _loan_totals() -> dict[str, tuple[Merge, Column]]:
 
 
 def loan_summary(payments: DataFrame, with_schedule: bool = True) -> DataFrame:
-    """One row per loan, with all 20 features.
+    """One row per loan, with all 20 features and ``OUTSTANDING_UNITS``.
 
     Schedule changes need each loan's instalments in order. Leaving them out saves that shuffle.
     """
@@ -125,6 +128,7 @@ def loan_summary(payments: DataFrame, with_schedule: bool = True) -> DataFrame:
         "inst_total_required_amount": from_money_units(required),
         "inst_total_paid_amount": from_money_units(paid),
         "inst_total_amount_outstanding": from_money_units(required - paid),
+        OUTSTANDING_UNITS: required - paid,
         "inst_avg_payment_ratio": ratio("shares_paid", "shares_known"),
         "inst_avg_days_early": ratio("days_early", "instalments"),
     }
@@ -138,5 +142,5 @@ def loan_summary(payments: DataFrame, with_schedule: bool = True) -> DataFrame:
         loans = summarize(instalments, PREVIOUS_LOAN, merged)
     schedule = SCHEDULE_CHANGES if with_schedule else ()
     return extend(loans, finished).select(
-        PREVIOUS_LOAN, APPLICANT, *schedule, *PAYMENT_AMOUNTS, *TIMELINESS
+        PREVIOUS_LOAN, APPLICANT, *schedule, *PAYMENT_AMOUNTS, *TIMELINESS, OUTSTANDING_UNITS
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.features.instalments import OUTSTANDING_UNITS
 from riskweave.functions.aggregates import latest, pooled_ratio, row_count, statistics
-from riskweave.functions.scalar import MONEY_UNITS, flag, from_money_units
+from riskweave.functions.scalar import flag, from_money_units
 from riskweave.keys import APPLICANT, PREVIOUS_LOAN
 from riskweave.operators.rollup import Features, attach, summarize
 
@@ -69,13 +70,12 @@ def pos_rollup() -> Features:
 
 def instalment_rollup() -> Features:
     """Repayment behaviour across loans."""
-    outstanding_units = F.rint(F.col("inst_total_amount_outstanding") * MONEY_UNITS)
     return {
         "inst_global_total_installments": F.sum("inst_total_installments"),
         "inst_global_payment_ratio": pooled_ratio(
             "inst_total_paid_amount", "inst_total_required_amount"
         ),
-        "inst_global_total_outstanding": from_money_units(F.sum(outstanding_units)),
+        "inst_global_total_outstanding": from_money_units(F.sum(OUTSTANDING_UNITS)),
         "inst_global_total_late_payments": F.sum("inst_num_late_payments"),
         "inst_global_total_underpayments": F.sum("inst_num_underpayments"),
         "inst_global_worst_days_late": F.max("inst_max_days_late"),

@@ -20,7 +20,9 @@ DAYS_PER_YEAR = 365.25
 ARREARS_TIER_ENDS = (30, 60, 90, 120)
 
 MONEY_PLACES = 4
-MONEY_UNITS = 10.0**MONEY_PLACES
+MONEY_UNITS = 10**MONEY_PLACES
+# Up to here, a double tells all amounts of four places apart.
+LARGEST_PLAIN_AMOUNT = 1e11
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -71,18 +73,19 @@ def tier(value: ColumnOrName, ends: Sequence[int] = ARREARS_TIER_ENDS) -> Column
 def to_money_units(amount: ColumnOrName) -> Column:
     """An amount rounded half up to four places, as a whole number of ten-thousandths.
 
-    Whole numbers add up exactly in any order, so split payments meet the amount due to the cent.
-    They are held as doubles, which are exact up to 900 billion in money, cannot overflow, and add
-    several times faster than wide decimals. Only amounts with more places need decimal rounding.
+    It is a decimal, so sums and differences are exact in any order and at any size. The usual amount
+    has no more places, and takes a short cut around the slow conversion of a double to a decimal.
     """
-    amount = as_column(amount)
+    amount, units_type = as_column(amount), "decimal(32, 0)"
     units = F.rint(amount * MONEY_UNITS)
-    rounded_units = F.rint(F.round(amount, MONEY_PLACES) * MONEY_UNITS)
-    return F.when(units / MONEY_UNITS == amount, units).otherwise(rounded_units)
+    is_plain = (units / MONEY_UNITS == amount) & (F.abs(amount) < LARGEST_PLAIN_AMOUNT)
+    rounded_units = amount.cast(f"decimal(32, {MONEY_PLACES})") * MONEY_UNITS
+    plain_units = units.cast("long").cast(units_type)
+    return F.when(is_plain, plain_units).otherwise(rounded_units.cast(units_type))
 
 
 def from_money_units(units: ColumnOrName) -> Column:
-    return as_column(units) / MONEY_UNITS
+    return as_column(units).cast("double") / MONEY_UNITS
 
 
 def row_null_count(columns: Sequence[str]) -> Column:

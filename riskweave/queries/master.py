@@ -39,6 +39,6 @@ def publish_feature_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = HistoryFeatures(read_tables(spark, data_dir))
     views = {name: spark.table(name) for name in history.publish()}
-    with cached(history.bureau_months, history.pos_loans, history.instalment_loans, history.cards):
+    with cached(*history.per_loan):
         counted = checkpoint(describe_each(views, null_counts, "view_name"))
     return counted.select("view_name", "column_name", "row_count", "column_count", "null_count")

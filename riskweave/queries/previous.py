@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.features import previous_applicants, previous_loans
+from riskweave.features import instalments, previous_applicants, previous_loans
 from riskweave.features.history import HistoryFeatures
 from riskweave.keys import APPLICANT, PREVIOUS_LOAN
 from riskweave.operators.rollup import Features, named, summarize
@@ -58,7 +58,7 @@ def applicant_pos_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_instalment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fully and how punctually each applicant has repaid."""
-    loans = repayment.instalment_loan_features(spark, data_dir)
+    loans = instalments.loan_summary(read_table(spark, data_dir, "installments_payments"))
     return _per_applicant(spark, data_dir, previous_applicants.instalment_rollup(), loans)
 
 

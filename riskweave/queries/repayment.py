@@ -62,7 +62,8 @@ def instalment_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instalment_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 repayment features of each loan."""
-    return instalments.loan_summary(read_table(spark, data_dir, "installments_payments"))
+    loans = instalments.loan_summary(read_table(spark, data_dir, "installments_payments"))
+    return loans.drop(instalments.OUTSTANDING_UNITS)
 
 
 def card_history_and_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,3 +184,30 @@ def test_missing_history_is_null_and_ownership_follows_the_loan(spark):
         "inst_global_total_installments": None,
     }
     assert_values(known, expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_tiny_shortfalls_of_a_huge_loan_add_up_exactly(spark, partitions):
+    payments = spark.range(0, 200_000, 1, partitions).selectExpr(
+        "1L AS sk_id_prev",
+        "1L AS sk_id_curr",
+        "id AS num_instalment_number",
+        *(f"1D AS {name}" for name in ("num_instalment_version", "days_instalment", "days_entry_payment")),
+        "(5e11 + id * 37) / 1e4 AS amt_instalment",
+        "(5e11 + id * 37 - int(id % 1000 = 0)) / 1e4 AS amt_payment",
+    )
+    one_row_each = RawTables(spark, lambda name: table(spark, name, rows=[()]))
+    history = HistoryFeatures(one_row_each.replacing(installments_payments=payments))
+    assert history.instalment_loans.select("inst_total_amount_outstanding").first()[0] == 0.02
+    assert history.previous_applicants.select("inst_global_total_outstanding").first()[0] == 0.02
+
+
+def test_huge_debts_and_credits_of_one_applicant_cancel_exactly(spark):
+    amounts = [(1, 1, 3e15, None), (1, 2, 0.00005, None), (2, 1, 0.0001, 3e15)]
+    columns = "sk_id_prev num_instalment_number amt_instalment amt_payment"
+    tables = RawTables(spark, lambda name: table(spark, name)).replacing(
+        previous_application=table(spark, "previous_application", "sk_id_prev", [(1,), (2,)]),
+        installments_payments=table(spark, "installments_payments", columns, amounts),
+    )
+    owed = HistoryFeatures(tables).previous_applicants.select("inst_global_total_outstanding")
+    assert owed.first()[0] == 0.0002
