@@ -7,7 +7,7 @@ few of its rows are known. A cell that proves too coarse is counted again on a f
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +30,64 @@ def find_landmarks(
     An ``unordered`` place keeps all its distinct values, and so does one with at most ``limit``. Any
     other gets at most ``limit`` quantiles, among them every very common value.
     """
+
+    def is_crowded(cells: np.ndarray) -> np.ndarray:
+        return 2 * limit * cells["rows"] > cells["rows"].sum()
+
+    counted = _refined_cells(rows, width, limit, unordered, is_crowded)
+    landmarks = [
+        cells["highest"].copy() if place in unordered or len(cells) <= limit else _quantiles(cells, limit)
+        for place, cells in enumerate(counted)
+    ]
+    return landmarks, [int(cells["rows"].sum()) for cells in counted]
+
+
+def exact_quantiles(
+    rows: DataFrame, width: int, groups: int, unordered: Collection[int] = ()
+) -> list[np.ndarray]:
+    """For each place, the smallest values that 1, 2 and all further of ``groups`` shares reach.
+
+    An ``unordered`` place, or one with at most ``groups`` distinct values, keeps them all instead.
+    """
+
+    def holders(cells: np.ndarray) -> np.ndarray:
+        reached = np.cumsum(cells["rows"])
+        return np.searchsorted(reached * groups, np.arange(1, groups) * reached[-1])
+
+    counted = _refined_cells(
+        rows, width, groups, unordered, lambda cells: np.isin(range(len(cells)), holders(cells))
+    )
+    return [
+        cells["highest"][... if place in unordered or len(cells) <= groups else holders(cells)].copy()
+        for place, cells in enumerate(counted)
+    ]
+
+
+def _refined_cells(
+    rows: DataFrame,
+    width: int,
+    few: int,
+    unordered: Collection[int],
+    matters: Callable[[np.ndarray], np.ndarray],
+) -> list[np.ndarray]:
+    """Each place's cells in ascending order, divided until those that matter hold a single value.
+
+    All matter in an ``unordered`` place, and in one that has only a ``few``.
+    """
     cells = [np.empty(0, CELL) for _ in range(width)]
     coarse = dict.fromkeys(range(width), np.array([(-np.inf, np.inf, 0)], CELL))
     for shift in GRID_SHIFTS:
-        counted, coarse = _count_cells(rows, coarse, shift) if coarse else {}, {}
-        for place, finer in counted.items():
-            found = np.sort(np.concatenate([cells[place], finer]), order="lowest")
+        if not coarse:
+            break
+        for place, finer in _count_cells(rows, coarse.copy(), shift).items():
+            found = np.concatenate([cells[place], finer])
+            found = found[np.argsort(found["lowest"])]
             is_coarse = found["lowest"] < found["highest"]
-            if place not in unordered and len(found) > limit:
-                is_coarse &= 2 * limit * found["rows"] > found["rows"].sum()
-            cells[place] = found[~is_coarse]
-            if is_coarse.any():
-                coarse[place] = found[is_coarse]
-    landmarks = [
-        found["highest"].copy() if place in unordered or len(found) <= limit else _quantiles(found, limit)
-        for place, found in enumerate(cells)
-    ]
-    return landmarks, [int(found["rows"].sum()) for found in cells]
+            if place not in unordered and len(found) > few:
+                is_coarse &= matters(found)
+            cells[place], coarse[place] = found[~is_coarse], found[is_coarse]
+        coarse = {place: found for place, found in coarse.items() if len(found)}
+    return cells
 
 
 def _count_cells(rows: DataFrame, within: Mapping[int, np.ndarray], shift: int) -> dict[int, np.ndarray]:

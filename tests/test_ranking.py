@@ -74,6 +74,21 @@ def test_groups_split_into_ranges_stay_exact(spark, scores, monkeypatch):
     assert not expected
 
 
+def test_costly_scores_are_computed_once_however_many_ranges(spark, scores, monkeypatch):
+    monkeypatch.setattr(running, "ROWS_PER_RANGE", 200)
+    computed, source = spark.sparkContext.accumulator(0), spark.createDataFrame(scores)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    expected = exact_areas(scores)
+    for found in records(ranking_metrics(source.mapInArrow(counting, source.schema), ["name"], len(scores))):
+        assert_values(found, expected[found["name"]])
+    assert computed.value == len(scores)
+
+
 def test_estimates_keep_their_tolerance_on_any_spread_of_scores(spark, scores):
     expected = exact_areas(scores)
     for found in records(approx_ranking_metrics(spark.createDataFrame(scores), ["name"])):
