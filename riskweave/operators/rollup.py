@@ -7,7 +7,7 @@ tasks that read them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -79,3 +79,13 @@ def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     if key_count > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`prefilter` for any number of tables, which also hands the keys' range to the scan.
+
+    Where a table is stored in order of the key, Parquet then skips what lies outside that range.
+    """
+    key = F.col(quoted(keys.columns[0]))
+    key_count, lowest, highest = keys.select(F.count(key), F.min(key), F.max(key)).first()
+    return lambda rows: prefilter(rows.where(key.between(lowest, highest)), keys, key_count)

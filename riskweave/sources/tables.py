@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.sql_text import quoted
 from riskweave.keys import APPLICANT, BUREAU_LOAN, PREVIOUS_LOAN, SOURCE, TARGET
 from riskweave.operators.rollup import prefilter, stack_labelled
-from riskweave.runtime import in_parallel
+from riskweave.runtime import checkpoint, in_parallel
 
 
 def _typed(bigint: str, double: str = "", string: str = "") -> dict[str, str]:
@@ -122,7 +122,7 @@ class RawTables(Mapping[str, DataFrame]):
 
         def narrow_branch(parent: str) -> dict[str, DataFrame]:
             loans = prefilter(self[parent], applicants, applicant_count)
-            ids = loans.select(LOAN_KEYS[parent])
+            ids = checkpoint(loans.select(LOAN_KEYS[parent]))
             loan_count = ids.count()
             children = (name for name in HISTORIES if HISTORIES[name] == parent)
             return {parent: loans} | {n: prefilter(self[n], ids, loan_count) for n in children}

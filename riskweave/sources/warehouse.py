@@ -8,10 +8,11 @@ that a retention job may clear. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, islice
+from itertools import count, dropwhile, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from riskweave.sources.location import Location
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 MANIFEST = "_manifest.json"
+PARTS = "parts"
 
 # Readers apply a table's pending updates, so this many are merged into one. The whole table is
 # rewritten only once the updates have grown to a share of its size.
@@ -56,10 +58,16 @@ def _finished(folder: Location) -> Version:
     return Version(folder, json.loads((folder / MANIFEST).read_bytes()))
 
 
-def add_version(home: Location, write: Callable[[Location], object], manifest: dict) -> Version:
-    """Let ``write`` fill the next numbered folder under ``home``, then mark it as finished."""
-    folders = _version_folders(home)
-    folder = home / f"v{int(folders[0].name[1:]) + 1 if folders else 1:06d}"
+def add_version(
+    home: Location, write: Callable[[Location], object], manifest: dict, after: Version | None = None
+) -> Version:
+    """Let ``write`` fill the next numbered folder under ``home``, then mark it as finished.
+
+    A caller that knows the newest version passes it as ``after``, which saves listing them all.
+    """
+    folders = [after.folder] if after else _version_folders(home)
+    numbered = (home / f"v{number:06d}" for number in count(int(folders[0].name[1:]) + 1 if folders else 1))
+    folder = next(candidate for candidate in numbered if not candidate.exists())
     write(folder)
     (folder / MANIFEST).write_bytes(json.dumps(manifest).encode())
     return Version(folder, manifest)
@@ -74,6 +82,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: object | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root) if root else new_shared_folder(spark, "warehouse")
+        self._is_sole_writer = False
+        self._last_written: dict[str, Version] = {}
+
+    def as_sole_writer(self) -> Warehouse:
+        """The same tables, for a job such as a stream that nobody else writes beside.
+
+        It remembers what it wrote last instead of listing every version, so its writes cost the
+        same however long it runs.
+        """
+        own = copy.copy(self)
+        own._is_sole_writer, own._last_written = True, {}
+        return own
 
     def exists(self, name: str) -> bool:
         """Whether at least one write to the table has finished."""
@@ -89,17 +109,17 @@ class Warehouse:
 
     def append(self, name: str, part_id: object, rows: DataFrame) -> DataFrame:
         """Add ``rows`` unless the table has that part already. Returns the part as stored."""
-        part = f"{name}/parts/{part_id}"
+        part = f"{name}/{PARTS}/{part_id}"
         return self.read(part) if self.exists(part) else self.write(part, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same ``key``. Null keys are equal.
 
         ``rows`` must hold each key once. Only they are written, so the cost follows the size of
-        the change and not of the table. Repeating an upsert changes nothing. Returns ``rows`` as
-        read back.
+        the change and not of the table. Files are sorted by key, so readers of a few keys can skip
+        most of them. Repeating an upsert changes nothing. Returns ``rows`` as read back.
         """
-        versions = self._current_versions(name)
+        versions, rows = self._current_versions(name), rows.sortWithinPartitions(*key)
         if not versions:
             return self.write(name, rows)
         added = self._add(name, rows, key=list(key), updates=versions[0].folder.name)
@@ -114,7 +134,7 @@ class Warehouse:
             parts = self._parts(name)
             if not parts:
                 raise FileNotFoundError(f"No table {name} in {self.root}")
-            return key_filter(self._scan(*parts))
+            return key_filter(self._scan(_finished(parts[0]), *parts[1:]))
         *updates, stored = (key_filter(self._scan(version)) for version in versions)
         if not updates:
             return stored
@@ -137,11 +157,16 @@ class Warehouse:
 
     def _add(self, name: str, rows: DataFrame, **update: object) -> Version:
         manifest = {"schema": rows.schema.jsonValue(), **update}
-        return add_version(self.root / name, lambda to: rows.write.parquet(str(to)), manifest)
+        newest = self._last_written.get(name)
+        added = add_version(self.root / name, lambda to: rows.write.parquet(str(to)), manifest, newest)
+        if self._is_sole_writer and PARTS not in name.split("/"):
+            self._last_written[name] = added
+        return added
 
     def _current_versions(self, name: str) -> list[Version]:
         """The pending updates, newest first, followed by the full copy that they apply to."""
-        versions = list(islice(finished_versions(self.root / name), 1))
+        newest = self._last_written.get(name)
+        versions = [newest] if newest else list(islice(finished_versions(self.root / name), 1))
         while versions and "updates" in versions[-1].manifest:
             versions.append(_finished(self.root / name / versions[-1].manifest["updates"]))
         return versions
@@ -150,18 +175,20 @@ class Warehouse:
         *updates, full_copy = self._current_versions(name)
         pending_bytes = sum(update.folder.size() for update in updates)
         if pending_bytes >= REWRITE_FROM_SHARE * full_copy.folder.size():
-            self.write(name, self.read(name))
+            self.write(name, self.read(name).sortWithinPartitions(*key))
         else:
             merged = _newest_rows([self._scan(update) for update in updates], key)
             self._add(name, merged, key=list(key), updates=full_copy.folder.name)
 
-    def _parts(self, name: str) -> list[Version]:
-        homes = (self.root / name / "parts").children()
-        return [part for home in homes if (part := next(finished_versions(home), None))]
+    def _parts(self, name: str) -> list[Location]:
+        """The newest finished folder of each appended part, found without opening a manifest."""
+        home = self.root / name / PARTS
+        newest = {part: version for part, version, _ in home.find(f"*/v*/{MANIFEST}")}
+        return [home / part / version for part, version in newest.items()]
 
-    def _scan(self, *versions: Version) -> DataFrame:
-        schema = StructType.fromJson(versions[0].manifest["schema"])
-        return self.spark.read.schema(schema).parquet(*(str(one.folder) for one in versions))
+    def _scan(self, version: Version, *alike: Location) -> DataFrame:
+        schema = StructType.fromJson(version.manifest["schema"])
+        return self.spark.read.schema(schema).parquet(*map(str, (version.folder, *alike)))
 
 
 def _newest_rows(updates: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskweave.features import bureau_loans, cards, instalments
 from riskweave.functions.aggregates import latest, row_count
 from riskweave.keys import BUREAU_LOAN, PREVIOUS_LOAN
-from riskweave.operators.rollup import attach, prefilter, summarize
+from riskweave.operators.rollup import attach, key_filter, summarize
 from riskweave.sources.warehouse import Warehouse
 from riskweave.streaming.endpoints import start_upserting
 
@@ -49,15 +49,14 @@ def track_card_limits(
         statements, grain, {"statements": row_count(), cards.STATUS: F.max(cards.STATUS)}
     )
 
-    def revise_cards(changed_months: DataFrame) -> None:
+    def revise_cards(tables: Warehouse, changed_months: DataFrame) -> None:
         touched = changed_months.select(PREVIOUS_LOAN).distinct()
-        card_count = touched.count()
-        history = warehouse.read(CARD_MONTHS, lambda rows: prefilter(rows, touched, card_count))
+        history = tables.read(CARD_MONTHS, key_filter(touched))
         standing = {
             "cc_credit_length_months": F.sum("statements"),
             "cc_current_status": latest(cards.STATUS, cards.MONTH),
         }
         summaries = summarize(history, PREVIOUS_LOAN, standing), cards.limit_changes(history)
-        warehouse.upsert(CARD_LIMITS, attach(touched, PREVIOUS_LOAN, *summaries), [PREVIOUS_LOAN])
+        tables.upsert(CARD_LIMITS, attach(touched, PREVIOUS_LOAN, *summaries), [PREVIOUS_LOAN])
 
     return start_upserting(months, grain, warehouse, CARD_MONTHS, interval, then=revise_cards)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from riskweave.sources import warehouse as warehouse_module
+from riskweave.sources.location import Location
 
 SCHEMA = "loan long, number long, paid double"
 
@@ -60,3 +61,16 @@ def test_a_part_is_appended_once(spark, warehouse):
     for _ in range(2):
         warehouse.append("arrivals", 1, spark.range(2, 4))
     assert ids(warehouse.read("arrivals")) == [0, 1, 2, 3]
+
+
+def test_the_upkeep_of_a_sole_writer_does_not_grow_with_its_batches(spark, warehouse, monkeypatch):
+    touched, resolve = [], Location.__truediv__
+    monkeypatch.setattr(Location, "__truediv__", lambda *path: touched.append(path) or resolve(*path))
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPDATES", 10)
+    stream, costs = warehouse.as_sole_writer(), []
+    for batch in range(101):
+        touched.clear()
+        stream.upsert("loans", spark.range(batch, batch + 1, 1, 1), ["id"])
+        costs.append(len(touched))
+    assert costs[91:] == costs[11:21]
+    assert ids(warehouse.read("loans")) == list(range(101))
