@@ -128,6 +128,15 @@ class Booster:
 
         return predict(number_array(self.feature_names))
 
+    def log_odds_from_bins(self) -> Column:
+        """The log-odds of default for rows of the training set that the model was fitted on."""
+
+        @F.arrow_udf("double")
+        def predict(bins: pa.Array) -> pa.Array:
+            return pa.array(self.log_odds(to_matrix(bins)))
+
+        return predict("bins")
+
     def probability_from_bins(self) -> Column:
         """The probability of default for rows of the training set that the model was fitted on."""
 

@@ -8,7 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from riskweave.keys import APPLICANT
 from riskweave.modeling.training_set import TrainingSet
+from riskweave.operators.sampling import HOLDOUT, split_part
 from riskweave.plans.master import build_both_masters, build_master
 from riskweave.preparation.categories import CategoryEncoder
 from riskweave.preparation.matrices import feature_kinds, keep_features, model_matrix
@@ -24,7 +26,7 @@ DICTIONARY = "category_dictionary"
 class ModelInputs:
     """Stored master tables, and the matrices that follow from what is learned on train alone.
 
-    ``holdout_share`` sets aside rows whose labels no fit, selection or search gets to see.
+    ``holdout_share`` sets aside rows that no dictionary, fit, selection or search gets to see.
     """
 
     warehouse: Warehouse
@@ -45,9 +47,14 @@ class ModelInputs:
             return cls(warehouse, *build_both_masters(tables, warehouse), holdout_share)
         return cls(warehouse, build_master(tables, warehouse), None, holdout_share)
 
+    def without_holdout(self, labelled: DataFrame) -> DataFrame:
+        if not self.holdout_share:
+            return labelled
+        return labelled.where(split_part(APPLICANT, holdout_share=self.holdout_share) != HOLDOUT)
+
     @cached_property
     def encoder(self) -> CategoryEncoder:
-        return CategoryEncoder.fit(self.master_train)
+        return CategoryEncoder.fit(self.without_holdout(self.master_train))
 
     @cached_property
     def train(self) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.keys import APPLICANT
+from riskweave.keys import APPLICANT, TARGET
 from riskweave.modeling.evaluation import Evaluation, Metrics, choose, fit_model, sweep_tree_sizes
 from riskweave.modeling.explain import effect_summary, explain, importance_table
 from riskweave.modeling.scorer import Scorer
 from riskweave.modeling.tuning import search
 from riskweave.operators.arrays import small_table
-from riskweave.operators.rollup import Features, attach, extend
-from riskweave.operators.sampling import TRAIN, VALID, split_part
+from riskweave.operators.ranking import ranking_metrics
+from riskweave.operators.rollup import Features, attach, extend, named, stack_labelled
+from riskweave.operators.sampling import HOLDOUT, TRAIN, VALID, split_part
 from riskweave.plans import training
 from riskweave.plans.scoring import score_applications
 from riskweave.queries.preparation import model_inputs
@@ -29,6 +30,10 @@ def _constants(data_type: str, **values: float | None) -> Features:
     return {name: F.lit(value).cast(data_type) for name, value in values.items()}
 
 
+def _if_both_classes(found: Metrics) -> Metrics:
+    return found if found.defaults and found.non_defaults else Metrics()
+
+
 def fit_default_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the standard model on all features, and score every labelled applicant."""
     return fit_model(model_inputs(spark, data_dir, output).training_set()).scores
@@ -78,8 +83,7 @@ def tree_size_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
 def train_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store the all-features baseline. Returns its validation scores and metrics."""
     kept = training.train_baseline(model_inputs(spark, data_dir, output))
-    has_both_classes = kept.metrics.defaults and kept.metrics.non_defaults
-    found = asdict(kept.metrics if has_both_classes else Metrics())
+    found = asdict(_if_both_classes(kept.metrics))
     reported = "average_precision", "roc_auc", "threshold", "best_f1", "precision", "recall"
     return extend(
         _validation_rows(kept.scores).drop("part"),
@@ -132,3 +136,54 @@ def default_model_end_to_end(
 ) -> DataFrame:
     """From raw tables to a pruned, fair, tuned and saved model. Compares the five stages."""
     return training.build_default_model(model_inputs(spark, data_dir, output, with_test=True))
+
+
+def stage_holdout_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole run with a fifth of the applicants set aside, to judge its stages without optimism.
+
+    Returns every applicant's score by each stage, with that stage's validation and holdout metrics.
+    The holdout is flagged at the threshold chosen on the validation part.
+    """
+    inputs = replace(model_inputs(spark, data_dir, output, with_test=True), holdout_share=0.2)
+    stages = training.fit_stages(inputs)
+
+    def report(numbered: tuple[int, Evaluation]) -> DataFrame:
+        number, stage = numbered
+        valid, holdout = (_if_both_classes(stage.metrics_of(part)) for part in (VALID, HOLDOUT))
+        precision = recall = f1 = None
+        if valid.defaults and holdout.defaults:
+            is_flagged = (F.col("part") == HOLDOUT) & (F.col("probability") >= valid.threshold)
+            flagged, hits = stage.scores.where(is_flagged).selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
+            precision, recall = hits / max(flagged, 1), hits / holdout.defaults
+            f1 = 2 * hits / (flagged + holdout.defaults)
+        described = _constants("int", stage_no=number, n_features=len(stage.data.features))
+        return extend(
+            stage.scores.select(*named(described), "*"),
+            _constants("double", valid_ap=valid.average_precision, threshold=valid.threshold),
+            _constants("double", holdout_ap=holdout.average_precision, holdout_auc=holdout.roc_auc),
+            _constants("double", holdout_precision=precision, holdout_recall=recall, holdout_f1=f1),
+        )
+
+    reports = in_parallel(spark, report, enumerate(stages.values(), start=1))
+    return stack_labelled(dict(zip(stages, reports)), "stage")
+
+
+def export_model_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a model without protected attributes, and store its trees as a table of nodes."""
+    inputs = model_inputs(spark, data_dir, output)
+    return training.export_trees(inputs, training.train_fair_model(inputs).data)
+
+
+def logistic_baseline_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The log-odds and validation metrics of the trees and of a logistic regression, side by side."""
+
+    def judged(scores: DataFrame) -> DataFrame:
+        valid = _validation_rows(scores).selectExpr("part", "log_odds AS score", f"{TARGET} = 1 AS label")
+        row = ranking_metrics(valid, ["part"]).drop("part").first()
+        found = _if_both_classes(Metrics(**row.asDict()) if row else Metrics())
+        return extend(scores, _constants("double", average_precision=found.average_precision, roc_auc=found.roc_auc))
+
+    models = training.fit_trees_and_logistic(model_inputs(spark, data_dir, output))
+    return stack_labelled({name: judged(scores) for name, scores in models.items()}, "model")
