@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder. Its result
-is written as Parquet and read again, so a failure costs one stage at most. Cheap filters come first,
-and passages are cut only once whole copies are gone.
+Each stage takes a session, the documents that the stage before kept, and the data folder. Its
+result is written as Parquet and read again, so a failure costs one stage at most. Cheap filters
+come first, and passages are cut only once whole copies are gone.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -28,7 +28,7 @@ from riskweave.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate, and the documents that are short, repetitive or depleted."""
+    """Remove each source's boilerplate, and short, repetitive or depleted documents."""
     return drop_low_quality(docs)
 
 

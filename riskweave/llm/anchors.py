@@ -1,7 +1,7 @@
 """A sample of suffixes that misses no repeat: the minimisers of Roberts et al. (2004).
 
-A *window* is a string of fixed length within one text. Its *anchor* is the shorter string in it with
-the smallest hash. Equal windows have equal anchors at the same place, and neighbouring windows
+A *window* is a string of fixed length within one text. Its *anchor* is the shorter string in it
+with the smallest hash. Equal windows have equal anchors at the same place, and neighbouring windows
 mostly share theirs, so few suffixes stand for all windows.
 """
 
@@ -62,7 +62,9 @@ def _smallest_per_window(stretch: np.ndarray, window: int, anchor: int) -> np.nd
     return hashes & 0xFFFF
 
 
-def strings_at(content: np.ndarray, places: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+def strings_at(
+    content: np.ndarray, places: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
     """The strings that start at ``places``, as the zero-padded rows of a matrix."""
     strings = sliding_window_view(np.pad(content, (0, width)), width)[places]
     return strings * columns_below(lengths, width)

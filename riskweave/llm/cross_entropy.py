@@ -1,9 +1,8 @@
-"""Cross-entropy difference, after Moore and Lewis, "Intelligent Selection of Language Model Training
-Data" (2010).
+"""Scoring by cross-entropy difference, after Moore and Lewis (2010).
 
-Two n-gram models are counted, one on the target documents and one on the whole corpus. They have the
-same order, smoothing and vocabulary, so they differ only in their data. Neither is ever held in one
-place: each block of documents receives the counts of just the n-grams that it contains.
+Two n-gram models are counted, one on the target documents and one on the whole corpus. They have
+the same order, smoothing and vocabulary, so they differ only in their data. Neither is ever held in
+one place: each block of documents receives the counts of just the n-grams that it contains.
 """
 
 from __future__ import annotations
@@ -33,10 +32,10 @@ class NgramSettings:
     """What the two models have in common.
 
     The vocabulary is the words that at least ``min_documents`` rows of the corpus hold. One taken
-    from the target alone would make a foreign text all unknown words, which both models find likely.
-    Each order is smoothed towards the one below by a Dirichlet prior worth ``prior`` tokens, and
-    single words towards their share of the corpus. A weak prior would let one copy of a text teach
-    the background model all its n-grams.
+    from the target alone would make a foreign text all unknown words, which both models find
+    likely. Each order is smoothed towards the one below by a Dirichlet prior worth ``prior``
+    tokens, and single words towards their share of the corpus. A weak prior would let one copy of a
+    text teach the background model all its n-grams.
     """
 
     order: int = 2
@@ -73,7 +72,8 @@ def cross_entropy_difference(
     ids = target_ids.select(F.col("doc_id").cast("long")).dropna().distinct()
     notes = ids.select("doc_id", block_number(blocks.count), F.lit("target").alias("kind"))
     notes = with_totals(notes, "words", blocks.apply(steps.count_words, COUNTS_SCHEMA))
-    notes = with_totals(notes, "ngrams", blocks.apply_with(notes, steps.count_ngrams, COUNTS_SCHEMA))
+    ngram_counts = blocks.apply_with(notes, steps.count_ngrams, COUNTS_SCHEMA)
+    notes = with_totals(notes, "ngrams", ngram_counts)
     scored = blocks.apply_with(notes, steps.score, SCORE_SCHEMA)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
@@ -128,7 +128,9 @@ class _Steps:
             }
         )
 
-    def _ngrams(self, block: pa.Table, notes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _ngrams(
+        self, block: pa.Table, notes: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys; per order and token, the place of the n-gram ending there; the texts' offsets.
 
         Order 0 is the empty n-gram, whose count is the number of all tokens.

@@ -32,7 +32,7 @@ class DigestIndex:
         Batches are numbered upwards, and one whose number is stored already is skipped.
         """
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        self.runs.add(self.runs.unseen(firsts), self.runs.last_batch + 1 if batch is None else batch)
+        self.runs.add(self.runs.unseen(firsts), batch)
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """Rows that were added, with ``keep_id``, their ``group_size`` among them, and ``kept``."""

@@ -61,7 +61,7 @@ class LineIndex:
         )
         keepers = self.runs.unseen(own).select("line_hash", "keep_id")
         entries = own.drop("keep_id").unionByName(keepers, allowMissingColumns=True)
-        self.runs.add(_combined(entries), self.runs.last_batch + 1 if batch is None else batch)
+        self.runs.add(_combined(entries), batch)
 
     def surplus(self, lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """Per row key that loses any of the added ``lines``: their numbers, as ``dropped``."""
@@ -79,8 +79,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``n_dropped``, the remaining ``text``, and ``other``.
 
-    A line of at least ``min_length`` characters that at least ``min_documents`` documents hold stays
-    in one of them, as often as it occurs there. The table enters the index in ``batches`` of
+    A line of at least ``min_length`` characters that at least ``min_documents`` documents hold
+    stays in one of them, as often as it occurs there. The table enters the index in ``batches`` of
     descending id, so that is the largest id, unless ``index`` knows the line from before. A null or
     empty text is one empty line. Rows that share an id count as one document and each get a result;
     rows without an id are left out.

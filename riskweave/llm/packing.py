@@ -85,6 +85,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
+    ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(members)
@@ -92,7 +93,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("members.doc_id").alias("doc_ids"),
             F.col("members.offset").alias("offsets"),
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
         )
     )
 
@@ -132,7 +133,9 @@ def _slots(spark: SparkSession, plan: Plan) -> DataFrame:
         spark.createDataFrame(pa.table(dict(zip(names, columns))))
         .withColumn("begin", F.explode(F.sequence(F.lit(0), size - 1, F.lit(PIECES_PER_GROUP))))
         .repartition(int(spark.conf.get(SHUFFLE_SETTING)), "length", "first_rank", "begin")
-        .withColumn("place", F.explode(F.sequence(begin, F.least(begin + PIECES_PER_GROUP, size) - 1)))
+        .withColumn(
+            "place", F.explode(F.sequence(begin, F.least(begin + PIECES_PER_GROUP, size) - 1))
+        )
         .select(
             "length",
             (F.col("first_rank") + place).alias("rank"),

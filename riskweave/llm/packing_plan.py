@@ -15,20 +15,22 @@ import numpy as np
 # The lengths that share a sequence, and the number of such sequences.
 Plan = list[tuple[tuple[int, ...], int]]
 
-# Patterns number a twelfth of the squared capacity, so longer sequences are fitted on a coarser grid.
+# Patterns number a twelfth of the squared capacity, so longer sequences get a coarser grid.
 MAX_GRID = 2048
 SOLVER_STEPS = 120
 
 
 def enumerate_patterns(capacity: int) -> np.ndarray:
-    """All ways to fill ``capacity`` with up to three lengths, as ascending columns padded with 0."""
+    """All ways to fill ``capacity`` with up to three lengths, as ascending zero-padded columns."""
     short, middle = np.meshgrid(np.arange(capacity // 3 + 1), np.arange(capacity // 2 + 1))
     long = capacity - short - middle
     ascending = (short <= middle) & (middle <= long)
     return np.stack([short[ascending], middle[ascending], long[ascending]])
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = SOLVER_STEPS) -> np.ndarray:
+def fit_repeats(
+    patterns: np.ndarray, histogram: np.ndarray, steps: int = SOLVER_STEPS
+) -> np.ndarray:
     """Non-negative repeats of the patterns whose use of each length is closest to ``histogram``.
 
     Squared errors are weighted by the inverse count. The multiplicative update of Daube-Witherspoon

@@ -1,4 +1,4 @@
-"""PartEnum signatures, after Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins" (2006).
+"""PartEnum signatures for exact set-similarity joins, after Arasu, Ganti and Kaushik (2006).
 
 Similar sets differ in few elements. The domain of elements is hashed into *groups*, and each group
 into *parts*. There are so many groups that similar sets must have one in which they differ by at
@@ -54,13 +54,13 @@ class PartEnum:
             raise ValueError("parts and errors must give 1 to 10 signatures per group")
 
     def slack(self, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """How many more differences a set can afford if only ``shared`` elements occur elsewhere."""
+        """The differences a set can still afford if only ``shared`` elements occur elsewhere."""
         return shared * (100 - self.percent) // self.percent - (sizes - shared)
 
     def sign(
         self, elements: np.ndarray, frequencies: np.ndarray, offsets: np.ndarray, sizes: np.ndarray
     ) -> Signatures:
-        """Sign sets of the given full ``sizes`` by those of their ``elements`` that others may hold.
+        """Sign sets of the given full ``sizes`` by the ``elements`` that others may hold too.
 
         An element must come with the same frequency in every set. Two sets meet in the band of the
         larger, so a set is signed for every band that a similar one can be in.
@@ -117,7 +117,9 @@ class PartEnum:
         owners, before = owners_of(bounds), offsets_of(costs.T.ravel()[order])
         spent = before[:-1] - before[bounds[owners]]
         offered = spent <= slack[owners]
-        return Signatures(hashes.T.ravel()[order[offered]], spent[offered], offsets_of(offered)[bounds])
+        return Signatures(
+            hashes.T.ravel()[order[offered]], spent[offered], offsets_of(offered)[bounds]
+        )
 
     @cached_property
     def _choices(self) -> list[tuple[int, ...]]:

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.documents import as_documents, look_up, stored, texts
-from riskweave.llm.expressions import let, lines_of, single_spaced, stripped, without_lines, words_of
+from riskweave.llm.expressions import (
+    let,
+    lines_of,
+    single_spaced,
+    stripped,
+    without_lines,
+    words_of,
+)
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -144,7 +151,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     failed = (words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     )
-    needed = F.greatest(F.lit(rules.min_remaining_chars), rules.min_remaining_share * F.col("chars"))
+    needed = F.greatest(
+        F.lit(rules.min_remaining_chars), rules.min_remaining_share * F.col("chars")
+    )
     depleted = F.coalesce(F.col("chars") - F.col("removed_chars") < needed, F.lit(False))
     return look_up(measured, _boilerplate(rows, rules), ["host", "text_hash"], "left").select(
         "doc_id",

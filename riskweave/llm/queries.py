@@ -44,7 +44,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each document resembles those that ``labels.parquet`` rates as good and not toxic."""
+    """How much each document resembles those that ``labels.parquet`` rates good and not toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     target = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     return cross_entropy_difference(read_documents(spark, data_dir), target)
@@ -53,7 +53,9 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely shared lines each document loses, and the digest of what remains."""
     cleaned = drop_repeated_lines(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document an earlier one has too, and the digest of what remains."""
-    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),

@@ -53,7 +53,9 @@ def binary_cells(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`flatten`. An item may be a row of a matrix."""
     item_bytes = items.itemsize * int(np.prod(items.shape[1:]))
     content = np.ascontiguousarray(items).reshape(-1).view(np.uint8)
-    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int64) * item_bytes), pa.py_buffer(content)]
+    buffers = [
+        None, pa.py_buffer(np.asarray(offsets, np.int64) * item_bytes), pa.py_buffer(content)
+    ]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 

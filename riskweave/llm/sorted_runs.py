@@ -60,8 +60,9 @@ class SortedRuns:
         rows = rows.repartition(self.buckets, self.key)
         return stack(rows.join(self._open(name).hint("merge"), self.key) for name in self.levels)
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as a run, unless a batch with this or a higher number is stored already."""
+    def add(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store ``rows`` as the next run, unless this or a later ``batch`` is stored already."""
+        batch = self.last_batch + 1 if batch is None else batch
         if batch > self.last_batch:
             self._write(rows, level=0, beside=self.levels, batch=batch)
         self._compact()
@@ -89,8 +90,9 @@ class SortedRuns:
     def _write(self, rows: DataFrame, level: int, beside: dict[str, int], batch: int) -> None:
         def write(folder: Location) -> None:
             writer = rows.repartition(self.buckets, self.key).write.option("path", str(folder))
+            writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
             with self._table_name() as table:
-                writer.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(table, "parquet")
+                writer.saveAsTable(table, "parquet")
 
         manifest = {"level": level, "beside": beside, "batch": batch}
         manifest |= {"buckets": self.buckets, "columns": _ddl(rows)}

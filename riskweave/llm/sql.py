@@ -4,7 +4,9 @@ These statements take the plainest way to each result and are meant for small ta
 Where a query adds a judgement of its own, they give the columns that do not depend on it.
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = (
+    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
 
 EXACT_DUPLICATES = r"""
 WITH digests AS (
@@ -106,8 +108,10 @@ WITH split AS (
     SELECT doc_id, place
     FROM (
         SELECT doc_id, place, lead(word, 4) OVER in_text AS last_word,
-               string_agg(word, ' ') OVER (in_text ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+               string_agg(word, ' ') OVER (in_text ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+                   AS phrase
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM split)
         WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
     )
     WHERE last_word IS NOT NULL

@@ -1,8 +1,8 @@
 """Sorted runs of short strings: front coding, and a merge that knows common prefixes.
 
-A run is a byte matrix, one zero-padded string per row, with their lengths. Its *LCP array* holds the
-length of the prefix that each string shares with the one before. The merge is the LCP loser tree of
-Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
+A run is a byte matrix, one zero-padded string per row, with their lengths. Its *LCP array* holds
+the length of the prefix that each string shares with the one before. The merge is the LCP loser
+tree of Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
 """
 
 from __future__ import annotations

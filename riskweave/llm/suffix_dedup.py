@@ -4,8 +4,8 @@
    and a count of their hashes rules out those that occur once in the corpus.
 2. It sorts the others and sends them to mergers as front-coded runs. Suffixes with the same anchor
    go to the same merger. Of suffixes that are equal with all their context, only one is sent.
-3. A merger combines its runs with an LCP loser tree, which gives a part of a sparse suffix array and
-   its LCP array. Two windows are equal if their suffixes lie in one LCP interval that is deep
+3. A merger combines its runs with an LCP loser tree, which gives a part of a sparse suffix array
+   and its LCP array. Two windows are equal if their suffixes lie in one LCP interval that is deep
    enough and the few bytes before the anchor agree.
 4. The blocks learn which of their windows an earlier document has, and cut them out.
 
@@ -43,7 +43,9 @@ FINDING = np.dtype([("first", "<i4"), ("count", "u1"), ("like", "<i4")])
 CERTAIN = -1
 
 # What a run holds per suffix besides its front-coded bytes and the bytes before it.
-RUN_FIELDS = {"lcps": "u1", "lengths": "u1", "lead_lengths": "u1", "doc_ids": "<i8", "places": "<i4"}
+RUN_FIELDS = {
+    "lcps": "u1", "lengths": "u1", "lead_lengths": "u1", "doc_ids": "<i8", "places": "<i4"
+}
 RUNS = pa.schema(
     [("merger", pa.int64()), ("block", pa.int64())]
     + [(name, pa.binary()) for name in ("findings", "tails", "leads", *RUN_FIELDS)]
@@ -62,10 +64,10 @@ def remove_repeated_passages(
     """Cut out each byte in a string of ``min_length`` bytes that a smaller ``doc_id`` also holds.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans``, the ``kept`` bytes and
-    ``other``. Strings are judged on the input and never cross documents; repeats within one document
-    stay. With ``whole_characters``, a character that is only partly covered stays, so that ``kept``
-    is text. A null text is empty. Rows that share an id do not remove from each other, and rows
-    without an id are left out. The last two parameters only spread the work.
+    ``other``. Strings are judged on the input and never cross documents; repeats within one
+    document stay. With ``whole_characters``, a character that is only partly covered stays, so that
+    ``kept`` is text. A null text is empty. Rows that share an id do not remove from each other, and
+    rows without an id are left out. The last two parameters only spread the work.
     """
     if not 4 <= min_length <= 255:
         raise ValueError("min_length must be from 4 to 255")
@@ -145,7 +147,9 @@ class _Steps:
         starts, ends = self._spans(flatten(notes["findings"], FINDING)[0], content, offsets)
         first_spans = np.searchsorted(starts, offsets)
         text_starts = np.repeat(offsets[:-1], np.diff(first_spans))
-        spans = pa.StructArray.from_arrays([starts - text_starts, ends - text_starts], ["start", "end"])
+        spans = pa.StructArray.from_arrays(
+            [starts - text_starts, ends - text_starts], ["start", "end"]
+        )
         edges = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), [len(content)]))
         kept = content[np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))]
         return pa.table(
@@ -181,14 +185,16 @@ class _Steps:
 
         merger_bytes = mergers.astype(">u4").view(np.uint8).reshape(-1, 4)
         order, rows = string_merge.sort_rows(merger_bytes, strings, lengths, leads, lead_lengths)
-        # The sort is stable and the block is in order of id, so the first of equals is the earliest.
+        # The sort is stable and the block is in order of id, so equal rows come earliest first.
         is_first = run_starts(rows)
         sent, twins = order[is_first], order[~is_first]
         models = sent[np.cumsum(is_first)[~is_first] - 1]
         like = np.where(doc_ids[twins] > doc_ids[models], CERTAIN, firsts[models])
         addresses, bounds = parcels(mergers[twins])
         findings = binary_cells(_findings(firsts[twins], counts[twins], like), bounds)
-        yield pa.table({"merger": addresses, "block": sender(block, len(addresses)), "findings": findings})
+        yield pa.table(
+            {"merger": addresses, "block": sender(block, len(addresses)), "findings": findings}
+        )
 
         strings, lengths, lead_lengths = strings[sent], lengths[sent], lead_lengths[sent]
         addresses, bounds = parcels(mergers[sent])
@@ -203,7 +209,10 @@ class _Steps:
                 "block": sender(block, len(addresses)),
                 "tails": binary_cells(tails, offsets_of(lengths - lcps)[bounds]),
                 "leads": binary_cells(lead_bytes, offsets_of(lead_lengths)[bounds]),
-                **{name: binary_cells(values.astype(kind), bounds) for (name, kind), values in fields},
+                **{
+                    name: binary_cells(values.astype(kind), bounds)
+                    for (name, kind), values in fields
+                },
             }
         )
 
@@ -235,7 +244,8 @@ class _Steps:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where the maximal removed runs of a block start and end."""
         is_repeat = np.zeros(len(content), bool)
-        certain, twins = findings[findings["like"] == CERTAIN], findings[findings["like"] != CERTAIN]
+        is_certain = findings["like"] == CERTAIN
+        certain, twins = findings[is_certain], findings[~is_certain]
         is_repeat[ranges(certain["first"], certain["count"])] = True
         inherited = is_repeat[ranges(twins["like"], twins["count"])]
         is_repeat[ranges(twins["first"], twins["count"])] = inherited

@@ -68,7 +68,8 @@ def write_token_files(
             entry |= {"turn": turn, "n_documents": len(doc_ids), "n_tokens": shard.n_tokens}
             yield pa.RecordBatch.from_pylist([entry])
 
-    ordered = unicode_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = unicode_texts(docs).repartitionByRange("doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     # One row per file, so a single window holds them all.
     so_far = F.sum("n_tokens").over(Window.orderBy("first_doc_id", "turn"))
     shards = ordered.mapInArrow(write, SHARD_SCHEMA).withColumn("start", so_far - F.col("n_tokens"))

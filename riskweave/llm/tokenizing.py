@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskweave.llm.documents import texts
-from riskweave.llm.ragged import binary_cells, flatten, offsets_of
+from riskweave.llm.ragged import binary_cells, flatten
 from riskweave.runtime import ship_package
 
 # Columns of ids are binary, in this type.

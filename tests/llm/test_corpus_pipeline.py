@@ -34,7 +34,9 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
 
     finished = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))) == tuples(packed)
+    assert tuples(
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    ) == tuples(packed)
 
 
 def test_an_empty_table(spark, tmp_path):

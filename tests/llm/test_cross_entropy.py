@@ -35,17 +35,24 @@ def brute_force(rows, target, settings):
 
     everyone = range(len(split))
     chosen = [row for row in everyone if split[row][0] in target]
-    return [(split[row][0], len(events[row]), loss(row, chosen), loss(row, everyone)) for row in everyone]
+    return [
+        (split[row][0], len(events[row]), loss(row, chosen), loss(row, everyone))
+        for row in everyone
+    ]
 
 
 def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id long")
 
 
-@pytest.mark.parametrize(("order", "target"), [(1, [1, 2]), (2, []), (3, [0, 3, 3, 5, 9006, None, 77])])
+@pytest.mark.parametrize(
+    ("order", "target"), [(1, [1, 2]), (2, []), (3, [0, 3, 3, 5, 9006, None, 77])]
+)
 def test_losses_equal_brute_force(spark, order, target):
     phrases = [prose(number, 3) for number in range(7)]
-    rows = [(row, " ".join(phrases[row * step % 7] for step in range(row + 2))) for row in range(12)]
+    rows = [
+        (row, " ".join(phrases[row * step % 7] for step in range(row + 2))) for row in range(12)
+    ]
     settings = NgramSettings(order, prior=3.0)
     docs = documents(spark, rows + ODD_ROWS)
     scored = cross_entropy_difference(docs, ids(spark, target), settings, block_bytes=200)

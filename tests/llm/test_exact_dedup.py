@@ -33,7 +33,9 @@ def test_odd_rows(spark):
 
 
 def test_a_reopened_index_remembers_earlier_deliveries(spark, tmp_path):
-    exact_duplicates(documents(spark, [(10, "old"), (11, "older")]), DigestIndex(spark, tmp_path, 3))
+    exact_duplicates(
+        documents(spark, [(10, "old"), (11, "older")]), DigestIndex(spark, tmp_path, 3)
+    )
     later = documents(spark, [(1, "old"), (2, "new"), (3, "new")])
     index = DigestIndex(spark, tmp_path)
     verdicts = tuples(exact_duplicates(later, index), *VERDICT)

@@ -29,7 +29,9 @@ def example(pattern):
 
 def test_the_most_specific_match_stands(spark):
     found = find_license_mentions(documents(spark, enumerate(NOTICES)))
-    labels = [(doc_id, label) for doc_id, _, label in sorted(tuples(found, "doc_id", "first", "label"))]
+    labels = [
+        (doc_id, label) for doc_id, _, label in sorted(tuples(found, "doc_id", "first", "label"))
+    ]
     assert labels == [(n, label) for n, wanted in enumerate(NOTICES.values()) for label in wanted]
 
 

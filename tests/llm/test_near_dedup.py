@@ -2,7 +2,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,7 +81,9 @@ def test_sets_at_the_threshold_share_a_signature(scheme, common, split, unique_s
 
 def test_components_of_chains_and_stars(spark):
     chain = random.Random(1).sample(range(100, 124), 24)
-    links = [*zip(chain, chain[1:]), *((leaf, 50) for leaf in range(40, 60)), (7, 7), (3, 2), (2, 3)]
+    links = [
+        *zip(chain, chain[1:]), *((leaf, 50) for leaf in range(40, 60)), (7, 7), (3, 2), (2, 3)
+    ]
     found = connected_components(spark.createDataFrame(links, "a long, b long"))
     labels = smallest_reachable(links, {node for link in links for node in link})
     assert tuples(found) == sorted(item for item in labels.items() if item[0] != item[1])
@@ -110,4 +111,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_sql(spark, small_dir):
-    assert_agrees_with_sql(queries.near_duplicates(spark, small_dir), sql.NEAR_DUPLICATES, small_dir)
+    assert_agrees_with_sql(
+        queries.near_duplicates(spark, small_dir), sql.NEAR_DUPLICATES, small_dir
+    )

@@ -55,7 +55,10 @@ def test_patterns_beat_best_fit_where_it_is_known_to_waste():
     assert sequences_of(plan_sequences(histogram), histogram) < 1000
 
 
-@given(st.sampled_from([1, 2, 9, 64, 2051]), st.dictionaries(st.integers(0, 4000), st.integers(1, 10**9)))
+@given(
+    st.sampled_from([1, 2, 9, 64, 2051]),
+    st.dictionaries(st.integers(0, 4000), st.integers(1, 10**9)),
+)
 @settings(deadline=None)
 def test_any_histogram_is_placed_exactly(capacity, counts):
     histogram = np.zeros(capacity + 1, np.int64)

@@ -49,7 +49,9 @@ def test_encoding_equals_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
 
-@given(st.lists(st.lists(st.integers(0, 300) | st.sampled_from([35, 259, 28705, 31999])), min_size=1))
+@given(
+    st.lists(st.lists(st.integers(0, 300) | st.sampled_from([35, 259, 28705, 31999])), min_size=1)
+)
 @settings(deadline=None, max_examples=500)
 def test_decoding_any_ids_equals_the_library(codec, library, rows):
     decoded = codec.decode(pa.array(rows, pa.list_(pa.int32())))

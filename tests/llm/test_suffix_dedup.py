@@ -24,7 +24,9 @@ def brute_force(rows, length):
                 own.add(window := content[start : start + length])
                 if window in seen:
                     covered[start : start + length] = b"x" * length
-            spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
+            spans = [
+                {"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)
+            ]
             kept = bytes(byte for byte, gone in zip(content, covered) if not gone)
             result.append((doc_id, len(content), spans, kept))
         seen |= own
@@ -38,7 +40,9 @@ def patchwork(seed, count):
 
     def cut():
         passage, start = draw.choice(passages), draw.randrange(60)
-        return passage[start : start + draw.randint(30, 110)] + prose(draw.random(), draw.randrange(2))
+        return passage[start : start + draw.randint(30, 110)] + prose(
+            draw.random(), draw.randrange(2)
+        )
 
     return [(number, "".join(cut() for _ in range(draw.randint(1, 6)))) for number in range(count)]
 
@@ -63,7 +67,9 @@ def test_the_loser_tree_sorts_and_reports_common_prefixes(runs):
 )
 def test_removed_bytes_equal_brute_force(spark, length, block_bytes, common_anchor):
     rows = patchwork(length, 150) + ODD_ROWS + [(9100, "x" * 70)]
-    cut = remove_repeated_passages(documents(spark, rows), length, False, block_bytes, common_anchor)
+    cut = remove_repeated_passages(
+        documents(spark, rows), length, False, block_bytes, common_anchor
+    )
     assert tuples(cut, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, length)
 
 

@@ -84,7 +84,9 @@ def test_files_hold_odd_rows_in_order_and_stray_shards_are_ignored(spark, tmp_pa
     rows = [(number * 37 % 101, prose(number, 60)) for number in range(40)]
     rows += [*ODD_ROWS, (500, prose("long", 30_000))]
     vocabulary = vocabulary_file(queries.WORD_VOCABULARY)
-    manifest = write_token_files(documents(spark, rows), tmp_path, vocabulary, 1, 1000, 512).collect()
+    manifest = write_token_files(
+        documents(spark, rows), tmp_path, vocabulary, 1, 1000, 512
+    ).collect()
     assert len(manifest) > 3
     shard = tmp_path / manifest[0].file
     (tmp_path / "left-by-a-lost-task.tokens").write_bytes(shard.read_bytes())
