@@ -20,7 +20,7 @@ from riskweave.operators.rollup import extend, summarize
 NUMBER = "num_instalment_number"
 INSTALMENT_KEY = (PREVIOUS_LOAN, NUMBER)
 
-# What a loan still owes, in exact money units. It is no feature, but lets applicants' totals be exact.
+# What a loan still owes, in exact money units. No feature, but applicants' totals need it.
 OUTSTANDING_UNITS = "outstanding_units"
 
 SCHEDULE_CHANGES = (

@@ -73,8 +73,9 @@ def tier(value: ColumnOrName, ends: Sequence[int] = ARREARS_TIER_ENDS) -> Column
 def to_money_units(amount: ColumnOrName) -> Column:
     """An amount rounded half up to four places, as a whole number of ten-thousandths.
 
-    It is a decimal, so sums and differences are exact in any order and at any size. The usual amount
-    has no more places, and takes a short cut around the slow conversion of a double to a decimal.
+    It is a decimal, so sums and differences are exact in any order and at any size. The usual
+    amount has no more places, and takes a short cut around the slow conversion of a double to a
+    decimal.
     """
     amount, units_type = as_column(amount), "decimal(32, 0)"
     units = F.rint(amount * MONEY_UNITS)

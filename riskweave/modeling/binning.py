@@ -30,7 +30,9 @@ class BinnedFeature:
 
     def __post_init__(self) -> None:
         if self.bin_count > np.iinfo(BIN).max:
-            raise ValueError(f"{self.name} has {len(self.landmarks)} codes, too many for a category")
+            raise ValueError(
+                f"{self.name} has {len(self.landmarks)} codes, too many for a category"
+            )
 
     @property
     def bin_count(self) -> int:

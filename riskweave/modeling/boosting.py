@@ -80,7 +80,9 @@ def fit_many(
             rows = checkpoint(_with_trees(rows, grown))
         running = [model for model, end in enumerate(last_rounds) if end is None]
         grown = dict(in_parallel(rows.sparkSession, grow, running))
-        judged = precision_curves(rows.where(F.col("part") == VALID), data.counts.rows(VALID), grown)
+        judged = precision_curves(
+            rows.where(F.col("part") == VALID), data.counts.rows(VALID), grown
+        )
         for model in running:
             trees[model] += grown[model]
             curves[model] += judged[model]

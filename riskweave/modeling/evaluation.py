@@ -76,7 +76,7 @@ class Evaluation:
 
     @cached_property
     def explainable(self) -> Booster:
-        """The model at its best round, with the row counts that Shapley values weigh branches by."""
+        """The model at its best round, with the row counts that Shapley values need."""
         return with_train_counts(self.fit.booster, self.data)
 
     @cached_property

@@ -52,7 +52,9 @@ class _Input:
         return (shown + self.missing_last) % self.feature.bin_count
 
 
-def grow_trees(rows: DataFrame, data: TrainingSet, settings: Settings, rounds_done: int) -> list[Tree]:
+def grow_trees(
+    rows: DataFrame, data: TrainingSet, settings: Settings, rounds_done: int
+) -> list[Tree]:
     """The next tree or trees, from train rows with the applicant, label, bins and ``log_odds``."""
     count = min(settings.trees_per_gradient, settings.max_rounds - rounds_done)
     random = np.random.default_rng([settings.seed, rounds_done])
@@ -125,7 +127,7 @@ def _input_metadata(inputs: list[_Input]) -> dict:
 
 
 class _Node:
-    """A node of MLlib's tree, with its penalised Newton step and the fall in loss that it brings."""
+    """A node of MLlib's tree, with its penalised Newton step and the loss that this saves."""
 
     def __init__(self, grown: JavaObject, settings: Settings, padding: int) -> None:
         sums = grown.impurityStats()

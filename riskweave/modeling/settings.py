@@ -24,8 +24,8 @@ class Settings:
     at ``max_rounds``, or after ``patience`` rounds without a better validation average precision.
 
     Every tree is grown on the gradients left by all trees before it. For a quick first look, raise
-    ``trees_per_gradient``: that many trees then share one gradient, one sample of rows and one set of
-    Spark jobs, at some cost in quality.
+    ``trees_per_gradient``: that many trees then share one gradient, one sample of rows and one set
+    of Spark jobs, at some cost in quality.
     """
 
     learning_rate: float = 0.01

@@ -85,7 +85,9 @@ class TrainingSet:
         train = values.where(F.col("part") == TRAIN)
         landmarks, known = find_landmarks(train, len(kinds), ORDERED_LANDMARKS, unordered)
         features = tuple(
-            BinnedFeature(name, place in unordered, landmarks[place], known[place] < counts.rows(TRAIN))
+            BinnedFeature(
+                name, place in unordered, landmarks[place], known[place] < counts.rows(TRAIN)
+            )
             for place, name in enumerate(kinds)
         )
 

@@ -47,7 +47,9 @@ def associations(
 
     def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         columns = zip(cuts, to_matrix(batch["values"]).T)
-        groups = np.array([~np.isnan(cells) * (np.searchsorted(own, cells) + 1) for own, cells in columns])
+        groups = np.array(
+            [~np.isnan(cells) * (np.searchsorted(own, cells) + 1) for own, cells in columns]
+        )
         first_cells = groups[:split] + first_starts[:-1, np.newaxis]
         for band, second in zip(np.split(counts, second_starts[1:-1]), groups[split:]):
             cells = (second * band.shape[1] + first_cells).ravel()
@@ -65,5 +67,7 @@ def _cramers_v(counts: np.ndarray) -> float | None:
         return None
     shares = counts / counts.sum()
     independent = np.outer(shares.sum(axis=1), shares.sum(axis=0))
-    strength = math.sqrt(((shares - independent) ** 2 / independent).sum() / (min(counts.shape) - 1))
+    strength = math.sqrt(
+        ((shares - independent) ** 2 / independent).sum() / (min(counts.shape) - 1)
+    )
     return min(strength, 1.0) if strength >= NEGLIGIBLE_BELOW else 0.0

@@ -25,10 +25,10 @@ CELL = np.dtype([("lowest", "f8"), ("highest", "f8"), ("rows", "i8")])
 def find_landmarks(
     rows: DataFrame, width: int, limit: int, unordered: Collection[int] = ()
 ) -> tuple[list[np.ndarray], list[int]]:
-    """Ascending values for each of the ``width`` places of the array ``values``, and its known rows.
+    """Ascending values for each place of the array ``values``, and its number of known rows.
 
-    An ``unordered`` place keeps all its distinct values, and so does one with at most ``limit``. Any
-    other gets at most ``limit`` quantiles, among them every very common value.
+    An ``unordered`` place keeps all its distinct values, and so does one with at most ``limit``.
+    Any other gets at most ``limit`` quantiles, among them every very common value.
     """
 
     def is_crowded(cells: np.ndarray) -> np.ndarray:
@@ -36,7 +36,9 @@ def find_landmarks(
 
     counted = _refined_cells(rows, width, limit, unordered, is_crowded)
     landmarks = [
-        cells["highest"].copy() if place in unordered or len(cells) <= limit else _quantiles(cells, limit)
+        cells["highest"].copy()
+        if place in unordered or len(cells) <= limit
+        else _quantiles(cells, limit)
         for place, cells in enumerate(counted)
     ]
     return landmarks, [int(cells["rows"].sum()) for cells in counted]
@@ -58,7 +60,9 @@ def exact_quantiles(
         rows, width, groups, unordered, lambda cells: np.isin(range(len(cells)), holders(cells))
     )
     return [
-        cells["highest"][... if place in unordered or len(cells) <= groups else holders(cells)].copy()
+        cells["highest"].copy()
+        if place in unordered or len(cells) <= groups
+        else cells["highest"][holders(cells)]
         for place, cells in enumerate(counted)
     ]
 
@@ -79,7 +83,7 @@ def _refined_cells(
     for shift in GRID_SHIFTS:
         if not coarse:
             break
-        for place, finer in _count_cells(rows, coarse.copy(), shift).items():
+        for place, finer in _count_cells(rows, coarse, shift).items():
             found = np.concatenate([cells[place], finer])
             found = found[np.argsort(found["lowest"])]
             is_coarse = found["lowest"] < found["highest"]
@@ -90,7 +94,9 @@ def _refined_cells(
     return cells
 
 
-def _count_cells(rows: DataFrame, within: Mapping[int, np.ndarray], shift: int) -> dict[int, np.ndarray]:
+def _count_cells(
+    rows: DataFrame, within: Mapping[int, np.ndarray], shift: int
+) -> dict[int, np.ndarray]:
     """The occupied grid cells inside the given ranges of each place."""
 
     def count(batches: Batches) -> Batches:
@@ -103,7 +109,9 @@ def _count_cells(rows: DataFrame, within: Mapping[int, np.ndarray], shift: int)
                 cells, firsts, sizes = np.unique(
                     values.view(np.int64) >> shift, return_index=True, return_counts=True
                 )
-                columns = [np.full(len(cells), place), cells, values[firsts], values[firsts + sizes - 1]]
+                columns = [
+                    np.full(len(cells), place), cells, values[firsts], values[firsts + sizes - 1]
+                ]
                 if len(cells):
                     yield pa.record_batch([*columns, sizes], names=["place", "cell", *CELL.names])
 
@@ -111,7 +119,11 @@ def _count_cells(rows: DataFrame, within: Mapping[int, np.ndarray], shift: int)
     merged = (
         map_batches(rows.select("values"), count, schema)
         .groupBy("place", "cell")
-        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.sum("rows").alias("rows"))
+        .agg(
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            F.sum("rows").alias("rows"),
+        )
         .toArrow()
     )
     places, cells = merged["place"].to_numpy(), np.empty(len(merged), CELL)

@@ -60,7 +60,9 @@ def build_both_masters(
 
 def store_history_features(tables: RawTables, warehouse: Warehouse) -> list[DataFrame]:
     """Store the two per-applicant relations, which arriving applications are then joined to."""
-    in_key_order = (rows.sortWithinPartitions(APPLICANT) for rows in HistoryFeatures(tables).per_applicant)
+    in_key_order = (
+        rows.sortWithinPartitions(APPLICANT) for rows in HistoryFeatures(tables).per_applicant
+    )
     return warehouse.write_all(dict(zip(HISTORY_TABLES, in_key_order)))
 
 

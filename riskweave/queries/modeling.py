@@ -138,14 +138,16 @@ def default_model_end_to_end(
     return training.build_default_model(model_inputs(spark, data_dir, output, with_test=True))
 
 
-def stage_holdout_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stage_holdout_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The whole run with a fifth of the applicants set aside, to judge its stages without optimism.
 
     Returns every applicant's score by each stage, with that stage's validation and holdout metrics.
     The holdout is flagged at the threshold chosen on the validation part.
     """
     inputs = replace(model_inputs(spark, data_dir, output, with_test=True), holdout_share=0.2)
-    stages = training.fit_stages(inputs)
+    stages, is_default = training.fit_stages(inputs), F.col(TARGET) == 1
 
     def report(numbered: tuple[int, Evaluation]) -> DataFrame:
         number, stage = numbered
@@ -153,7 +155,8 @@ def stage_holdout_metrics(spark: SparkSession, data_dir: str, output: str | None
         precision = recall = f1 = None
         if valid.defaults and holdout.defaults:
             is_flagged = (F.col("part") == HOLDOUT) & (F.col("probability") >= valid.threshold)
-            flagged, hits = stage.scores.where(is_flagged).selectExpr("count(*)", f"count_if({TARGET} = 1)").first()
+            counts = stage.scores.where(is_flagged).select(F.count("*"), F.count_if(is_default))
+            flagged, hits = counts.first()
             precision, recall = hits / max(flagged, 1), hits / holdout.defaults
             f1 = 2 * hits / (flagged + holdout.defaults)
         described = _constants("int", stage_no=number, n_features=len(stage.data.features))
@@ -177,13 +180,18 @@ def export_model_trees(spark: SparkSession, data_dir: str, output: str | None =
 def logistic_baseline_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The log-odds and validation metrics of the trees and of a logistic regression, side by side."""
+    """The log-odds and validation metrics of the trees and of a logistic regression."""
 
     def judged(scores: DataFrame) -> DataFrame:
-        valid = _validation_rows(scores).selectExpr("part", "log_odds AS score", f"{TARGET} = 1 AS label")
+        valid = _validation_rows(scores).selectExpr(
+            "part", "log_odds AS score", f"{TARGET} = 1 AS label"
+        )
         row = ranking_metrics(valid, ["part"]).drop("part").first()
         found = _if_both_classes(Metrics(**row.asDict()) if row else Metrics())
-        return extend(scores, _constants("double", average_precision=found.average_precision, roc_auc=found.roc_auc))
+        return extend(
+            scores,
+            _constants("double", average_precision=found.average_precision, roc_auc=found.roc_auc),
+        )
 
     models = training.fit_trees_and_logistic(model_inputs(spark, data_dir, output))
     return stack_labelled({name: judged(scores) for name, scores in models.items()}, "model")

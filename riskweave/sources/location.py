@@ -43,9 +43,13 @@ class Location:
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries below the folder that match a glob, each as the names that lead to it."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        found = self._file_system.globStatus(Location(self.spark, f"{literal}/{pattern}")._hadoop_path)
+        found = self._file_system.globStatus(
+            Location(self.spark, f"{literal}/{pattern}")._hadoop_path
+        )
         depth = pattern.count("/") + 1
-        return sorted(tuple(entry.getPath().toString().split("/")[-depth:]) for entry in found or ())
+        return sorted(
+            tuple(entry.getPath().toString().split("/")[-depth:]) for entry in found or ()
+        )
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""

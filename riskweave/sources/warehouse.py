@@ -59,14 +59,19 @@ def _finished(folder: Location) -> Version:
 
 
 def add_version(
-    home: Location, write: Callable[[Location], object], manifest: dict, after: Version | None = None
+    home: Location,
+    write: Callable[[Location], object],
+    manifest: dict,
+    after: Version | None = None,
 ) -> Version:
     """Let ``write`` fill the next numbered folder under ``home``, then mark it as finished.
 
     A caller that knows the newest version passes it as ``after``, which saves listing them all.
     """
     folders = [after.folder] if after else _version_folders(home)
-    numbered = (home / f"v{number:06d}" for number in count(int(folders[0].name[1:]) + 1 if folders else 1))
+    numbered = (
+        home / f"v{number:06d}" for number in count(int(folders[0].name[1:]) + 1 if folders else 1)
+    )
     folder = next(candidate for candidate in numbered if not candidate.exists())
     write(folder)
     (folder / MANIFEST).write_bytes(json.dumps(manifest).encode())
@@ -158,7 +163,9 @@ class Warehouse:
     def _add(self, name: str, rows: DataFrame, **update: object) -> Version:
         manifest = {"schema": rows.schema.jsonValue(), **update}
         newest = self._last_written.get(name)
-        added = add_version(self.root / name, lambda to: rows.write.parquet(str(to)), manifest, newest)
+        added = add_version(
+            self.root / name, lambda to: rows.write.parquet(str(to)), manifest, newest
+        )
         if self._is_sole_writer and PARTS not in name.split("/"):
             self._last_written[name] = added
         return added

@@ -16,11 +16,15 @@ def groups_of(values: pd.Series, unordered: bool) -> pd.Series:
 
 
 def reckoned(table, first, second, unordered=()):
-    counts = pd.crosstab(*(groups_of(table[name], name in unordered) for name in (first, second))).to_numpy()
+    counts = pd.crosstab(
+        *(groups_of(table[name], name in unordered) for name in (first, second))
+    ).to_numpy()
     if min(counts.shape) < 2:
         return *counts.shape, None
     phi_squared = (counts**2 / np.outer(counts.sum(axis=1), counts.sum(axis=0))).sum() - 1
-    return *counts.shape, pytest.approx(np.sqrt(max(phi_squared, 0) / (min(counts.shape) - 1)), abs=1e-7)
+    return *counts.shape, pytest.approx(
+        np.sqrt(max(phi_squared, 0) / (min(counts.shape) - 1)), abs=1e-7
+    )
 
 
 def test_deciles_are_exact_for_crowded_tied_and_negative_values(spark):
@@ -40,10 +44,16 @@ def test_deciles_are_exact_for_crowded_tied_and_negative_values(spark):
 
 
 def test_every_permitted_feature_is_ranked_for_every_protected_one(spark, odd_dir, odd_inputs):
-    audit = selection.proxy_association_audit(spark, odd_dir).orderBy("protected_feature", "proxy_rank").collect()
+    audit = selection.proxy_association_audit(spark, odd_dir).orderBy(
+        "protected_feature", "proxy_rank"
+    ).collect()
     matrix = odd_inputs.train.toPandas()
     assert [row.proxy_rank for row in audit] == list(range(1, 212)) * 63
-    strengths = [-1 if row.association is None else round(row.association, 6) for row in audit[:211]]
+    strengths = [
+        -1 if row.association is None else round(row.association, 6) for row in audit[:211]
+    ]
     assert strengths == sorted(strengths, reverse=True)
     for row in audit[::37]:
-        assert row[2:5] == reckoned(matrix, row.feature, row.protected_feature, odd_inputs.encoder.features)
+        assert row[2:5] == reckoned(
+            matrix, row.feature, row.protected_feature, odd_inputs.encoder.features
+        )

@@ -60,7 +60,9 @@ def test_text_survives_in_a_file_that_several_tasks_read(spark, tmp_path, line_e
 
 @pytest.mark.parametrize("copies", [1, 9000])
 def test_mixed_line_endings_give_the_same_types_at_any_size(spark, tmp_path, copies):
-    (tmp_path / "t.csv").write_bytes(b"note,number\n" + (b"x" * 1000 + b",1\n") * copies + b"y,2\r\n")
+    (tmp_path / "t.csv").write_bytes(
+        b"note,number\n" + (b"x" * 1000 + b",1\n") * copies + b"y,2\r\n"
+    )
     table = read_csv(Location(spark, tmp_path / "t.csv"))
     assert table.dtypes == [("note", "string"), ("number", "bigint")]
     assert table.groupBy().sum().first()[0] == copies + 2

@@ -192,7 +192,10 @@ def test_tiny_shortfalls_of_a_huge_loan_add_up_exactly(spark, partitions):
         "1L AS sk_id_prev",
         "1L AS sk_id_curr",
         "id AS num_instalment_number",
-        *(f"1D AS {name}" for name in ("num_instalment_version", "days_instalment", "days_entry_payment")),
+        *(
+            f"1D AS {name}"
+            for name in ("num_instalment_version", "days_instalment", "days_entry_payment")
+        ),
         "(5e11 + id * 37) / 1e4 AS amt_instalment",
         "(5e11 + id * 37 - int(id % 1000 = 0)) / 1e4 AS amt_payment",
     )

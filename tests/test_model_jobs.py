@@ -28,7 +28,7 @@ USEFUL_AUC = 0.55
 
 @pytest.fixture(scope="module", autouse=True)
 def trees_grown_once():
-    """Many jobs start with the same fit, and fits repeat exactly, so the tests share their trees."""
+    """Many jobs start with the same fit, which repeats exactly, so tests share their trees."""
     grown, grow = {}, boosting.grow_trees
 
     def remembered(rows, data, settings, rounds_done):
@@ -150,12 +150,16 @@ def test_tuned_model_scores_the_same_after_loading(spark, odd_dir, tmp_path):
 def test_the_saved_model_is_a_refit_and_not_the_winning_trial(odd_inputs, warehouse, monkeypatch):
     def search_without_models(*arguments):
         study = search(*arguments)
-        bare = (replace(trial, all_rounds=trial.all_rounds.first_rounds(0)) for trial in study.trials)
+        bare = (
+            replace(trial, all_rounds=trial.all_rounds.first_rounds(0)) for trial in study.trials
+        )
         return replace(study, trials=tuple(bare))
 
     search, inputs = training.search, replace(odd_inputs, warehouse=warehouse)
     monkeypatch.setattr(training, "search", search_without_models)
-    study = training.tune_and_save(inputs, inputs.fair_training_set(), 2, Settings(max_rounds=2)).study
+    study = training.tune_and_save(
+        inputs, inputs.fair_training_set(), 2, Settings(max_rounds=2)
+    ).study
     saved = Scorer.load(warehouse.spark, warehouse.root)
     assert saved.settings == study.best_settings
     assert len(saved.booster.trees) == study.trials[study.best_trial].best_round
@@ -167,7 +171,9 @@ def walk(nodes, matrix, reached, node_id=0):
     yield node, reached
     if node.feature is not None:
         values = matrix[node.feature].astype(float)
-        known_left = values <= node.threshold if node.left_codes is None else values.isin(node.left_codes)
+        known_left = (
+            values <= node.threshold if node.left_codes is None else values.isin(node.left_codes)
+        )
         left = np.where(values.isna(), node.missing_left, known_left)
         yield from walk(nodes, matrix, reached & left, node.left_id)
         yield from walk(nodes, matrix, reached & ~left, node.right_id)
@@ -178,13 +184,19 @@ def test_exported_trees_reproduce_the_saved_model(spark, medium_dir, medium_inpu
     for node in table:
         trees.setdefault(node.round_no, {})[node.node_id] = node
     matrix = medium_inputs.train.orderBy("sk_id_curr").toPandas()
-    visits = [visit for nodes in trees.values() for visit in walk(nodes, matrix, np.ones(len(matrix), bool))]
+    visits = [
+        visit
+        for nodes in trees.values()
+        for visit in walk(nodes, matrix, np.ones(len(matrix), bool))
+    ]
     log_odds = table[0].base_log_odds + sum((node.leaf_value or 0) * rows for node, rows in visits)
     scores = Scorer.load(spark, tmp_path).score(medium_inputs.master_train).orderBy("sk_id_curr")
     np.testing.assert_allclose(sigmoid(log_odds), scores.toPandas().probability, atol=1e-12)
     assert len(visits) == len(table)
     for node, rows in visits:
-        assert (node.applicants, node.mean_log_odds) == (rows.sum(), pytest.approx(log_odds[rows].mean()))
+        assert (node.applicants, node.mean_log_odds) == (
+            rows.sum(), pytest.approx(log_odds[rows].mean())
+        )
         assert node.sampled_defaults <= node.sampled_rows <= node.applicants
     for number, nodes in trees.items():
         assert 700 < nodes[0].sampled_rows == trees[number - (number - 1) % 5][0].sampled_rows < 900
@@ -194,14 +206,23 @@ def test_logistic_scores_follow_from_the_coefficients(spark, medium_dir, medium_
     scores = modeling.logistic_baseline_comparison(spark, medium_dir, str(tmp_path))
     scores = scores.orderBy("sk_id_curr").toPandas()
     matrix, log_odds = medium_inputs.train.orderBy("sk_id_curr").toPandas().astype(float), 0
-    for feature, term, code, weight in Warehouse(spark, tmp_path).read("logistic_coefficients").collect():
+    for feature, term, code, weight in Warehouse(spark, tmp_path).read(
+        "logistic_coefficients"
+    ).collect():
         values = matrix[feature or "target"]
-        factors = {"intercept": 1, "slope": values.fillna(0), "missing": values.isna(), "code": values == code}
+        factors = {
+            "intercept": 1,
+            "slope": values.fillna(0),
+            "missing": values.isna(),
+            "code": values == code,
+        }
         log_odds = log_odds + weight * factors[term]
     np.testing.assert_allclose(log_odds, scores.log_odds[scores.model == "logistic"], atol=1e-8)
     for model in "trees", "logistic":
         valid = scores[(scores.model == model) & (scores.part == "valid")]
-        assert valid.roc_auc.iloc[0] == pytest.approx(brute_force.roc_auc(valid.log_odds, valid.target))
+        assert valid.roc_auc.iloc[0] == pytest.approx(
+            brute_force.roc_auc(valid.log_odds, valid.target)
+        )
         assert valid.roc_auc.iloc[0] > USEFUL_AUC
 
 
@@ -212,8 +233,12 @@ def test_with_a_thousand_defaults_both_models_beat_an_external_score(spark, larg
     brief = Settings(learning_rate=0.15, max_rounds=14)
     for scores in training.fit_trees_and_logistic(inputs, brief).values():
         valid = scores.where("part = 'valid'").toPandas()
-        assert brute_force.roc_auc(valid.log_odds, valid.target) > brute_force.roc_auc(-known.ext_source_2, known.target)
-        assert brute_force.average_precision(valid.log_odds, valid.target) > 1.5 * known.target.mean()
+        assert brute_force.roc_auc(valid.log_odds, valid.target) > brute_force.roc_auc(
+            -known.ext_source_2, known.target
+        )
+        assert brute_force.average_precision(
+            valid.log_odds, valid.target
+        ) > 1.5 * known.target.mean()
     nodes = training.export_trees(inputs, training.train_fair_model(inputs, brief).data)
     sides = nodes.where("feature IN ('ext_source_1', 'ext_source_3')").select("missing_left")
     assert sides.distinct().count() == 2
@@ -258,20 +283,34 @@ def test_protected_first_with_a_holdout_and_sampled_correlations(odd_inputs, war
     assert warehouse.read("stage_holdout_metrics").where("holdout_rows > 0").count() == 5
 
 
-def test_holdout_metrics_follow_from_rows_that_nothing_learned_from(spark, medium_inputs, monkeypatch):
+def test_holdout_metrics_follow_from_rows_that_nothing_learned_from(
+    spark, medium_inputs, monkeypatch
+):
     def run(master):
         inputs = ModelInputs(Warehouse(spark), master)
         monkeypatch.setattr(modeling, "model_inputs", lambda *_, **__: inputs)
-        return modeling.stage_holdout_metrics(spark, "").orderBy("stage_no", "sk_id_curr").toPandas()
+        return modeling.stage_holdout_metrics(spark, "").orderBy(
+            "stage_no", "sk_id_curr"
+        ).toPandas()
 
     brief = Settings(max_rounds=2)
-    monkeypatch.setattr(training, "fit_stages", partial(training.fit_stages, settings=brief, trials=2, search_base=brief))
+    monkeypatch.setattr(
+        training,
+        "fit_stages",
+        partial(training.fit_stages, settings=brief, trials=2, search_base=brief),
+    )
     features = ["ext_sources_mean", "ext_source_2", "ext_source_3", "amt_credit", "employer_type"]
     master = medium_inputs.master_train.select("sk_id_curr", "target", *features)
     held_out = split_part("sk_id_curr", holdout_share=0.2) == "holdout"
-    changes = {"target": 1 - F.col("target"), "employer_type": F.lit("new"), "ext_source_2": F.lit(9.0)}
+    changes = {
+        "target": 1 - F.col("target"), "employer_type": F.lit("new"), "ext_source_2": F.lit(9.0)
+    }
     rows = run(master)
-    altered = run(master.withColumns({name: F.when(held_out, to).otherwise(F.col(name)) for name, to in changes.items()}))
+    altered = run(
+        master.withColumns(
+            {name: F.when(held_out, to).otherwise(F.col(name)) for name, to in changes.items()}
+        )
+    )
 
     learned = ["stage", "n_features", "sk_id_curr", "probability", "valid_ap", "threshold"]
     assert rows[rows.part != "holdout"][learned].equals(altered[altered.part != "holdout"][learned])

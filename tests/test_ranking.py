@@ -84,7 +84,9 @@ def test_costly_scores_are_computed_once_however_many_ranges(spark, scores, monk
             yield batch
 
     expected = exact_areas(scores)
-    for found in records(ranking_metrics(source.mapInArrow(counting, source.schema), ["name"], len(scores))):
+    for found in records(
+        ranking_metrics(source.mapInArrow(counting, source.schema), ["name"], len(scores))
+    ):
         assert_values(found, expected[found["name"]])
     assert computed.value == len(scores)
 

@@ -65,7 +65,9 @@ def test_a_part_is_appended_once(spark, warehouse):
 
 def test_the_upkeep_of_a_sole_writer_does_not_grow_with_its_batches(spark, warehouse, monkeypatch):
     touched, resolve = [], Location.__truediv__
-    monkeypatch.setattr(Location, "__truediv__", lambda *path: touched.append(path) or resolve(*path))
+    monkeypatch.setattr(
+        Location, "__truediv__", lambda *path: touched.append(path) or resolve(*path)
+    )
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPDATES", 10)
     stream, costs = warehouse.as_sole_writer(), []
     for batch in range(101):
