@@ -5,7 +5,8 @@ Text reaches the JVM in one call, where the column API makes several calls for e
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def text_literal(text: str) -> str:
     return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
 
+def array_literal(numbers: Sequence[float], item_type: str) -> str:
+    """A constant array, as one text for the optimiser to fold instead of a literal per number."""
+    return f"from_json('{json.dumps(numbers)}', 'array<{item_type}>')"
+
+
 def number_array(columns: Iterable[str]) -> Column:
     """Numeric and boolean columns side by side as an array of doubles."""
     numbers = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.keys import APPLICANT, TARGET
+from riskweave.modeling.binning import most_bins
 from riskweave.modeling.curves import best_rounds, precision_curves, stopping_round
 from riskweave.modeling.growth import grow_trees
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import SplitCounts, TrainingSet
-from riskweave.modeling.trees import Booster, Tree, add_trees
+from riskweave.modeling.trees import Booster, Tree, add_trees, add_trees_sql
 from riskweave.operators.arrays import Batches, map_batches, sum_over_batches, to_lists, to_matrix
 from riskweave.operators.sampling import TRAIN, VALID
 from riskweave.runtime import checkpoint, in_parallel
@@ -72,7 +73,7 @@ def fit_many(
     curves: list[list[float]] = [[] for _ in settings]
 
     def grow(model: int) -> tuple[int, list[Tree]]:
-        return model, _next_trees(rows, data, model, settings[model], len(trees[model]))
+        return model, _next_trees(rows, data, model, settings[model], curves[model])
 
     grown: dict[int, list[Tree]] = {}
     while None in (last_rounds := rule(curves, settings)):
@@ -109,12 +110,14 @@ def with_train_counts(booster: Booster, data: TrainingSet) -> Booster:
 
 
 def _next_trees(
-    rows: DataFrame, data: TrainingSet, model: int, settings: Settings, rounds_done: int
+    rows: DataFrame, data: TrainingSet, model: int, settings: Settings, curve: Sequence[float]
 ) -> list[Tree]:
-    """One model's trees up to the next checkpoint. Each is added to the log-odds inside the JVM."""
+    """One model's trees up to the next checkpoint, or up to the round at which it could stop."""
     train, grown = rows.where(F.col("part") == TRAIN), []
-    while len(grown) < min(CHECKPOINT_EVERY_TREES, settings.max_rounds - rounds_done):
-        log_odds = " + ".join([f"log_odds[{model}]", *(tree.sql() for tree in grown)])
+    rounds_done, best_round = len(curve), max(best_rounds(curve), default=1)
+    earliest_stop = min(best_round + settings.patience, settings.max_rounds)
+    while len(grown) < min(CHECKPOINT_EVERY_TREES, max(earliest_stop - rounds_done, 1)):
+        log_odds = add_trees_sql(f"log_odds[{model}]", grown, most_bins(data.features))
         current = train.selectExpr(APPLICANT, TARGET, "bins", f"{log_odds} AS log_odds")
         grown += grow_trees(current, data, settings, rounds_done + len(grown))
     return grown

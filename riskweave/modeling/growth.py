@@ -9,16 +9,24 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from riskweave.functions.sql_text import array_literal
 from riskweave.keys import TARGET
-from riskweave.modeling.binning import BINS_TYPE, MISSING, BinnedFeature, most_bins
+from riskweave.modeling.binning import (
+    BINS_TYPE,
+    MISSING,
+    ORDERED_LANDMARKS,
+    BinnedFeature,
+    most_bins,
+)
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import Tree
@@ -27,6 +35,8 @@ from riskweave.operators.sampling import TRAIN
 # Log-odds are held within this range when forming Newton targets, which grow exponentially.
 MAX_LOG_ODDS = 10.0
 
+ABOVE_ALL_BINS = ORDERED_LANDMARKS + 2
+
 
 @dataclass(frozen=True)
 class _Input:
@@ -41,15 +51,15 @@ class _Input:
     missing_last: bool = False
 
     @property
-    def sql(self) -> str:
-        own, count = f"bins[{self.place}]", self.feature.bin_count
-        return f"({own} + {count - 1}) % {count}" if self.missing_last else own
+    def has_second_form(self) -> bool:
+        feature = self.feature
+        return feature.has_missing and not feature.categorical and len(feature.landmarks) > 1
 
     def left_bins(self, split: JavaObject) -> np.ndarray:
         if self.feature.categorical:
             return np.array(split.leftCategories(), dtype=int)
-        shown = np.arange(int(split.threshold()) + 1)
-        return (shown + self.missing_last) % self.feature.bin_count
+        last = min(int(split.threshold()), self.feature.bin_count - 1)
+        return np.arange(MISSING + self.missing_last, last + 1)
 
 
 def grow_trees(
@@ -75,15 +85,15 @@ def grow_trees(
         )
     )
     # MLlib wants at least as many rows as bins. A sample that may fall short gets weightless rows.
-    bin_count = most_bins([shown.feature for shown in inputs])
+    bin_count = max(most_bins([shown.feature for shown in inputs]), ABOVE_ALL_BINS + 1)
     padding = bin_count * (settings.row_fraction * data.counts.rows(TRAIN) < 2 * bin_count + 64)
     if padding:
         all_missing = f"CAST(array_repeat({MISSING}, {len(data.features)}) AS {BINS_TYPE})"
         filler = rows.sparkSession.range(0, padding, 1, 1).selectExpr(all_missing, "0D", "0D")
         steps = steps.union(filler)
 
-    vector = array_to_vector("inputs").alias("features", metadata=_input_metadata(inputs))
-    shown = f"array({', '.join(shown.sql for shown in inputs)}) AS inputs"
+    vector = _input_vector(inputs).alias("features", metadata=_input_metadata(inputs))
+    leaf_minimum = settings.leaf_minimum(data.counts.total)
     forest = RandomForestRegressor(
         weightCol="weight",
         numTrees=count,
@@ -91,29 +101,38 @@ def grow_trees(
         featureSubsetStrategy=str(float(shares[1])),
         maxDepth=settings.max_depth,
         maxBins=bin_count,
-        minInstancesPerNode=settings.leaf_minimum(data.counts.total),
+        minInstancesPerNode=leaf_minimum,
         minWeightFractionPerNode=1e-12,
         seed=int(random.integers(2**31)),
-    ).fit(steps.selectExpr(shown, "label", "weight").select(vector, "label", "weight"))
-    leaf_minimum = settings.leaf_minimum(data.counts.total)
+    ).fit(steps.select(vector, "label", "weight"))
     roots = (tree.rootNode() for tree in forest._java_obj.trees())
     return [_prune(root, inputs, settings, leaf_minimum, padding) for root in roots]
 
 
 def _draw_inputs(data: TrainingSet, share: float, random: np.random.Generator) -> list[_Input]:
-    """A share of the features that vary, each in every form in which it is shown."""
+    """A share of the features that vary, followed by the second forms of those with gaps."""
     varying = [
         place
         for place, feature in enumerate(data.features)
         if len(feature.landmarks) + feature.has_missing > 1
     ]
-    inputs = []
-    for place in sorted(random.permutation(varying)[: math.ceil(share * len(varying))].tolist()):
-        feature = data.features[place]
-        inputs.append(_Input(place, feature))
-        if feature.has_missing and not feature.categorical and len(feature.landmarks) > 1:
-            inputs.append(_Input(place, feature, missing_last=True))
-    return inputs
+    drawn = sorted(random.permutation(varying)[: math.ceil(share * len(varying))].tolist())
+    plain = [_Input(place, data.features[place]) for place in drawn]
+    return plain + [replace(shown, missing_last=True) for shown in plain if shown.has_second_form]
+
+
+def _input_vector(inputs: list[_Input]) -> Column:
+    """MLlib sends the plan with every task, so it holds two lists instead of a term per input."""
+    plain, second = (
+        array_literal([shown.place for shown in inputs if shown.missing_last == wanted], "int")
+        for wanted in (False, True)
+    )
+    moved = f"IF(bins[place] = {MISSING}, {ABOVE_ALL_BINS}, bins[place])"
+    forms = (
+        F.expr(f"transform({places}, place -> double({cell}))")
+        for places, cell in ((plain, "bins[place]"), (second, moved))
+    )
+    return array_to_vector(F.concat(*forms))
 
 
 def _input_metadata(inputs: list[_Input]) -> dict:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskweave.functions.sql_text import number_array
+from riskweave.functions.sql_text import array_literal, number_array
 from riskweave.modeling.binning import BIN, BinnedFeature, to_bins
 from riskweave.operators.arrays import to_matrix
 
@@ -64,17 +64,6 @@ class Tree:
                 totals[..., node] = totals[..., self.left[node]] + totals[..., self.right[node]]
         return totals
 
-    def sql(self, node: int = 0) -> str:
-        """What the tree adds to a row with an array of ``bins``, as an expression."""
-        if self.is_leaf(node):
-            return f"{float(self.value[node])!r}D"
-        own, bins = f"bins[{self.feature[node]}]", sorted(self.left_bins[node].tolist())
-        if bins[-1] - bins[0] >= len(bins):
-            test = f"{own} IN ({', '.join(map(str, bins))})"
-        else:
-            test = f"{own} <= {bins[-1]}S" + (f" AND {own} >= {bins[0]}S" if bins[0] else "")
-        return f"IF({test}, {self.sql(self.left[node])}, {self.sql(self.right[node])})"
-
     @cached_property
     def depth(self) -> int:
         depths = np.zeros(len(self), dtype=int)
@@ -101,6 +90,30 @@ def add_trees(log_odds: np.ndarray, trees: Iterable[Tree], bins: np.ndarray) ->
     return log_odds
 
 
+def add_trees_sql(log_odds: str, trees: Sequence[Tree], bin_count: int) -> str:
+    """:func:`add_trees` as an expression over an array ``bins``.
+
+    The trees are constant tables that a small fixed expression walks. As nested conditions they
+    would have to be compiled in every round and be sent, node by node, with every task.
+    """
+    if not trees:
+        return log_odds
+    roots = np.cumsum([0, *map(len, trees)])[:-1]
+
+    def table(per_tree: Iterable[np.ndarray], item_type: str = "int") -> str:
+        return array_literal(np.concatenate(list(per_tree)).tolist(), item_type)
+
+    turns = b"".join(tree.goes_left(bin_count).tobytes() for tree in trees)
+    cell = f"node * {bin_count} + bins[{table(tree.feature for tree in trees)}[node]]"
+    left = table(tree.left + root for tree, root in zip(trees, roots))
+    right = table(tree.right + root for tree, root in zip(trees, roots))
+    child = f"IF(substr(X'{turns.hex()}', {cell} + 1, 1) = X'01', {left}[node], {right}[node])"
+    levels = f"array_repeat(0, {max(tree.depth for tree in trees)})"
+    leaf = f"aggregate({levels}, root, (node, level) -> {child})"
+    value = f"{table((tree.value for tree in trees), 'double')}[{leaf}]"
+    return f"aggregate({table([roots])}, {log_odds}, (total, root) -> total + {value})"
+
+
 @dataclass(frozen=True)
 class Booster:
     """A fitted model: starting log-odds, and one tree for each boosting round."""

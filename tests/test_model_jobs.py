@@ -11,6 +11,7 @@ from riskweave.modeling import boosting
 from riskweave.modeling.scorer import SaveFailed, Scorer
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.trees import sigmoid
+from riskweave.modeling.tuning import SEARCH_BASE, WARM_UP_ROUNDS
 from riskweave.operators.sampling import split_part
 from riskweave.plans import training
 from riskweave.plans.inputs import ModelInputs
@@ -27,15 +28,20 @@ USEFUL_AUC = 0.55
 
 
 @pytest.fixture(scope="module", autouse=True)
-def trees_grown_once():
-    """Many jobs start with the same fit, which repeats exactly, so tests share their trees."""
+def trees_grown_in_batches():
+    """Whole jobs need thousands of trees, so here they come in batches that equal fits share.
+
+    Single trees are held to their definition in ``test_modeling.py``.
+    """
     grown, grow = {}, boosting.grow_trees
 
     def remembered(rows, data, settings, rounds_done):
         features = tuple((feature.name, feature.landmarks.tobytes()) for feature in data.features)
         key = hash(features), frozenset(data.counts.counts.items()), settings, rounds_done
         if key not in grown:
-            grown[key] = grow(rows, data, settings, rounds_done)
+            is_trial = settings.max_rounds == SEARCH_BASE.max_rounds
+            batch = WARM_UP_ROUNDS + 1 if is_trial else settings.resample_every
+            grown[key] = grow(rows, data, replace(settings, trees_per_gradient=batch), rounds_done)
         return grown[key]
 
     with pytest.MonkeyPatch.context() as patch:
@@ -230,7 +236,7 @@ def test_with_a_thousand_defaults_both_models_beat_an_external_score(spark, larg
     inputs = ModelInputs.build(read_tables(spark, large_dir), warehouse, with_test=False)
     known = inputs.master_train.select("ext_source_2", "target").dropna().toPandas()
     assert known.target.sum() >= 1000
-    brief = Settings(learning_rate=0.15, max_rounds=14)
+    brief = Settings(learning_rate=0.1, max_rounds=20)
     for scores in training.fit_trees_and_logistic(inputs, brief).values():
         valid = scores.where("part = 'valid'").toPandas()
         assert brute_force.roc_auc(valid.log_odds, valid.target) > brute_force.roc_auc(
