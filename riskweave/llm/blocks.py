@@ -23,8 +23,10 @@ from riskweave.runtime import ship_package
 BLOCK_BYTES = 4 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
-COUNTS_SCHEMA = "reducer long, block long, keys binary, counts binary"
-TOTALS_SCHEMA = "reducer long, block long, totals binary"
+# Nearly all counts are tiny. Each travels as one byte, and those from this size on also in full.
+LARGE_COUNT = 255
+TOTALS_SCHEMA = "reducer long, block long, small binary, large binary"
+COUNTS_SCHEMA = f"{TOTALS_SCHEMA}, keys binary"
 
 
 def block_number(count: int) -> Column:
@@ -105,8 +107,8 @@ class Tally:
             {
                 "reducer": reducers,
                 "block": sender(block, len(reducers)),
+                **_packed(counts, offsets),
                 "keys": binary_cells(low_bytes, offsets),
-                "counts": binary_cells(counts.astype(np.uint32), offsets),
             }
         )
 
@@ -117,14 +119,29 @@ class Tally:
     @staticmethod
     def totals(answers: pa.Table) -> np.ndarray:
         """One block's totals, in the order of the counts that it sent."""
-        return flatten(answers.sort_by("reducer")["totals"], np.int64)[0]
+        return _unpacked(answers.sort_by("reducer"))
 
     def _sum(self, rows: pa.Table) -> pa.Table:
         low_bytes, offsets = flatten(rows["keys"])
         keys = np.zeros((len(low_bytes) // self.key_bytes, 8), np.uint8)
         keys[:, : self.key_bytes] = low_bytes.reshape(-1, self.key_bytes)
         _, places = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        counts = flatten(rows["counts"], np.uint32)[0].reshape(len(keys), -1)
+        counts = _unpacked(rows).reshape(len(keys), -1)
         totals = np.column_stack([np.bincount(places, column)[places] for column in counts.T])
-        answers = binary_cells(totals.astype(np.int64), offsets // self.key_bytes)
-        return rows.select(["reducer", "block"]).append_column("totals", answers)
+        answers = _packed(totals, offsets // self.key_bytes)
+        return pa.table({"reducer": rows["reducer"], "block": rows["block"], **answers})
+
+
+def _packed(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    is_large = counts >= LARGE_COUNT
+    large_offsets = np.searchsorted(is_large.nonzero()[0], offsets)
+    return {
+        "small": binary_cells(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets),
+        "large": binary_cells(counts[is_large].astype(np.int64), large_offsets),
+    }
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    counts = flatten(rows["small"])[0].astype(np.int64)
+    counts[counts == LARGE_COUNT] = flatten(rows["large"], np.int64)[0]
+    return counts
