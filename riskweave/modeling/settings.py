@@ -52,7 +52,11 @@ class Settings:
         share = min(1.0, table_rows / max(self.full_leaf_minimum_from, 1))
         return max(1, math.ceil(self.min_leaf_rows * share))
 
+    def sample_number(self, rounds_done: int) -> int:
+        """Which draw of rows the next tree is grown on."""
+        return (rounds_done - rounds_done % self.trees_per_gradient) // self.resample_every
+
     def is_sampled(self, rounds_done: int) -> Column:
         """Whether an applicant of the train part is among those that the next tree is grown on."""
-        draw = uniform(APPLICANT, f"rows/{rounds_done // self.resample_every}", self.seed)
+        draw = uniform(APPLICANT, f"rows/{self.sample_number(rounds_done)}", self.seed)
         return draw < self.row_fraction
