@@ -4,10 +4,11 @@
 2. Documents with the same set of shingles go on as one.
 3. Sets that share a :mod:`PartEnum signature <riskweave.llm.part_enum>` form a bucket. Every two
    similar sets meet in some bucket.
-4. Each set is compared with the hub of each of its buckets. That joins a group of near copies with a
-   number of comparisons that is linear in its size.
+4. Each set is compared with the hub of each of its buckets. That joins a group of near copies with
+   a number of comparisons that is linear in its size.
 5. Sets that share a bucket but are still in different components are compared too, in tiles of
-   bounded size. No link that could join two components is therefore missed.
+   bounded size. No link that could join two components is therefore missed. Small sketches give a
+   lower bound on their differences, so few of these pairs have to fetch their sets.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -23,21 +24,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.functions.scalar import total
 from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally
 from riskweave.llm.components import connected_components, with_components
 from riskweave.llm.documents import keep_only, look_up, stored, texts
 from riskweave.llm.hashing import chain, hashed_words
 from riskweave.llm.part_enum import PartEnum
 from riskweave.llm.ragged import list_cells, offsets_of, owners_of, ranges, run_starts, stretches
+from riskweave.operators.arrays import to_lists
 from riskweave.runtime import checkpoint
 
 SHINGLE_WORDS = 5
 SHINGLES_PER_STEP = 2**17
 TILE_SETS = 512
+SKETCH_WORDS = 16
 
 PROFILE_SCHEMA = """doc_id long, text_hash long, n_shingles long, digest binary,
     shingles array<long>, frequencies array<long>"""
-SIGNED_SCHEMA = """doc_id long, size long, shared long, shingles array<long>,
+SIGNED_SCHEMA = """doc_id long, size long, shared long, shingles array<long>, sketch array<long>,
     signatures array<struct<signature long, spent long>>"""
 
 
@@ -58,7 +62,9 @@ def near_duplicate_groups(
     """
     profiles = stored(_profiles(docs, scheme, shingle_words, block_bytes))
     hopeful = profiles.where(F.col("digest").isNotNull())
-    classes = hopeful.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("copies"))
+    classes = hopeful.groupBy("digest").agg(
+        F.min("doc_id").alias("b"), F.count("*").alias("copies")
+    )
     members = checkpoint(look_up(hopeful.select("doc_id", "digest"), classes, ["digest"]))
     firsts = members.where("doc_id = b").select("doc_id", "digest", "copies").distinct()
     sets = hopeful.join(firsts, ["doc_id", "digest"]).drop("text_hash", "digest")
@@ -139,7 +145,9 @@ def _sign(scheme: PartEnum, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             frequencies = sets["frequencies"].flatten().to_numpy()
             is_shared = frequencies > np.repeat(sets["copies"].to_numpy(), lengths)
             shingles = sets["shingles"].flatten().to_numpy()[is_shared]
-            offsets, sizes = offsets_of(is_shared)[offsets_of(lengths)], sets["n_shingles"].to_numpy()
+            offsets, sizes = (
+                offsets_of(is_shared)[offsets_of(lengths)], sets["n_shingles"].to_numpy()
+            )
             found = scheme.sign(shingles.view(np.uint64), frequencies[is_shared], offsets, sizes)
             offers = pa.StructArray.from_arrays(
                 [found.hashes.view(np.int64), found.spent], ["signature", "spent"]
@@ -150,11 +158,19 @@ def _sign(scheme: PartEnum, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                     "size": sizes,
                     "shared": np.diff(offsets),
                     "shingles": list_cells(shingles, offsets),
+                    "sketch": _sketches(shingles, offsets),
                     "signatures": list_cells(offers, found.offsets),
                 }
             ).filter(np.diff(found.offsets) > 0)
 
 
+def _sketches(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
+    bits, sets = 64 * SKETCH_WORDS, len(offsets) - 1
+    flips = np.bincount(owners_of(offsets) * bits + (shingles >> 32) % bits, minlength=sets * bits)
+    return to_lists(np.packbits(flips & 1).view(np.int64).reshape(sets, SKETCH_WORDS))
+
+
 def _bucket_members(signed: DataFrame, *more: str) -> DataFrame:
     """One row per offered ``signature``, with what is known of its ``set``.
 
@@ -163,15 +179,21 @@ def _bucket_members(signed: DataFrame, *more: str) -> DataFrame:
     """
     own = (F.col("size") - F.col("shared")).alias("own")
     offers = signed.select(own, "size", "doc_id", *more, F.inline("signatures"))
-    return offers.select("signature", F.struct("own", "doc_id", "size", "spent", *more).alias("set"))
+    return offers.select(
+        "signature", F.struct("own", "doc_id", "size", "spent", *more).alias("set")
+    )
+
+
+def _can_afford(one: Column, other: Column, differences: Column, scheme: PartEnum) -> Column:
+    """Whether two sets can be similar if they differ that much beyond their own shingles."""
+    allowance = (100 - scheme.percent) * (one["size"] + other["size"])
+    return (100 + scheme.percent) * (one["own"] + other["own"] + differences) <= allowance
 
 
 def _could_be_similar(one: Column, other: Column, scheme: PartEnum) -> Column:
     """Whether two sets can be similar, if this is the first signature that they share."""
     size_gap = F.abs(one["size"] - one["own"] - other["size"] + other["own"])
-    differences = one["own"] + other["own"] + F.greatest(size_gap, one["spent"], other["spent"])
-    allowance = (100 - scheme.percent) * (one["size"] + other["size"])
-    return (100 + scheme.percent) * differences <= allowance
+    return _can_afford(one, other, F.greatest(size_gap, one["spent"], other["spent"]), scheme)
 
 
 def _hub_pairs(signed: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -200,7 +222,13 @@ def _open_pairs(signed: DataFrame, scheme: PartEnum, tile_sets: int) -> DataFram
         F.ceil((F.sum("count") - F.max("count")) / tile_sets).alias("rows"),
         F.ceil(F.sum("count") / tile_sets).alias("columns"),
     )
-    contested = checkpoint(look_up(members, buckets.where("rows > 0"), ["signature"]))
+    sketches = signed.select(F.col("doc_id").alias("owner"), "sketch")
+    contested = checkpoint(
+        look_up(members, buckets.where("rows > 0"), ["signature"])
+        .join(sketches, F.col("set.doc_id") == F.col("owner"))
+        .withColumn("set", F.col("set").withField("sketch", F.col("sketch")))
+        .drop("owner", "sketch")
+    )
 
     def tiled(sets: DataFrame, fixed: str, free: str, name: str) -> DataFrame:
         place = F.pmod(F.xxhash64("set.doc_id"), F.col(fixed)).alias(fixed)
@@ -211,10 +239,16 @@ def _open_pairs(signed: DataFrame, scheme: PartEnum, tile_sets: int) -> DataFram
     everyone = tiled(contested, "columns", "rows", "other")
     one, other = F.col("one"), F.col("other")
     a, b = one["component_id"], other["component_id"]
+    flipped = (
+        one["sketch"][word].bitwiseXOR(other["sketch"][word]) for word in range(SKETCH_WORDS)
+    )
     return (
         outsiders.join(everyone, ["signature", "largest", "rows", "columns"])
         .where(((a < b) | (b == F.col("largest"))) & _could_be_similar(one, other, scheme))
-        .select(one["doc_id"].alias("left"), other["doc_id"].alias("right"), a.alias("a"), b.alias("b"))
+        .where(_can_afford(one, other, total(map(F.bit_count, flipped)), scheme))
+        .select(
+            one["doc_id"].alias("left"), other["doc_id"].alias("right"), a.alias("a"), b.alias("b")
+        )
         .distinct()
     )
 
