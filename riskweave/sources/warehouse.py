@@ -28,8 +28,9 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 MANIFEST = "_manifest.json"
 PARTS = "parts"
 
-# Readers apply a table's pending updates, so this many are merged into one. The whole table is
-# rewritten only once the updates have grown to a share of its size.
+# Readers open each of a table's pending updates, so at this many the newest are merged. An older
+# write joins the merge only once the newer ones have grown to a share of its size, so the number of
+# times that a row is rewritten grows with the logarithm of the table's size.
 MAX_PENDING_UPDATES = 16
 REWRITE_FROM_SHARE = 0.25
 
@@ -81,7 +82,8 @@ def add_version(
 class Warehouse:
     """The tables under one root folder; by default a new folder on shared storage.
 
-    A table is either filled by :meth:`write` and :meth:`upsert`, or by :meth:`append` alone.
+    A table is filled in one of three ways: by :meth:`write` and :meth:`upsert`, by :meth:`append`,
+    or by :meth:`append_batch`.
     """
 
     def __init__(self, spark: SparkSession, root: object | None = None) -> None:
@@ -117,6 +119,17 @@ class Warehouse:
         part = f"{name}/{PARTS}/{part_id}"
         return self.read(part) if self.exists(part) else self.write(part, rows)
 
+    def append_batch(self, name: str, number: int, rows: DataFrame) -> None:
+        """Add one of a series of batches with rising numbers. One that is sent again is skipped.
+
+        Small batches are merged as they pile up, so readers open few folders however many came.
+        """
+        versions = self._current_versions(name)
+        if not versions:
+            self._add(name, rows, batch=number)
+        elif number > versions[0].manifest["batch"]:
+            self._add_update(name, rows, versions, batch=number)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same ``key``. Null keys are equal.
 
@@ -127,26 +140,17 @@ class Warehouse:
         versions, rows = self._current_versions(name), rows.sortWithinPartitions(*key)
         if not versions:
             return self.write(name, rows)
-        added = self._add(name, rows, key=list(key), updates=versions[0].folder.name)
-        if len(versions) >= MAX_PENDING_UPDATES:
-            self._merge_updates(name, key)
-        return self._scan(added)
+        return self._scan(self._add_update(name, rows, versions, key=list(key)))
 
     def read(self, name: str, key_filter: KeyFilter = lambda rows: rows) -> DataFrame:
         """The table's current rows. A filter on key columns is applied ahead of the updates."""
         versions = self._current_versions(name)
-        if not versions:
-            parts = self._parts(name)
-            if not parts:
-                raise FileNotFoundError(f"No table {name} in {self.root}")
-            return key_filter(self._scan(_finished(parts[0]), *parts[1:]))
-        *updates, stored = (key_filter(self._scan(version)) for version in versions)
-        if not updates:
-            return stored
-        key = versions[0].manifest["key"]
-        changed = _newest_rows(updates, key)
-        same_key = [stored[column].eqNullSafe(changed[column]) for column in key]
-        return stored.join(changed, same_key, "left_anti").unionByName(changed)
+        if versions:
+            return self._combined(versions, key_filter)
+        parts = self._parts(name)
+        if not parts:
+            raise FileNotFoundError(f"No table {name} in {self.root}")
+        return key_filter(self._scan(_finished(parts[0]), *parts[1:]))
 
     def superseded(self, name: str) -> list[Location]:
         """The table's folders that new readers no longer open: replaced or abandoned writes."""
@@ -178,14 +182,30 @@ class Warehouse:
             versions.append(_finished(self.root / name / versions[-1].manifest["updates"]))
         return versions
 
-    def _merge_updates(self, name: str, key: Sequence[str]) -> None:
-        *updates, full_copy = self._current_versions(name)
-        pending_bytes = sum(update.folder.size() for update in updates)
-        if pending_bytes >= REWRITE_FROM_SHARE * full_copy.folder.size():
-            self.write(name, self.read(name).sortWithinPartitions(*key))
-        else:
-            merged = _newest_rows([self._scan(update) for update in updates], key)
-            self._add(name, merged, key=list(key), updates=full_copy.folder.name)
+    def _add_update(
+        self, name: str, rows: DataFrame, earlier: Sequence[Version], **details: object
+    ) -> Version:
+        added = self._add(name, rows, updates=earlier[0].folder.name, **details)
+        if len(earlier) >= MAX_PENDING_UPDATES:
+            merged, older = _split_for_merge([added, *earlier])
+            rows = self._combined(merged)
+            if "key" in details:
+                rows = rows.sortWithinPartitions(*details["key"])
+            link = {"updates": older[0].folder.name} if older else {}
+            self._add(name, rows, **link, **details)
+        return added
+
+    def _combined(
+        self, versions: Sequence[Version], key_filter: KeyFilter = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of successive writes, given newest first. With a key, its newest row stands."""
+        key = versions[0].manifest.get("key")
+        if not key or len(versions) == 1:
+            return key_filter(self._scan(versions[0], *(older.folder for older in versions[1:])))
+        *updates, stored = (key_filter(self._scan(version)) for version in versions)
+        changed = _newest_rows(updates, key)
+        same_key = [stored[column].eqNullSafe(changed[column]) for column in key]
+        return stored.join(changed, same_key, "left_anti").unionByName(changed)
 
     def _parts(self, name: str) -> list[Location]:
         """The newest finished folder of each appended part, found without opening a manifest."""
@@ -198,6 +218,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*map(str, (version.folder, *alike)))
 
 
+def _split_for_merge(versions: Sequence[Version]) -> tuple[Sequence[Version], Sequence[Version]]:
+    """The newest writes, two at least, and those from the first that is much larger than they."""
+    sizes, taken = [version.folder.size() for version in versions], 2
+    while taken < len(sizes) and sum(sizes[:taken]) >= REWRITE_FROM_SHARE * sizes[taken]:
+        taken += 1
+    return versions[:taken], versions[taken:]
+
+
 def _newest_rows(updates: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Each key's row from the first update that has one."""
     if len(updates) == 1:

@@ -63,6 +63,38 @@ def test_a_part_is_appended_once(spark, warehouse):
     assert ids(warehouse.read("arrivals")) == [0, 1, 2, 3]
 
 
+def folders_read(table):
+    return {path.split("/")[-2] for path in table.inputFiles()}
+
+
+def test_batches_count_once_and_are_merged_as_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPDATES", 3)
+    for number in range(10):
+        restarted = warehouse.as_sole_writer()
+        if number == 4:
+            with pytest.raises(PySparkException):
+                restarted.append_batch("arrivals", number, failing_rows(spark))
+        for sent in number, number, 0:
+            restarted.append_batch("arrivals", sent, spark.range(sent // 2, sent // 2 + 1, 1, 1))
+        stored = warehouse.read("arrivals")
+        assert ids(stored) == [sent // 2 for sent in range(number + 1)]
+        assert len(folders_read(stored)) <= 3
+    assert not folders_read(stored) & {folder.name for folder in warehouse.superseded("arrivals")}
+
+
+def test_small_updates_leave_a_large_earlier_one_as_it_is(spark, warehouse, monkeypatch):
+    def loans(count, step):
+        return spark.range(0, count, 1, 1).selectExpr("id", f"{step} AS step", "xxhash64(id) AS x")
+
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPDATES", 4)
+    for step, count in enumerate([200_000, 20_000, 6, 5, 4, 3, 2, 1]):
+        warehouse.upsert("loans", loans(count, step), ["id"])
+    stored = warehouse.read("loans")
+    assert {"v000001", "v000002"} < folders_read(stored)
+    by_step = dict(stored.groupBy("step").count().collect())
+    assert by_step == {0: 180_000, 1: 19_994, **dict.fromkeys(range(2, 8), 1)}
+
+
 def test_the_upkeep_of_a_sole_writer_does_not_grow_with_its_batches(spark, warehouse, monkeypatch):
     touched, resolve = [], Location.__truediv__
     monkeypatch.setattr(
