@@ -31,6 +31,7 @@ from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import Tree
 from riskweave.operators.sampling import TRAIN
+from riskweave.runtime import cached
 
 # Log-odds are held within this range when forming Newton targets, which grow exponentially.
 MAX_LOG_ODDS = 10.0
@@ -94,7 +95,7 @@ def grow_trees(
 
     vector = _input_vector(inputs).alias("features", metadata=_input_metadata(inputs))
     leaf_minimum = settings.leaf_minimum(data.counts.total)
-    forest = RandomForestRegressor(
+    learner = RandomForestRegressor(
         weightCol="weight",
         numTrees=count,
         bootstrap=False,
@@ -104,8 +105,12 @@ def grow_trees(
         minInstancesPerNode=leaf_minimum,
         minWeightFractionPerNode=1e-12,
         seed=int(random.integers(2**31)),
-    ).fit(steps.select(vector, "label", "weight"))
-    roots = (tree.rootNode() for tree in forest._java_obj.trees())
+    )
+    # MLlib reads its input three times: to count it, to place split points and to bin it.
+    examples = steps.select(vector, "label", "weight")
+    with cached(examples):
+        forest = learner._fit_java(examples)
+    roots = (tree.rootNode() for tree in forest.trees())
     return [_prune(root, inputs, settings, leaf_minimum, padding) for root in roots]
 
 
