@@ -23,6 +23,8 @@ MONEY_PLACES = 4
 MONEY_UNITS = 10**MONEY_PLACES
 # Up to here, a double tells all amounts of four places apart.
 LARGEST_PLAIN_AMOUNT = 1e11
+# Doubles of this size have no fraction, so every digit of a decimal can go before its point.
+WHOLE_AMOUNTS_FROM = 2.0**53
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -73,16 +75,22 @@ def tier(value: ColumnOrName, ends: Sequence[int] = ARREARS_TIER_ENDS) -> Column
 def to_money_units(amount: ColumnOrName) -> Column:
     """An amount rounded half up to four places, as a whole number of ten-thousandths.
 
-    It is a decimal, so sums and differences are exact in any order and at any size. The usual
-    amount has no more places, and takes a short cut around the slow conversion of a double to a
-    decimal.
+    It is a decimal, so sums and differences are exact in any order. Spark's widest decimal holds
+    amounts and totals below 1e34. The usual amount has no more places, and takes a short cut around
+    the slow conversion of a double to a decimal.
     """
-    amount, units_type = as_column(amount), "decimal(32, 0)"
-    units = F.rint(amount * MONEY_UNITS)
-    is_plain = (units / MONEY_UNITS == amount) & (F.abs(amount) < LARGEST_PLAIN_AMOUNT)
-    rounded_units = amount.cast(f"decimal(32, {MONEY_PLACES})") * MONEY_UNITS
-    plain_units = units.cast("long").cast(units_type)
-    return F.when(is_plain, plain_units).otherwise(rounded_units.cast(units_type))
+    amount, units_type = as_column(amount), "decimal(38, 0)"
+    units, size = F.rint(amount * MONEY_UNITS), F.abs(amount)
+    is_plain = (units / MONEY_UNITS == amount) & (size < LARGEST_PLAIN_AMOUNT)
+
+    def rounded_to(places: int) -> Column:
+        return (amount.cast(f"decimal(34, {places})") * MONEY_UNITS).cast(units_type)
+
+    return (
+        F.when(is_plain, units.cast("long").cast(units_type))
+        .when(size < WHOLE_AMOUNTS_FROM, rounded_to(MONEY_PLACES))
+        .otherwise(rounded_to(0))
+    )
 
 
 def from_money_units(units: ColumnOrName) -> Column:

@@ -108,6 +108,7 @@ def test_split_missed_and_excess_payments(spark):
         (2.0, [1.00004, 1.00004]),
         (98765432109.87, [98765432109.0, 0.29, 0.58]),
         (1e30, [1e30]),
+        (0.0001, [9e33, 0.0001, -9e33]),
     ],
 )
 def test_payments_add_up_as_decimals_of_four_places(spark, due, paid):
