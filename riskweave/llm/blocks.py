@@ -2,8 +2,9 @@
 
 Words, shingles and suffixes outnumber documents by hundreds to one. As Spark rows they would cost
 several times the corpus in shuffle files. Here a block counts its own keys first, and all that it
-has for one reducer travel as a single row of packed arrays. A key that fills a third of the corpus
-reaches its reducer once per block.
+has for one reducer travel as a single row of packed arrays. Counts are summed along their
+:mod:`routes <riskweave.llm.routes>`, so even the reducer of a key that fills a third of the corpus
+gets a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.ragged import binary_cells, flatten, run_starts
+from riskweave.llm.routes import Routes
 from riskweave.runtime import ship_package
 
 BLOCK_BYTES = 4 * 2**20
@@ -76,11 +78,6 @@ def parcels(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return addresses[firsts].astype(np.int64), np.append(firsts, len(addresses))
 
 
-def sender(block: pa.Table, rows: int) -> np.ndarray:
-    """The block's number as a column, so that answers find their way back."""
-    return np.repeat(block["block"][:1].to_numpy(), rows)
-
-
 @dataclass(frozen=True)
 class Tally:
     """Sums the counts of hashed keys over all blocks, and tells each block the totals of its own.
@@ -90,46 +87,78 @@ class Tally:
     size: about 1e-4 with four bytes and 4e-7 with five.
     """
 
-    blocks: int
+    routes: Routes
     key_bytes: int = 4
 
     def keys(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys in the order in which they travel, and each hash's place among them."""
         bits = 8 * self.key_bytes
-        reducers = min(self.blocks, 2 ** (64 - bits) - 1)
+        reducers = min(self.routes.nodes, 2 ** (64 - bits) - 1)
         return np.unique(hashes % np.uint64(reducers << bits), return_inverse=True)
 
     def counts(self, block: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """A block's counts, one or a row of them per key, as rows of ``COUNTS_SCHEMA``."""
-        reducers, offsets = parcels(keys >> 8 * self.key_bytes)
-        low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes]
-        return pa.table(
-            {
-                "reducer": reducers,
-                "block": sender(block, len(reducers)),
-                **_packed(counts, offsets),
-                "keys": binary_cells(low_bytes, offsets),
-            }
-        )
+        return self._send(block["block"][0].as_py(), 1, keys, counts)
 
-    def summed(self, counts: DataFrame) -> DataFrame:
+    def summed(self, counts: DataFrame, hop: int = 1) -> DataFrame:
         """Answer each row of counts with the corpus totals of its keys."""
-        return counts.groupBy("reducer").applyInArrow(lambda rows: self._sum(rows), TOTALS_SCHEMA)
+        arrived = counts.groupBy("reducer")
+        if hop == self.routes.hops:
+            return arrived.applyInArrow(lambda rows: self._answer(rows, hop), TOTALS_SCHEMA)
+        relayed = arrived.applyInArrow(lambda rows: self._relay(rows, hop), COUNTS_SCHEMA)
+        answered = arrived.cogroup(self.summed(relayed, hop + 1).groupBy("block"))
+        return answered.applyInArrow(
+            lambda rows, answers: self._answer(rows, hop, answers), TOTALS_SCHEMA
+        )
 
     @staticmethod
     def totals(answers: pa.Table) -> np.ndarray:
         """One block's totals, in the order of the counts that it sent."""
         return _unpacked(answers.sort_by("reducer"))
 
-    def _sum(self, rows: pa.Table) -> pa.Table:
+    def _key_span(self, hop: int) -> tuple[int, int]:
+        """How many keys belong to a node at which ``hop`` arrives, and the bytes that name one."""
+        span = self.routes.reach(hop) << 8 * self.key_bytes
+        return span, math.ceil((span - 1).bit_length() / 8)
+
+    def _send(self, node: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        stops, offsets = parcels(self.routes.stops(node, hop, keys >> 8 * self.key_bytes))
+        span, width = self._key_span(hop)
+        low_bytes = (keys % span).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+        return pa.table(
+            {
+                "reducer": stops,
+                "block": np.full(len(stops), node),
+                **_packed(counts, offsets),
+                "keys": binary_cells(low_bytes, offsets),
+            }
+        )
+
+    def _receive(self, rows: pa.Table, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys, the place among them of each that came, and each row's offset."""
+        span, width = self._key_span(hop)
         low_bytes, offsets = flatten(rows["keys"])
-        keys = np.zeros((len(low_bytes) // self.key_bytes, 8), np.uint8)
-        keys[:, : self.key_bytes] = low_bytes.reshape(-1, self.key_bytes)
-        _, places = np.unique(keys.view("<u8").ravel(), return_inverse=True)
-        counts = _unpacked(rows).reshape(len(keys), -1)
-        totals = np.column_stack([np.bincount(places, column)[places] for column in counts.T])
-        answers = _packed(totals, offsets // self.key_bytes)
-        return pa.table({"reducer": rows["reducer"], "block": rows["block"], **answers})
+        padded = np.zeros((len(low_bytes) // width, 8), np.uint8)
+        padded[:, :width] = low_bytes.reshape(-1, width)
+        keys, places = np.unique(padded.view("<u8").ravel(), return_inverse=True)
+        first_key = rows["reducer"][0].as_py() // self.routes.reach(hop) * span
+        return keys + first_key, places, offsets // width
+
+    def _relay(self, rows: pa.Table, hop: int) -> pa.Table:
+        keys, places, _ = self._receive(rows, hop)
+        return self._send(rows["reducer"][0].as_py(), hop + 1, keys, _sums(rows, places))
+
+    def _answer(self, rows: pa.Table, hop: int, answers: pa.Table | None = None) -> pa.Table:
+        """The last node on a route knows the totals, and a relay has them from its ``answers``."""
+        keys, places, offsets = self._receive(rows, hop)
+        totals = _sums(rows, places) if answers is None else self.totals(answers)
+        packed = _packed(totals.reshape(len(keys), -1)[places], offsets)
+        return pa.table({"reducer": rows["reducer"], "block": rows["block"], **packed})
+
+
+def _sums(rows: pa.Table, places: np.ndarray) -> np.ndarray:
+    counts = _unpacked(rows).reshape(len(places), -1)
+    return np.column_stack([np.bincount(places, column) for column in counts.T])
 
 
 def _packed(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

@@ -19,6 +19,7 @@ from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, bloc
 from riskweave.llm.documents import texts
 from riskweave.llm.hashing import chain, hashed_words
 from riskweave.llm.ragged import owners_of, run_starts
+from riskweave.llm.routes import FAN_OUT, Routes
 
 # Stand-ins for word hashes: the edge of a text, and any word outside the vocabulary.
 BOUNDARY, UNKNOWN = 1, 2
@@ -52,6 +53,7 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     settings: NgramSettings = NgramSettings(),
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every row by how much it resembles the documents whose ``doc_id`` is in ``target_ids``.
 
@@ -60,10 +62,10 @@ def cross_entropy_difference(
     are the words, with A-Z in lower case, and the end of the text; a null or empty text has only
     that. A row is scored without its own counts, so neither model has seen it. Repeated rows count
     as often as they occur, and rows without an id are left out. Without any target document, the
-    target model is its prior.
+    target model is its prior. The last two parameters only spread the work.
     """
     blocks = Blocks.of(texts(docs).select("doc_id", "text"), block_bytes)
-    steps = _Steps(settings, Tally(blocks.count, key_bytes=5))
+    steps = _Steps(settings, Tally(Routes(blocks.count, fan_out), key_bytes=5))
 
     def with_totals(notes: DataFrame, kind: str, counts: DataFrame) -> DataFrame:
         totals = steps.tally.summed(counts).withColumn("kind", F.lit(kind))

@@ -31,6 +31,7 @@ from riskweave.llm.documents import keep_only, look_up, stored, texts
 from riskweave.llm.hashing import chain, hashed_words
 from riskweave.llm.part_enum import PartEnum
 from riskweave.llm.ragged import list_cells, offsets_of, owners_of, ranges, run_starts, stretches
+from riskweave.llm.routes import FAN_OUT, Routes
 from riskweave.operators.arrays import to_lists
 from riskweave.runtime import checkpoint
 
@@ -51,6 +52,7 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     block_bytes: int = BLOCK_BYTES,
     tile_sets: int = TILE_SETS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per row: its key, ``n_shingles``, and as ``component_id`` the smallest id it is linked to.
 
@@ -58,9 +60,9 @@ def near_duplicate_groups(
     shorter text is one shingle. Documents link, directly or through others, if their sets are at
     least as similar as ``scheme`` says. A null or blank text has an empty set and links with
     nothing. Rows that share an id are in one component, and rows without an id are left out. The
-    last two parameters only spread the work.
+    last three parameters only spread the work.
     """
-    profiles = stored(_profiles(docs, scheme, shingle_words, block_bytes))
+    profiles = stored(_profiles(docs, scheme, shingle_words, block_bytes, fan_out))
     hopeful = profiles.where(F.col("digest").isNotNull())
     classes = hopeful.groupBy("digest").agg(
         F.min("doc_id").alias("b"), F.count("*").alias("copies")
@@ -101,10 +103,12 @@ def shingle_sets(batch: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
     return hashes[is_new], offsets_of(is_new)[bounds]
 
 
-def _profiles(docs: DataFrame, scheme: PartEnum, width: int, block_bytes: int) -> DataFrame:
+def _profiles(
+    docs: DataFrame, scheme: PartEnum, width: int, block_bytes: int, fan_out: int
+) -> DataFrame:
     """Every row's set size. One that could link also gets a digest and its shared shingles."""
     blocks = Blocks.of(texts(docs).drop("other"), block_bytes)
-    tally = Tally(blocks.count)
+    tally = Tally(Routes(blocks.count, fan_out))
 
     def count(block: pa.Table) -> pa.Table:
         keys, places = tally.keys(shingle_sets(block["text"], width)[0])

@@ -4,6 +4,8 @@
    and a count of their hashes rules out those that occur once in the corpus.
 2. It sorts the others and sends them to mergers as front-coded runs. Suffixes with the same anchor
    go to the same merger. Of suffixes that are equal with all their context, only one is sent.
+   Relays on the :mod:`route <riskweave.llm.routes>` do the same with the runs of many blocks, so a
+   merger gets a bounded number of runs however many blocks hold a passage.
 3. A merger combines its runs with an LCP loser tree, which gives a part of a sparse suffix array
    and its LCP array. Two windows are equal if their suffixes lie in one LCP interval that is deep
    enough and the few bytes before the anchor agree.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,10 @@ from pyspark.sql.types import StructType
 
 from riskweave.llm import string_merge
 from riskweave.llm.anchors import Anchors, find_anchors, hash_strings, strings_at
-from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, parcels, sender
+from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, parcels
 from riskweave.llm.documents import as_documents, texts
 from riskweave.llm.ragged import binary_cells, flatten, list_cells, offsets_of, ranges, run_starts
+from riskweave.llm.routes import FAN_OUT, Routes
 
 MIN_LENGTH = 50
 COMMON_ANCHOR = 20_000
@@ -46,9 +50,11 @@ CERTAIN = -1
 RUN_FIELDS = {
     "lcps": "u1", "lengths": "u1", "lead_lengths": "u1", "doc_ids": "<i8", "places": "<i4"
 }
+# A row is a run, or findings on their way to "block". Only a relay's runs need "origins", the block
+# of each suffix. "routed_by" is the number of leading bytes that decide the merger.
 RUNS = pa.schema(
-    [("merger", pa.int64()), ("block", pa.int64())]
-    + [(name, pa.binary()) for name in ("findings", "tails", "leads", *RUN_FIELDS)]
+    [(name, pa.int64()) for name in ("merger", "block", "routed_by")]
+    + [(name, pa.binary()) for name in ("findings", "tails", "leads", "origins", *RUN_FIELDS)]
 )
 FINDINGS_SCHEMA = "block long, findings binary"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
@@ -60,6 +66,7 @@ def remove_repeated_passages(
     whole_characters: bool = False,
     block_bytes: int = BLOCK_BYTES,
     common_anchor: int = COMMON_ANCHOR,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut out each byte in a string of ``min_length`` bytes that a smaller ``doc_id`` also holds.
 
@@ -67,15 +74,18 @@ def remove_repeated_passages(
     ``other``. Strings are judged on the input and never cross documents; repeats within one
     document stay. With ``whole_characters``, a character that is only partly covered stays, so that
     ``kept`` is text. A null text is empty. Rows that share an id do not remove from each other, and
-    rows without an id are left out. The last two parameters only spread the work.
+    rows without an id are left out. The last three parameters only spread the work.
     """
     if not 4 <= min_length <= 255:
         raise ValueError("min_length must be from 4 to 255")
     rows = texts(docs).drop("text_hash")
     blocks = Blocks.of(rows, block_bytes)
-    steps = _Steps(min_length, Tally(blocks.count), common_anchor, whole_characters)
+    routes = Routes(blocks.count, fan_out)
+    steps = _Steps(min_length, Tally(routes), common_anchor, whole_characters)
     totals = steps.tally.summed(blocks.apply(steps.count_anchors, COUNTS_SCHEMA))
     runs = blocks.apply_with(totals, steps.sort_suffixes, from_arrow_schema(RUNS))
+    for hop in range(2, routes.hops + 1):
+        runs = _relayed(runs, steps, hop)
     findings = runs.groupBy("merger").applyInArrow(lambda own: steps.merge(own), FINDINGS_SCHEMA)
     schema = StructType.fromDDL(RESULT_SCHEMA).add(rows.schema["other"])
     return blocks.apply_with(findings, steps.cut, schema)
@@ -88,6 +98,25 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> Dat
     return as_documents(remaining.withColumn("text", F.col("kept").cast("string")), docs)
 
 
+def _relayed(runs: DataFrame, steps: _Steps, hop: int) -> DataFrame:
+    return runs.groupBy("merger").applyInArrow(lambda own: steps.relay(own, hop), runs.schema)
+
+
+class _Suffixes(NamedTuple):
+    """Suffixes, each cut where its last window ends, and the blocks that they come from.
+
+    A suffix's *lead* is what its first window holds before it, read backwards.
+    """
+
+    strings: np.ndarray
+    lengths: np.ndarray
+    leads: np.ndarray
+    lead_lengths: np.ndarray
+    doc_ids: np.ndarray
+    places: np.ndarray
+    origins: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do, in the order in which they run."""
@@ -102,6 +131,10 @@ class _Steps:
         """Longer anchors repeat less by chance, and shorter ones stand for more windows."""
         return min(24, self.window // 2)
 
+    @property
+    def lead_width(self) -> int:
+        return self.window - self.anchor
+
     def count_anchors(self, block: pa.Table) -> pa.Table:
         keys, key_of_anchor = self._anchors(block)[1]
         return self.tally.counts(block, keys, np.bincount(key_of_anchor))
@@ -111,34 +144,41 @@ class _Steps:
         totals = self.tally.totals(answers)[key_of_anchor]
         repeated = anchors.select((totals > 1) & (totals <= self.common_anchor))
         common = anchors.select(totals > self.common_anchor).unfolded()
-        tables = [RUNS.empty_table()]
-        for suffixes, routed_by in ((repeated, self.anchor), (common, self.window)):
-            for first in range(0, len(suffixes.places), SUFFIXES_PER_SORT):
-                part = suffixes.select(slice(first, first + SUFFIXES_PER_SORT))
-                tables += self._runs(block, part, routed_by)
+        node, tables = block["block"][0].as_py(), [RUNS.empty_table()]
+        for chosen, routed_by in ((repeated, self.anchor), (common, self.window)):
+            for first in range(0, len(chosen.places), SUFFIXES_PER_SORT):
+                part = chosen.select(slice(first, first + SUFFIXES_PER_SORT))
+                tables += self._runs(self._suffixes(block, part), routed_by, node, hop=1)
+        return pa.concat_tables(tables, promote_options="default")
+
+    def relay(self, rows: pa.Table, hop: int) -> pa.Table:
+        node, tables = rows["merger"][0].as_py(), [rows.filter(pc.is_valid(rows["findings"]))]
+        for routed_by in pc.unique(rows["routed_by"]).drop_null().to_pylist():
+            strings, fields = self._decoded(rows.filter(pc.equal(rows["routed_by"], routed_by)))
+            content = np.frombuffer(b"".join(strings), np.uint8)
+            fields["strings"] = string_merge.padded(content, fields["lengths"], self.window)
+            order = np.lexsort((fields["places"], fields["doc_ids"]))
+            suffixes = _Suffixes(*(fields[name][order] for name in _Suffixes._fields))
+            tables += self._runs(suffixes, routed_by, node, hop)
         return pa.concat_tables(tables, promote_options="default")
 
     def merge(self, rows: pa.Table) -> pa.Table:
         is_run = pc.is_null(rows["findings"])
         passing = rows.filter(pc.invert(is_run)).select(["block", "findings"])
         runs = rows.filter(is_run)
-        offsets = flatten(runs["lcps"])[1]
-        fields = {name: flatten(runs[name], kind)[0] for name, kind in RUN_FIELDS.items()}
-        fields["block"] = np.repeat(runs["block"].to_numpy(), np.diff(offsets))
-        fields["leads"] = string_merge.padded(
-            flatten(runs["leads"])[0], fields["lead_lengths"], self.window - self.anchor
-        )
-
-        lcps, tails = fields["lcps"].tolist(), flatten(runs["tails"])[0].tobytes()
-        suffixes = string_merge.front_decode(tails, fields["lengths"].tolist(), lcps)
-        order, lcps = map(np.int64, string_merge.merge_runs(suffixes, lcps, offsets.tolist()))
+        if not len(runs):
+            return passing
+        strings, fields = self._decoded(runs)
+        offsets = flatten(runs["lcps"])[1].tolist()
+        in_order = string_merge.merge_runs(strings, fields["lcps"].tolist(), offsets)
+        order, lcps = map(np.int64, in_order)
         merged = {name: column[order] for name, column in fields.items()} | {"lcps": lcps}
 
         shortest, longest = self._repeated_leads(merged)
         hits = np.flatnonzero(longest >= 0)
-        hits = hits[np.argsort(merged["block"][hits], kind="stable")]
+        hits = hits[np.argsort(merged["origins"][hits], kind="stable")]
         findings = _findings(merged["places"] - longest, longest - shortest + 1, CERTAIN)[hits]
-        blocks, offsets = parcels(merged["block"][hits])
+        blocks, offsets = parcels(merged["origins"][hits])
         found = pa.table({"block": blocks, "findings": binary_cells(findings, offsets)})
         return pa.concat_tables([passing, found])
 
@@ -167,55 +207,83 @@ class _Steps:
         anchors = find_anchors(content, offsets, self.window, self.anchor)
         return anchors, self.tally.keys(hash_strings(content, anchors.places, self.anchor))
 
-    def _runs(self, block: pa.Table, suffixes: Anchors, routed_by: int) -> Iterator[pa.Table]:
-        """One sorted run per merger, and findings for the suffixes that need not be sent.
-
-        A suffix is cut where its last window ends. Its *lead* is what its first window holds before
-        it, read backwards.
-        """
+    def _suffixes(self, block: pa.Table, anchors: Anchors) -> _Suffixes:
         content, offsets = flatten(block["text"])
-        places, firsts, counts = suffixes
+        places, firsts, counts = anchors
         lead_lengths = (places - firsts).astype(np.uint8)
         lengths = (firsts + counts - 1 + self.window - places).astype(np.uint8)
-        strings = strings_at(content, places, lengths, self.window)
-        lead_width = self.window - self.anchor
-        leads = strings_at(content[::-1], len(content) - places, lead_lengths, lead_width)
-        doc_ids = block["doc_id"].to_numpy()[np.searchsorted(offsets, places, "right") - 1]
-        mergers = hash_strings(content, places, routed_by) % np.uint64(self.tally.blocks)
-
-        merger_bytes = mergers.astype(">u4").view(np.uint8).reshape(-1, 4)
-        order, rows = string_merge.sort_rows(merger_bytes, strings, lengths, leads, lead_lengths)
-        # The sort is stable and the block is in order of id, so equal rows come earliest first.
-        is_first = run_starts(rows)
-        sent, twins = order[is_first], order[~is_first]
-        models = sent[np.cumsum(is_first)[~is_first] - 1]
-        like = np.where(doc_ids[twins] > doc_ids[models], CERTAIN, firsts[models])
-        addresses, bounds = parcels(mergers[twins])
-        findings = binary_cells(_findings(firsts[twins], counts[twins], like), bounds)
-        yield pa.table(
-            {"merger": addresses, "block": sender(block, len(addresses)), "findings": findings}
+        owners = np.searchsorted(offsets, places, "right") - 1
+        return _Suffixes(
+            strings=strings_at(content, places, lengths, self.window),
+            lengths=lengths,
+            leads=strings_at(content[::-1], len(content) - places, lead_lengths, self.lead_width),
+            lead_lengths=lead_lengths,
+            doc_ids=block["doc_id"].to_numpy()[owners],
+            places=places,
+            origins=block["block"].to_numpy()[owners],
         )
 
+    def _runs(self, suffixes: _Suffixes, routed_by: int, node: int, hop: int) -> Iterator[pa.Table]:
+        """One sorted run per next stop, and findings for the suffixes that need not be sent."""
+        strings, lengths, leads, lead_lengths, doc_ids, places, origins = suffixes
+        routes = self.tally.routes
+        hashes = hash_strings(strings.ravel(), np.arange(len(strings)) * self.window, routed_by)
+        stops = routes.stops(node, hop, hashes % routes.nodes)
+
+        stop_bytes = stops.astype(">u4").view(np.uint8).reshape(-1, 4)
+        order, rows = string_merge.sort_rows(stop_bytes, strings, lengths, leads, lead_lengths)
+        # The sort is stable and suffixes come in order of id, so equal rows come earliest first.
+        is_first = run_starts(rows)
+        sent, models = order[is_first], np.empty_like(order)
+        models[order] = sent[np.cumsum(is_first) - 1]
+        yield self._twin_findings(suffixes, models, node)
+
         strings, lengths, lead_lengths = strings[sent], lengths[sent], lead_lengths[sent]
-        addresses, bounds = parcels(mergers[sent])
+        addresses, bounds = parcels(stops[sent])
         lcps = string_merge.lcp_array(strings, lengths)
         lcps[bounds[:-1]] = 0
         tails = string_merge.front_code(strings, lengths, lcps)
-        lead_bytes = leads[sent][string_merge.columns_below(lead_lengths, lead_width)]
+        lead_bytes = leads[sent][string_merge.columns_below(lead_lengths, self.lead_width)]
         fields = zip(RUN_FIELDS.items(), (lcps, lengths, lead_lengths, doc_ids[sent], places[sent]))
+        cells = {name: binary_cells(values.astype(kind), bounds) for (name, kind), values in fields}
+        if hop > 1:
+            cells["origins"] = binary_cells(origins[sent].astype("<i4"), bounds)
         yield pa.table(
             {
                 "merger": addresses,
-                "block": sender(block, len(addresses)),
+                "block": np.full(len(addresses), node),
+                "routed_by": np.full(len(addresses), routed_by),
                 "tails": binary_cells(tails, offsets_of(lengths - lcps)[bounds]),
                 "leads": binary_cells(lead_bytes, offsets_of(lead_lengths)[bounds]),
-                **{
-                    name: binary_cells(values.astype(kind), bounds)
-                    for (name, kind), values in fields
-                },
+                **cells,
             }
         )
 
+    def _twin_findings(self, suffixes: _Suffixes, models: np.ndarray, node: int) -> pa.Table:
+        """Findings for suffixes that equal an earlier one, their model. They wait at ``node``."""
+        twins = np.flatnonzero(models != np.arange(len(models)))
+        twins = twins[np.argsort(suffixes.origins[twins], kind="stable")]
+        firsts = suffixes.places - suffixes.lead_lengths
+        counts = suffixes.places + suffixes.lengths - self.window + 1 - firsts
+        like = np.where(suffixes.doc_ids > suffixes.doc_ids[models], CERTAIN, firsts[models])
+        blocks, bounds = parcels(suffixes.origins[twins])
+        found = binary_cells(_findings(firsts, counts, like)[twins], bounds)
+        return pa.table({"merger": np.full(len(blocks), node), "block": blocks, "findings": found})
+
+    def _decoded(self, runs: pa.Table) -> tuple[list[bytes], dict[str, np.ndarray]]:
+        """The suffixes of all runs, one run after the other, and what else is known of each."""
+        fields = {name: flatten(runs[name], kind)[0] for name, kind in RUN_FIELDS.items()}
+        if runs["origins"].null_count:
+            run_lengths = pc.binary_length(runs["lcps"]).to_numpy()
+            fields["origins"] = np.repeat(runs["block"].to_numpy(), run_lengths)
+        else:
+            fields["origins"] = flatten(runs["origins"], "<i4")[0]
+        fields["leads"] = string_merge.padded(
+            flatten(runs["leads"])[0], fields["lead_lengths"], self.lead_width
+        )
+        tails, lengths = flatten(runs["tails"])[0].tobytes(), fields["lengths"].tolist()
+        return string_merge.front_decode(tails, lengths, fields["lcps"].tolist()), fields
+
     def _repeated_leads(self, merged: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Per suffix, the shortest and longest lead of a window that an earlier document has too.
 
@@ -247,8 +315,10 @@ class _Steps:
         is_certain = findings["like"] == CERTAIN
         certain, twins = findings[is_certain], findings[~is_certain]
         is_repeat[ranges(certain["first"], certain["count"])] = True
-        inherited = is_repeat[ranges(twins["like"], twins["count"])]
-        is_repeat[ranges(twins["first"], twins["count"])] = inherited
+        heirs, models = (ranges(twins[start], twins["count"]) for start in ("first", "like"))
+        # On each hop, a model may have turned out to be a twin itself.
+        for _ in range(self.tally.routes.hops):
+            is_repeat[heirs] = is_repeat[models]
 
         edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2] - 1 + self.window

@@ -61,6 +61,17 @@ def test_losses_equal_brute_force(spark, order, target):
     )
 
 
+def test_counts_that_pass_relays_give_the_same_losses(spark):
+    rows = [(row, f"{prose(row % 3, 6)} {prose(row % 2, 4)}") for row in range(14)] + ODD_ROWS
+    settings, target = NgramSettings(prior=3.0), [0, 3, 9]
+    scored = cross_entropy_difference(
+        documents(spark, rows), ids(spark, target), settings, block_bytes=800, fan_out=3
+    )
+    assert tuples(scored, "doc_id", "n_tokens", "target_loss", "background_loss") == brute_force(
+        rows, set(target), settings
+    )
+
+
 def test_held_out_documents_of_the_target_language_score_lowest(spark, medium_dir):
     docs = read_documents(spark, medium_dir)
     scored = cross_entropy_difference(docs, docs.where("lang = 'de' AND doc_id % 2 = 0"))

@@ -73,6 +73,21 @@ def test_removed_bytes_equal_brute_force(spark, length, block_bytes, common_anch
     assert tuples(cut, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, length)
 
 
+@pytest.mark.parametrize(("common_anchor", "fan_out"), [(10**6, 5), (8, 3)])
+def test_runs_that_pass_relays_give_the_same_bytes(spark, common_anchor, fan_out):
+    rows = patchwork(fan_out, 150) + ODD_ROWS
+    cut = remove_repeated_passages(
+        documents(spark, rows), block_bytes=4000, common_anchor=common_anchor, fan_out=fan_out
+    )
+    assert tuples(cut, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, 50)
+
+
+def test_repeats_within_a_document_that_only_meet_at_a_relay_are_all_cut(spark):
+    rows = [(1, "z" * 60), (2, "z" * 300_000), (3, "y" * 300_000)]
+    cut = remove_repeated_passages(documents(spark, rows), block_bytes=200_000, fan_out=2)
+    assert tuples(cut, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, 50)
+
+
 def test_fifty_bytes_are_needed_and_matches_do_not_cross_documents(spark):
     passage = hashlib.sha512(b"").hexdigest()
     rows = [(1, passage[:40]), (2, passage[40:]), (3, passage[20:89]), (4, f"<{passage[70:120]}>")]
