@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskweave.features.history import HistoryFeatures, master_rows
 from riskweave.keys import APPLICANT, SOURCE, TARGET
-from riskweave.runtime import checkpoint
 from riskweave.sources.csv import load_csv_folder
 from riskweave.sources.tables import RawTables, like_train
 from riskweave.sources.warehouse import Warehouse
@@ -47,14 +46,15 @@ def build_master(
 def build_both_masters(
     tables: RawTables, warehouse: Warehouse, history: HistoryFeatures | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Create or replace the train and the test table, rolling the histories up only once."""
+    """Create or replace the train and the test table, computing and writing each row only once."""
     history = history or HistoryFeatures(tables)
-    both = checkpoint(master_rows(tables.applications(), *history.per_applicant))
+    both = master_rows(tables.applications(), *history.per_applicant)
+    labelled = [name for name in both.columns if name != SOURCE]
     outputs = {
-        MASTER_TRAIN: both.where(F.col(SOURCE) == "train").drop(SOURCE),
-        MASTER_TEST: both.where(F.col(SOURCE) == "test").drop(SOURCE, TARGET),
+        MASTER_TRAIN: (F.col(SOURCE) == "train", labelled),
+        MASTER_TEST: (F.col(SOURCE) == "test", [name for name in labelled if name != TARGET]),
     }
-    train, test = warehouse.write_all(outputs)
+    train, test = warehouse.write_split(both, outputs)
     return train, test
 
 

@@ -75,6 +75,17 @@ class Location:
         if not self._file_system.rename(draft, self._hadoop_path):
             raise OSError(f"Could not create {self.path}")
 
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Give the file or folder a new path on the same storage, which must be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not create {target.path}")
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

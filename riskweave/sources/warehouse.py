@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import copy
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count, dropwhile, islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,7 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 
 MANIFEST = "_manifest.json"
 PARTS = "parts"
+DRAFTS = "_drafts"
 
 # Readers open each of a table's pending updates, so at this many the newest are merged. An older
 # write joins the merge only once the newer ones have grown to a share of its size, so the number of
@@ -114,6 +116,27 @@ class Warehouse:
         """Write several tables side by side, and return them as read back."""
         return in_parallel(self.spark, lambda name: self.write(name, tables[name]), tables)
 
+    def write_split(
+        self, rows: DataFrame, tables: Mapping[str, tuple[Column, Sequence[str]]]
+    ) -> list[DataFrame]:
+        """Create or replace several tables in one pass over ``rows``, and return them as read back.
+
+        Each table comes with a condition and its columns. A row goes to the first table whose
+        condition it meets, if any. The files hold all columns, and a table shows only its own.
+        """
+        draft = self.root / DRAFTS / uuid.uuid4().hex
+        choices = (F.when(chosen, place) for place, (chosen, _) in enumerate(tables.values()))
+        dealt = rows.withColumn("_table", F.coalesce(*choices)).where("_table IS NOT NULL")
+        dealt.write.partitionBy("_table").parquet(str(draft))
+
+        def adopt(place: int, name: str) -> DataFrame:
+            files = draft / f"_table={place}"
+            fill = files.move_to if files.exists() else Location.create_folder
+            schema = StructType([rows.schema[column] for column in tables[name][1]])
+            return self._scan(self._commit(name, fill, schema))
+
+        return [adopt(place, name) for place, name in enumerate(tables)]
+
     def append(self, name: str, part_id: object, rows: DataFrame) -> DataFrame:
         """Add ``rows`` unless the table has that part already. Returns the part as stored."""
         part = f"{name}/{PARTS}/{part_id}"
@@ -165,11 +188,13 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(quoted(name))
 
     def _add(self, name: str, rows: DataFrame, **update: object) -> Version:
-        manifest = {"schema": rows.schema.jsonValue(), **update}
-        newest = self._last_written.get(name)
-        added = add_version(
-            self.root / name, lambda to: rows.write.parquet(str(to)), manifest, newest
-        )
+        return self._commit(name, lambda to: rows.write.parquet(str(to)), rows.schema, **update)
+
+    def _commit(
+        self, name: str, fill: Callable[[Location], object], schema: StructType, **update: object
+    ) -> Version:
+        manifest = {"schema": schema.jsonValue(), **update}
+        added = add_version(self.root / name, fill, manifest, self._last_written.get(name))
         if self._is_sole_writer and PARTS not in name.split("/"):
             self._last_written[name] = added
         return added

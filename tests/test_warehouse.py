@@ -24,6 +24,35 @@ def test_a_write_replaces_the_table_without_disturbing_readers(spark, warehouse)
     assert [folder.name for folder in warehouse.superseded("loans")] == ["v000001"]
 
 
+def test_a_split_write_computes_each_row_once_and_replaces_every_table(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(6).selectExpr("id", "-id AS paid").mapInArrow(counted, "id long, paid long")
+    tables = {
+        "early": (rows.id < 2, ["id", "paid"]),
+        "late": (rows.id < 5, ["id"]),
+        "none": (rows.id < 0, ["id"]),
+    }
+    warehouse.write("none", spark.range(3))
+    written = warehouse.write_split(rows, tables)
+    assert [table.columns for table in written] == [["id", "paid"], ["id"], ["id"]]
+    assert [ids(warehouse.read(name)) for name in tables] == [[0, 1], [2, 3, 4], []]
+    assert computed.value == 6
+
+
+def test_a_stopped_split_write_leaves_all_tables_as_they_were(spark, warehouse):
+    warehouse.write("early", spark.range(1))
+    rows = failing_rows(spark)
+    with pytest.raises(PySparkException):
+        warehouse.write_split(rows, {"early": (rows.id < 2, ["id"]), "late": (rows.id > 1, ["id"])})
+    assert ids(warehouse.read("early")) == [0] and not warehouse.exists("late")
+
+
 def test_a_stopped_write_does_not_count(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.write("loans", failing_rows(spark))
