@@ -78,6 +78,11 @@ def parcels(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return addresses[firsts].astype(np.int64), np.append(firsts, len(addresses))
 
 
+def sender(block: pa.Table) -> int:
+    """The block's number, by which answers find their way back. An empty block sends nothing."""
+    return block["block"][0].as_py() if len(block) else 0
+
+
 @dataclass(frozen=True)
 class Tally:
     """Sums the counts of hashed keys over all blocks, and tells each block the totals of its own.
@@ -98,7 +103,7 @@ class Tally:
 
     def counts(self, block: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """A block's counts, one or a row of them per key, as rows of ``COUNTS_SCHEMA``."""
-        return self._send(block["block"][0].as_py(), 1, keys, counts)
+        return self._send(sender(block), 1, keys, counts)
 
     def summed(self, counts: DataFrame, hop: int = 1) -> DataFrame:
         """Answer each row of counts with the corpus totals of its keys."""

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from riskweave.llm import string_merge
 from riskweave.llm.anchors import Anchors, find_anchors, hash_strings, strings_at
-from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, parcels
+from riskweave.llm.blocks import BLOCK_BYTES, COUNTS_SCHEMA, Blocks, Tally, parcels, sender
 from riskweave.llm.documents import as_documents, texts
 from riskweave.llm.ragged import binary_cells, flatten, list_cells, offsets_of, ranges, run_starts
 from riskweave.llm.routes import FAN_OUT, Routes
@@ -144,7 +144,7 @@ class _Steps:
         totals = self.tally.totals(answers)[key_of_anchor]
         repeated = anchors.select((totals > 1) & (totals <= self.common_anchor))
         common = anchors.select(totals > self.common_anchor).unfolded()
-        node, tables = block["block"][0].as_py(), [RUNS.empty_table()]
+        node, tables = sender(block), [RUNS.empty_table()]
         for chosen, routed_by in ((repeated, self.anchor), (common, self.window)):
             for first in range(0, len(chosen.places), SUFFIXES_PER_SORT):
                 part = chosen.select(slice(first, first + SUFFIXES_PER_SORT))
