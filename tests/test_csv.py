@@ -107,3 +107,28 @@ def test_upper_case_delivery_to_master_tables(odd_dir, tmp_path, warehouse):
     for source, master in zip(("train", "test"), csv_to_masters(tmp_path, warehouse)):
         features = master.select("sk_id_curr", *master.columns[-154:])
         assert_same_rows(features, relations(odd_dir)[f"master_{source}"].values(), ["sk_id_curr"])
+
+
+def test_a_late_record_still_decides_a_type(spark, tmp_path):
+    usual = ["1", "2", "3", "4.5", "Yes", "", 'a "b", c', "7"]
+    late = ["0.5", "9" * 19, "+3", "4.5 ", "1", "No", "8", "x"]
+    rows = [usual[:place] + [field] + usual[place + 1 :] for place, field in enumerate(late)]
+    path = write_csv(tmp_path / "t.csv", [list("abcdefgh"), *[usual] * 1500, *rows])
+    table = read_csv(Location(spark, path))
+    types = "double double bigint string string boolean string string".split()
+    assert [data_type for _, data_type in table.dtypes] == types
+    assert table.first() == (1.0, 2.0, 3, "4.5", "Yes", None, 'a "b", c', "7")
+
+
+@pytest.mark.parametrize("last", [["1"], ["1", "a", "b"]])
+def test_a_late_record_of_another_width_is_an_error(spark, tmp_path, last):
+    path = write_csv(tmp_path / "t.csv", [["id", "note"], *[["1", "a"]] * 1500, last])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(Location(spark, path))
+
+
+def test_records_of_one_line_are_typed_straight_from_their_file(spark, tmp_path):
+    path = write_csv(tmp_path / "t.csv", [["id", "note"], ["1", "a, b"], ["2", ""]])
+    table = read_csv(Location(spark, path))
+    assert table.inputFiles() == [path.as_uri()]
+    assert table.collect() == [(1, "a, b"), (2, None)]
