@@ -10,8 +10,8 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from riskweave.functions.draws import uniform, uniform_array
-from riskweave.modeling import blocks, histograms
-from riskweave.modeling.boosting import fit_many
+from riskweave.modeling import blocks, growth, histograms
+from riskweave.modeling.boosting import TEAMS, fit_many
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import sigmoid
@@ -75,3 +75,18 @@ def test_draws_inside_a_task_equal_those_of_the_column(spark):
     expected = table.select(*(uniform("key", purpose, 7) for purpose in purposes)).collect()
     found = [uniform_array(keys, purpose, 7) for purpose in purposes]
     np.testing.assert_array_equal(np.transpose(found), expected)
+
+
+def test_a_lone_tree_reads_only_its_own_rows_and_features(data, monkeypatch):
+    read = []
+
+    def watched(pairs, counts, requests):
+        read.append(pairs.keys().map(lambda block: len(block.ids) * len(block.columns)).sum())
+        return histograms.histograms(pairs, counts, requests)
+
+    accompanied = fit_many(data, [BRIEF] * (TEAMS + 1))[0]
+    monkeypatch.setattr(growth, "histograms", watched)
+    (alone,) = fit_many(data, [BRIEF])
+    assert set(read) == {2 * alone.all_rounds.trees[0].rows[0]}
+    for one, other in zip(alone.all_rounds.trees, accompanied.all_rounds.trees, strict=True):
+        np.testing.assert_array_equal(one.value, other.value)
