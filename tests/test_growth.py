@@ -1,6 +1,8 @@
 """Trees grown from summed histograms: their splits, and the passes that they take."""
 
 from dataclasses import replace
+from itertools import repeat
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,7 @@ from riskweave.modeling import blocks, growth, histograms
 from riskweave.modeling.boosting import TEAMS, fit_many
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
-from riskweave.modeling.trees import sigmoid
+from riskweave.modeling.trees import Tree, sigmoid
 from tests.helpers import configured
 
 BRIEF = Settings(learning_rate=0.3, num_leaves=8, spare_depth=0, max_rounds=2)
@@ -90,3 +92,25 @@ def test_a_lone_tree_reads_only_its_own_rows_and_features(data, monkeypatch):
     assert set(read) == {2 * alone.all_rounds.trees[0].rows[0]}
     for one, other in zip(alone.all_rounds.trees, accompanied.all_rounds.trees, strict=True):
         np.testing.assert_array_equal(one.value, other.value)
+
+
+@pytest.mark.parametrize(("row_count", "sweeps"), [(0, 7), (5, 7), (700, 4), (200_000, 2)])
+def test_features_share_sweeps_and_keep_their_own_sums(row_count, sweeps, monkeypatch):
+    random, sizes = np.random.default_rng(3), np.array([64, 3, 4, 300, 4, 9, 2])
+    columns = random.integers(sizes, size=(row_count, len(sizes))).T.astype(np.uint16)
+    rows, target = np.arange(row_count), random.random(row_count) < 0.3
+    tree = Tree.of([(6, [0], 1, 2, 0.0, 0), (0, [], 1, 1, 0.0, 0), (0, [], 2, 2, 0.0, 0)])
+    rules, places = blocks.Rules.of(tree, 300), np.arange(len(sizes))
+    request = histograms.Request(0, [], rules, [1, 2], places, sizes, ("rows", 0), 1.0)
+    expected = [
+        [
+            np.concatenate(list(map(np.bincount, columns, repeat(amounts * inside), sizes)))
+            for amounts in (np.where(target, 4, -4), 2, 1)
+        ]
+        for inside in (columns[6] == 0, columns[6] == 1)
+    ]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    block = blocks.Block(rows, target, columns)
+    found = histograms._block_sums(block, np.zeros(row_count), rows, request, 1.0, 8.0)
+    assert np.bincount.call_count == sweeps
+    np.testing.assert_array_equal(found, expected)
