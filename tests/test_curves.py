@@ -55,3 +55,17 @@ def test_a_fit_saves_its_log_odds_and_not_its_rows(spark, data, monkeypatch):
 
     boosting.fit_many(data, [BRIEF], watching)
     assert 0 < sum(saved.values()) < 8 * ROWS * BRIEF.max_rounds
+
+
+def test_log_odds_are_saved_now_and_then_and_rebuilt_when_lost(data, monkeypatch):
+    model = boosting.fit_many(data, [BRIEF])[0].all_rounds
+    monkeypatch.setattr(blocks, "TREES_BETWEEN_SAVES", 2)
+    saved = []
+    with blocks.scored_part(data, "train", 1, model.intercept) as train:
+        for tree in model.trees:
+            train.advance({0: [tree]})
+            saved.append(train._log_odds.isCheckpointed())
+        train.release()
+        ((block, log_odds),) = train.pairs.collect()
+    assert saved == [True, False, True, False]
+    np.testing.assert_array_equal(log_odds[0], model.log_odds(block.columns.T))
