@@ -1,5 +1,8 @@
 """Stored tables survive stopped and repeated writes."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -137,3 +140,15 @@ def test_the_upkeep_of_a_sole_writer_does_not_grow_with_its_batches(spark, wareh
         costs.append(len(touched))
     assert costs[91:] == costs[11:21]
     assert ids(warehouse.read("loans")) == list(range(101))
+
+
+@pytest.mark.parametrize(("width", "with_dictionary"), [(3, 4), (40, 1)])
+def test_a_wide_table_keeps_no_dictionaries_of_fractions(spark, warehouse, width, with_dictionary):
+    shares = (f"id % 4 / 8 AS Share_{place}" for place in range(width))
+    rows = spark.range(0, 500, 1, 1).selectExpr("string(id % 2) AS kind", *shares)
+    (split,) = warehouse.write_split(rows, {"split": (rows.kind.isNotNull(), rows.columns)})
+    for stored in warehouse.write("whole", rows), split:
+        group = pq.read_metadata(urlparse(*stored.inputFiles()).path).row_group(0)
+        columns = map(group.column, range(group.num_columns))
+        assert sum(column.has_dictionary_page for column in columns) == with_dictionary
+        assert sorted(stored.collect()) == sorted(rows.collect())
