@@ -114,3 +114,11 @@ def test_features_share_sweeps_and_keep_their_own_sums(row_count, sweeps, monkey
     found = histograms._block_sums(block, np.zeros(row_count), rows, request, 1.0, 8.0)
     assert np.bincount.call_count == sweeps
     np.testing.assert_array_equal(found, expected)
+
+
+def test_a_lone_model_spreads_over_idle_cores(spark, data, monkeypatch):
+    cores, rows = spark.sparkContext.defaultParallelism, data.rows.repartition(3)
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 2000)
+    for models, tasks in (1, min(cores, 3)), (cores, 1):
+        with blocks.scored_part(replace(data, rows=rows), "train", models, 0.0) as train:
+            assert train.pairs.getNumPartitions() == tasks
