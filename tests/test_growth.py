@@ -122,3 +122,17 @@ def test_a_lone_model_spreads_over_idle_cores(spark, data, monkeypatch):
     for models, tasks in (1, min(cores, 3)), (cores, 1):
         with blocks.scored_part(replace(data, rows=rows), "train", models, 0.0) as train:
             assert train.pairs.getNumPartitions() == tasks
+
+
+def test_a_level_reads_its_blocks_without_decompressing_them(data, monkeypatch):
+    levels = []
+
+    def watched(pairs, counts, requests):
+        levels.append(pairs.getStorageLevel())
+        return histograms.histograms(pairs, counts, requests)
+
+    monkeypatch.setattr(growth, "histograms", watched)
+    fit_many(data, [BRIEF])
+    with blocks.scored_part(data, "train", 1, 0.0) as train:
+        levels.append(train._blocks.getStorageLevel())
+    assert len(levels) > 1 and all(level.deserialized and level.useDisk for level in levels)
