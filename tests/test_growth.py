@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import repeat
+from threading import Event
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from riskweave.functions.draws import uniform, uniform_array
-from riskweave.modeling import blocks, growth, histograms
+from riskweave.modeling import blocks, boosting, curves, growth, histograms
 from riskweave.modeling.boosting import TEAMS, fit_many
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
@@ -136,3 +137,23 @@ def test_a_level_reads_its_blocks_without_decompressing_them(data, monkeypatch):
     with blocks.scored_part(data, "train", 1, 0.0) as train:
         levels.append(train._blocks.getStorageLevel())
     assert len(levels) > 1 and all(level.deserialized and level.useDisk for level in levels)
+
+
+def test_the_next_trees_grow_while_the_last_are_judged(data, monkeypatch):
+    (expected,), begun, second_begun = fit_many(data, [BRIEF]), [], Event()
+
+    def growing(places, data, settings, rounds_done):
+        begun.append(rounds_done)
+        if rounds_done:
+            second_begun.set()
+        return growth.grow_trees(places, data, settings, rounds_done)
+
+    def judging(part, trees):
+        assert second_begun.wait(120)
+        return curves.precision_curves(part, trees)
+
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY_TREES", 1)
+    monkeypatch.setattr(boosting, "grow_trees", growing)
+    monkeypatch.setattr(boosting, "precision_curves", judging)
+    assert fit_many(data, [BRIEF])[0].curve == expected.curve
+    assert begun == [0, 1]
