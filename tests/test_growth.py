@@ -157,3 +157,17 @@ def test_the_next_trees_grow_while_the_last_are_judged(data, monkeypatch):
     monkeypatch.setattr(boosting, "precision_curves", judging)
     assert fit_many(data, [BRIEF])[0].curve == expected.curve
     assert begun == [0, 1]
+
+
+def test_trees_side_by_side_draw_and_score_their_rows_once(data, monkeypatch):
+    models, asked = [replace(BRIEF, seed=seed) for seed in range(2 * TEAMS)], []
+
+    def watched(pairs, counts, requests):
+        asked.append(requests)
+        return histograms.histograms(pairs, counts, requests)
+
+    (alone,) = fit_many(data, models[-1:])
+    monkeypatch.setattr(growth, "histograms", watched)
+    assert fit_many(data, models)[-1].curve == alone.curve
+    assert max(map(len, asked)) == 2
+    assert not any(request.unsaved for requests in asked for request in requests)
