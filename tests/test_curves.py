@@ -1,6 +1,8 @@
 """Judging and saving a fit's progress: exact in any ranges, and small on shared storage."""
 
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
@@ -69,3 +71,16 @@ def test_log_odds_are_saved_now_and_then_and_rebuilt_when_lost(data, monkeypatch
         ((block, log_odds),) = train.pairs.collect()
     assert saved == [True, False, True, False]
     np.testing.assert_array_equal(log_odds[0], model.log_odds(block.columns.T))
+
+
+@pytest.mark.parametrize("cells_per_row", [0.02, 8])
+def test_scores_travel_rounded_and_still_rank_exactly(spark, data, monkeypatch, cells_per_row):
+    fitted = fit_model(data, replace(BRIEF, num_leaves=12, min_leaf_rows=50))
+    expected, asking = fitted.learning_curve().collect(), Mock(wraps=curves._ask_for_low_bits)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 400)
+    monkeypatch.setattr(curves, "ROWS_PER_RANGE", 900)
+    monkeypatch.setattr(curves, "CELLS_PER_ROW", cells_per_row)
+    monkeypatch.setattr(curves, "_ask_for_low_bits", asking)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        assert fitted.learning_curve().collect() == expected
+    assert asking.call_args.args[-1][-1].min() > 24
