@@ -9,13 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskweave.modeling import blocks, boosting, curves
+from riskweave.modeling import blocks, boosting, curves, training_set
 from riskweave.modeling.evaluation import fit_model
 from riskweave.modeling.settings import Settings
 from riskweave.modeling.training_set import TrainingSet
 from riskweave.modeling.trees import sigmoid
 from tests import brute_force
-from tests.helpers import configured
+from tests.helpers import configured, physical_plan
 
 ROWS = 5000
 BRIEF = Settings(learning_rate=0.3, num_leaves=4, max_rounds=4)
@@ -84,3 +84,16 @@ def test_scores_travel_rounded_and_still_rank_exactly(spark, data, monkeypatch,
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
         assert fitted.learning_curve().collect() == expected
     assert asking.call_args.args[-1][-1].min() > 24
+
+
+@pytest.mark.parametrize(("partitions", "moves"), [(4, False), (1, True)])
+def test_binned_rows_are_shuffled_only_if_they_lie_unevenly(spark, monkeypatch, partitions, moves):
+    saving = Mock(wraps=training_set.checkpoint)
+    monkeypatch.setattr(training_set, "checkpoint", saving)
+    monkeypatch.setattr(training_set, "MAX_PARTITION_ROWS", 5000)
+    rows = spark.range(0, 16_000, 1, partitions).selectExpr(
+        "id AS sk_id_curr", "id % 9 = 0 AS target", "id % 7 AS x"
+    )
+    built = TrainingSet.build(rows, {"x": "count"}).rows
+    assert ("Exchange" in physical_plan(*saving.call_args.args)) == moves
+    assert (built.rdd.getNumPartitions(), built.count()) == (4, 16_000)
