@@ -8,7 +8,7 @@ from riskweave.plans.master import build_both_masters, store_history_features
 from riskweave.plans.refresh import refresh_masters
 from riskweave.sources.tables import HISTORIES, read_tables
 from tests.brute_force import relations
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 STORED = {
     "master_train_all": "master_train",
@@ -44,3 +44,14 @@ def test_a_refresh_needs_a_master_table_and_history_rows(spark, odd_dir, warehou
     warehouse.write("master_train_all", spark.range(1))
     with pytest.raises(ValueError, match="late delivery"):
         refresh_masters(tables, warehouse, "first", {"bureau": tables["bureau"]})
+
+
+def test_too_many_keys_to_broadcast_still_thin_the_history(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(rollup, "FILTER_BITS", 2**14)
+    history, wanted = spark.range(-5000, 5000), range(-5000, 5000, 10)
+    keys = spark.createDataFrame([(key,) for key in wanted], "id int")
+    thinned = rollup.prefilter(history, keys, len(wanted))
+    assert "SortMergeJoin" not in physical_plan(thinned)
+    kept = {row.id for row in thinned.collect()}
+    assert kept >= set(wanted) and len(kept) < 2 * len(wanted)
