@@ -1,5 +1,6 @@
 """Trees grown from summed histograms: their splits, and the passes that they take."""
 
+import pickle
 from dataclasses import replace
 from itertools import repeat
 from threading import Event
@@ -171,3 +172,14 @@ def test_trees_side_by_side_draw_and_score_their_rows_once(data, monkeypatch):
     assert fit_many(data, models)[-1].curve == alone.curve
     assert max(map(len, asked)) == 2
     assert not any(request.unsaved for requests in asked for request in requests)
+
+
+def test_a_task_sends_no_sums_for_empty_cells():
+    rows, sizes = np.arange(600), np.full(50, 64)
+    block = blocks.Block(rows, rows % 5 == 0, np.tile(rows % 2, (50, 1)).astype(np.uint8))
+    root = blocks.Rules.of(Tree.of([(0, [], 0, 0, 0.0, 0)]), 64)
+    request = histograms.Request(0, [], root, [0], np.arange(50), sizes, ("rows", 0), 1.0)
+    full = histograms._block_sums(block, np.zeros(600), rows, request, 4.0, 2.0**40)
+    ((_, sent),) = histograms._sum_partition([(block, {0: np.zeros(600)})], [request], 4.0, 2.0**40)
+    assert len(pickle.dumps(sent)) < full.nbytes / 5
+    np.testing.assert_array_equal(histograms._added_up([sent, sent]), 2 * full)
