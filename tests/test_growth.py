@@ -183,3 +183,11 @@ def test_a_task_sends_no_sums_for_empty_cells():
     ((_, sent),) = histograms._sum_partition([(block, {0: np.zeros(600)})], [request], 4.0, 2.0**40)
     assert len(pickle.dumps(sent)) < full.nbytes / 5
     np.testing.assert_array_equal(histograms._added_up([sent, sent]), 2 * full)
+
+
+def test_a_lone_model_is_not_spread_into_tasks_too_small_to_pay(spark):
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(
+        "id AS sk_id_curr", "id % 9 = 0 AS target", "id % 7 AS x"
+    )
+    with blocks.scored_part(TrainingSet.build(rows, {"x": "count"}), "train", 1, 0.0) as train:
+        assert train.pairs.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 2)
