@@ -1,6 +1,9 @@
 """Change counts built from stretches equal those of walking each key's rows in order."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 from itertools import pairwise
 
 import pytest
@@ -45,3 +48,30 @@ def test_sequences_give_the_same_answer_however_they_are_cut(spark, level_bits):
     sequence, totals = spark.createDataFrame(rows, SCHEMA), {"rows": (F.sum, F.lit(1))}
     found = changes_in_sequence(sequence, "key", "position", "value", totals, level_bits)
     assert_same_rows(found, walk(rows), ["key"])
+
+
+@pytest.mark.parametrize("period_type", ["long", "decimal(20, 0)"])
+def test_steady_histories_with_gaps_and_clashes(spark, period_type):
+    chance, rows = random.Random(3), []
+    for key in range(200):
+        value = chance.choice(VALUES)
+        for position in [-(2**63), *range(-40, 20), 2**63 - 1, None]:
+            value = chance.choice(VALUES) if chance.random() < 0.1 else value
+            rows += [(key, position, value)] * chance.choice([0, 1, 1, 1, 1, 2])
+            if key < 5 or chance.random() < 0.02:
+                rows.append((key, position, 2.0))
+    history = spark.createDataFrame(rows, SCHEMA)
+    history = history.withColumn("position", F.col("position").cast(period_type))
+    assert_same_rows(changes_by_period(history, "key", "position", "value"), walk(rows), ["key"])
+
+
+def test_a_steady_value_is_not_shuffled_once_per_period(spark):
+    history = spark.range(0, 64_000, 1, 2).selectExpr(
+        "id div 64 AS key", "id % 64 AS position", "id % 64 div 40 AS value"
+    )
+    found = changes_by_period(history, "key", "position", "value")
+    assert [row.changes for row in found.collect()] == [1] * 1000
+    with redirect_stdout(io.StringIO()) as plan:
+        found.explain("formatted")
+    moved = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    assert 0 < sum(map(float, moved)) < 64_000 / 4
