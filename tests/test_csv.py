@@ -1,6 +1,7 @@
 """Loading CSV deliveries. All file contents are made up for the tests, some deliberately odd."""
 
 import csv
+from collections import Counter
 
 import pyarrow.csv
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from riskweave.plans.master import csv_to_masters
 from riskweave.sources.csv import describe_loaded, load_csv_folder, read_csv
+from riskweave.sources.csv_records import read_records, split_fields
 from riskweave.sources.location import Location
 from riskweave.sources.tables import TABLE_NAMES
 from tests.brute_force import relations
-from tests.helpers import assert_same_rows, configured
+from tests.helpers import assert_same_rows, configured, physical_plan
 
 # The last is longer than a task's byte range, and its lines look like records.
 LINE_BREAKS = ["two\nlines", "ends\n", "\n\n", "a\r\nb", "a\rb", '"\n"', "note,number\n" * 100]
@@ -132,3 +134,26 @@ def test_records_of_one_line_are_typed_straight_from_their_file(spark, tmp_path)
     table = read_csv(Location(spark, path))
     assert table.inputFiles() == [path.as_uri()]
     assert table.collect() == [(1, "a, b"), (2, None)]
+
+
+def test_fitting_records_are_parsed_by_the_batch_as_they_are_one_by_one(spark, tmp_path):
+    notes = ["\ufeffmarked", '""', '"""a"""', " ", "NULL", "\\N", "#", '"a,\r\nb"', "", "é"]
+    amounts = ["+3", "1e999", "1e-999", "1.", ".5", "-0", "+.5E+3", "9" * 30, "", "0.1"]
+    lines = [f"{note},{amount},-007,No".encode() for note, amount in zip(notes, amounts)]
+    (tmp_path / "t.csv").write_bytes(b"\n".join([b"a,b,c,d", *lines, b"\xff,,,", b",,,"]))
+    source = Location(spark, tmp_path / "t.csv")
+    table, fields = read_csv(source), split_fields(*read_records(source))
+    expected = fields.selectExpr("a", "double(b)", "bigint(c)", "boolean(d)")
+    assert "from_csv" not in physical_plan(table)
+    assert Counter(table.collect()) == Counter(expected.collect())
+
+
+def test_unusual_records_are_loaded_once_beside_the_others(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('id,note\n1,a\n+2,b\n"3",c\n4,d\0\n')
+    table = read_csv(Location(spark, tmp_path / "t.csv"))
+    assert sorted(table.collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d\0")]
+
+
+def test_a_file_with_only_a_header_is_an_empty_table(spark, tmp_path):
+    table = read_csv(Location(spark, write_csv(tmp_path / "t.csv", [["ID", "note"]])))
+    assert (table.dtypes, table.count()) == ([("id", "string"), ("note", "string")], 0)
